@@ -28,6 +28,12 @@ def double_literal(value: float) -> str:
     return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def array_of(expressions: Iterable[str], element_type: str) -> str:
+    """An array of SQL expressions, each cast to `element_type`."""
+    elements = ", ".join(f"CAST({sql} AS {element_type})" for sql in expressions)
+    return f"array({elements})" if elements else f"CAST(array() AS ARRAY<{element_type}>)"
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, possibly nested, that the optimiser folds into a single literal."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quoted, text_literal
 from riskloom.operators.columns import numeric_columns, text_columns
-from riskloom.operators.missing import SPARSE_PERCENT, drop_sparse_columns
-from riskloom.operators.reshape import ATTRIBUTE, SLOT, VALUE, by_slot, cells, slot_name
+from riskloom.operators.missing import SPARSE_PERCENT, drop_sparse_columns, is_kept
+from riskloom.operators.reshape import ATTRIBUTE, SLOT, VALUE, by_slot, cells, slot_name, with_blank_cells
 
 LEVEL = "level"
 MISSING_LEVEL = "MISSING"
@@ -40,6 +40,27 @@ def by_level(
     return grouped.agg(F.count("*").alias("row_count"), *aggregates).select(slot_name(columns), "*").drop(SLOT)
 
 
+def plan_encodings(frame: DataFrame) -> DataFrame:
+    """For each text column: its exact `level_count`, null included, `has_null`, and its `encoding`.
+
+    The encoding is `dropped`, `binary` or `indicators`, as `FeatureLayout` would decide.
+    """
+    columns = text_columns(frame)
+    levels = cells(frame, columns, value_type="string").groupBy(SLOT, VALUE).agg(F.count("*").alias("rows"))
+    level_count, nulls = F.count("rows"), F.coalesce(F.sum(F.when(F.isnull(VALUE), F.col("rows"))), F.lit(0))
+    encoding = F.when(~is_kept(nulls, F.sum("rows")), "dropped").when(level_count <= 2, "binary")
+    return (
+        with_blank_cells(levels, len(columns))
+        .groupBy(SLOT)
+        .agg(
+            level_count.alias("level_count"),
+            (nulls > 0).alias("has_null"),
+            encoding.otherwise("indicators").alias("encoding"),
+        )
+        .select(slot_name(columns), "level_count", "has_null", "encoding")
+    )
+
+
 @dataclass(frozen=True)
 class CategoryEncoder:
     """The levels learned for each text column.

@@ -1,30 +1,38 @@
-"""A wide table of numeric features whose names may be any text."""
+"""A table of numeric features, packed into one array per row.
+
+Hundreds of separate columns make every join, check and statistic expensive to plan and compile, and
+category text in their names clashes with Spark's rules for column names. With one array column the
+plans stay the same size however many features there are, and a feature's name may be any text.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import INFINITY
-from riskloom.functions.sql_text import array_literal, quoted
-from riskloom.operators.reshape import ATTRIBUTE, VALUE, cells, per_column, slot_name
+from riskloom.functions.sql_text import array_literal, array_of, quoted
+from riskloom.operators.columns import numeric_columns
+from riskloom.operators.reshape import SLOT, VALUE, slot_name, unpack, with_blank_cells
+from riskloom.workspace import checkpoint
 
 FEATURE = "feature"
+FEATURES = "features"
 
 _LONGEST_STEM = 80
 
 
 def column_name(feature: str) -> str:
-    """The column that stores a feature.
+    """The column that holds a feature when the table is spread out.
 
-    Feature names contain category text, which can differ in case alone or hold characters that file
-    formats reject. Such a name is reduced to a plain one and gets a fingerprint of the original, so it
-    is unique and does not change when other features come or go.
+    Category text can differ in case alone or hold characters that file formats reject. Such a name is
+    reduced to a plain one and gets a fingerprint of the original, so it is unique and does not change
+    when other features come or go.
     """
     stem = re.sub(r"[^a-z0-9_]+", "_", feature.lower())[:_LONGEST_STEM]
     if stem == feature:
@@ -32,64 +40,124 @@ def column_name(feature: str) -> str:
     return f"{stem}_{hashlib.blake2s(feature.encode(), digest_size=5).hexdigest()}"
 
 
-def feature_expressions(definitions: Mapping[str, str]) -> list[str]:
-    """SQL select items that store each feature's SQL expression as a double under its column name."""
-    return [f"CAST({sql} AS DOUBLE) AS {quoted(column_name(name))}" for name, sql in definitions.items()]
-
-
 @dataclass(frozen=True)
 class FeatureFrame:
-    """A frame with one double column for each of `features`. Its other columns, such as keys and the
-    label, travel with the rows and are never mistaken for features."""
+    """A frame whose `features` column holds one nullable double for each of `names`.
+
+    Its other columns, such as keys and the label, are carried along and never taken for features.
+    """
 
     frame: DataFrame
-    features: tuple[str, ...]
+    names: tuple[str, ...]
+
+    @classmethod
+    def compute(cls, frame: DataFrame, definitions: Mapping[str, str], carry: Sequence[str] = ()) -> FeatureFrame:
+        """Compute each named feature from its SQL expression over `frame`."""
+        packed = f"{array_of(definitions.values(), 'double')} AS {FEATURES}"
+        return cls(frame.selectExpr(*map(quoted, carry), packed), tuple(definitions))
+
+    @classmethod
+    def of_columns(cls, frame: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> FeatureFrame:
+        return cls.compute(frame, {name: quoted(name) for name in columns}, carry)
+
+    @classmethod
+    def of_numeric(cls, frame: DataFrame, exclude: Collection[str], carry: Sequence[str] = ()) -> FeatureFrame:
+        """All numeric columns but those in `exclude`, which is required so that no label slips in."""
+        return cls.of_columns(frame, numeric_columns(frame, exclude), carry)
 
     @classmethod
-    def project(cls, frame: DataFrame, keep: Sequence[str], definitions: Mapping[str, str]) -> FeatureFrame:
-        """Compute features row by row from their SQL expressions."""
-        return cls(frame.selectExpr(*map(quoted, keep), *feature_expressions(definitions)), tuple(definitions))
+    def from_wide(cls, wide: DataFrame, names: Sequence[str]) -> FeatureFrame:
+        """The inverse of `wide`."""
+        columns = {name: column_name(name) for name in names}
+        spread = set(columns.values())
+        carry = [column for column in wide.columns if column not in spread]
+        return cls.compute(wide, {name: quoted(column) for name, column in columns.items()}, carry)
 
     @property
-    def columns(self) -> list[str]:
-        """The columns that store the features, in the same order."""
-        return [column_name(feature) for feature in self.features]
+    def carried(self) -> list[str]:
+        return [name for name in self.frame.columns if name != FEATURES]
 
     def where(self, condition: Column) -> FeatureFrame:
         return replace(self, frame=self.frame.where(condition))
 
+    def carrying(self, **columns: Column) -> FeatureFrame:
+        """Add or replace carried columns."""
+        return replace(self, frame=self.frame.withColumns(columns))
+
+    def carry_only(self, *columns: str) -> FeatureFrame:
+        return replace(self, frame=self.frame.select(*columns, FEATURES))
+
+    def checkpoint(self) -> FeatureFrame:
+        """Compute the table once onto shared storage, for work that reads it many times."""
+        return replace(self, frame=checkpoint(self.frame))
+
+    def select(self, wanted: Collection[str]) -> FeatureFrame:
+        """Keep just these features, in their present order."""
+        if absent := set(wanted).difference(self.names):
+            raise ValueError(f"The table lacks the features {sorted(absent)}")
+        if len(wanted) == len(self.names):
+            return self
+        stays = array_literal((name in wanted for name in self.names), "boolean")
+        frame = self.frame.withColumn(FEATURES, F.filter(FEATURES, lambda _, slot: stays[slot]))
+        return FeatureFrame(frame, tuple(name for name in self.names if name in wanted))
+
+    def arrange(self, names: Sequence[str]) -> FeatureFrame:
+        """Keep just these features, in this order."""
+        slots = {name: slot for slot, name in enumerate(self.names)}
+        return self.compute(self.frame, {name: f"{FEATURES}[{slots[name]}]" for name in names}, self.carried)
+
+    def map(self, change: Callable[..., Column], *constants: Mapping[str, float | None]) -> FeatureFrame:
+        """Replace every value by `change(value, ...)`, which also gets its feature's entry of each mapping."""
+        arrays = [array_literal((entries[name] for name in self.names), "double") for entries in constants]
+        changed = F.transform(FEATURES, lambda value, slot: change(value, *(array[slot] for array in arrays)))
+        return replace(self, frame=self.frame.withColumn(FEATURES, changed))
+
     def widen(self, blocks: Sequence[FeatureFrame], key: str) -> FeatureFrame:
-        """Attach blocks that have at most one row per `key`. Rows without a match get nulls.
+        """Append the features of blocks that have at most one row per `key`; nulls where they have none.
 
         Blocks grow with the data, so none is broadcast. One that was just aggregated by `key` is already
         partitioned by it and joins without another shuffle.
         """
-        frame, features, taken = self.frame, self.features, set(self.frame.columns)
-        for block in blocks:
-            if clashes := taken.intersection(block.columns):
-                raise ValueError(f"Feature blocks share the columns {sorted(clashes)}")
-            taken.update(block.columns)
-            frame, features = frame.join(block.frame.hint("merge"), key, "left"), features + block.features
-        return FeatureFrame(frame, features)
+        names = sum((block.names for block in blocks), self.names)
+        if len(set(names)) < len(names):
+            raise ValueError(f"Features occur twice: {sorted({n for n in names if names.count(n) > 1})}")
+        frame, parts = self.frame, [FEATURES]
+        for number, block in enumerate(blocks):
+            part = block.frame.selectExpr(quoted(key), f"{FEATURES} AS block_{number}")
+            frame = frame.join(part.hint("merge"), key, "left")
+            parts.append(f"coalesce(block_{number}, array_repeat(double(NULL), {len(block.names)}))")
+        joined = frame.selectExpr(*map(quoted, self.carried), f"concat({', '.join(parts)}) AS {FEATURES}")
+        return FeatureFrame(joined, names)
 
     def require_finite(self) -> FeatureFrame:
-        """Make any job that reads these rows stop at an infinite or NaN feature, naming it.
+        """Make any job that reads the features stop at one that is infinite or NaN, naming it.
 
         The test rides along with whatever computes the rows and costs no pass of its own.
         """
-        if not self.features:
-            return self
-        sizes = F.expr(f"array({', '.join(f'abs({quoted(name)})' for name in self.columns)})")
-        largest = F.array_max(sizes)
-        culprit = F.element_at(array_literal(self.features, "string"), F.array_position(sizes, largest).cast("int"))
-        stop = F.raise_error(F.concat(F.lit("Feature is not finite: "), culprit))
-        return self.where(F.when(largest >= INFINITY, stop).otherwise(True))
-
-    def long(self, keys: Sequence[str]) -> DataFrame:
-        """One row per row and feature: the `keys`, `feature` and `value`."""
-        return cells(self.frame, self.columns, keys).select(*keys, slot_name(self.features, FEATURE), VALUE)
-
-    def per_feature(self, aggregates: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
-        """Apply null-skipping `aggregates` over `value` to every feature: one row per `feature`."""
-        summary = per_column(self.frame, self.columns, aggregates, keep, names=self.features)
-        return summary.withColumnRenamed(ATTRIBUTE, FEATURE)
+        spoilt = (F.array_max(FEATURES) >= INFINITY) | (F.array_min(FEATURES) == -INFINITY)
+        names = array_literal(self.names, "string")
+        culprits = F.zip_with(FEATURES, names, lambda value, name: F.when(F.abs(value) >= INFINITY, name))
+        stop = F.raise_error(F.concat(F.lit("Features are not finite: "), F.array_join(culprits, ", ")))
+        return replace(self, frame=self.frame.withColumn(FEATURES, F.when(spoilt, stop).otherwise(F.col(FEATURES))))
+
+    def cells(self) -> DataFrame:
+        """One row per row and feature: the carried columns, the feature's place as `slot`, and `value`."""
+        return unpack(self.frame, FEATURES, len(self.names))
+
+    def long(self, keys: Sequence[str], name: str = FEATURE) -> DataFrame:
+        """One row per row and feature: the `keys`, the feature's name, and `value`."""
+        return self.cells().select(*keys, slot_name(self.names, name), VALUE)
+
+    def wide(self) -> DataFrame:
+        """The carried columns and then one column per feature, named by `column_name`."""
+        spread = (f"{FEATURES}[{slot}] AS {quoted(column_name(name))}" for slot, name in enumerate(self.names))
+        return self.frame.selectExpr(*map(quoted, self.carried), *spread)
+
+    def per_feature(self, *aggregates: Column, name: str = FEATURE) -> DataFrame:
+        """Aggregate the `cells` of every feature in one pass: one row per feature, with its name.
+
+        Each feature gets an extra cell that is null in all columns, so that it has a row even if the table
+        has none. The aggregates must therefore skip nulls.
+        """
+        values = with_blank_cells(self.cells(), len(self.names))
+        return values.groupBy(SLOT).agg(*aggregates).select(slot_name(self.names, name), "*").drop(SLOT)

@@ -1,189 +1,50 @@
-"""Quantiles of many columns at once: exact ones without a sort, and sketched ones in a single pass.
-
-Spark's exact `percentile` gathers all distinct values of a column in one task. Here the wanted ranks are
-found by selection instead (Floyd and Rivest, 1975). A bounded sample suggests pivots around each rank,
-and an exact count tells which interval between the pivots holds it. That interval is searched the same
-way until it is small enough to sort. Samples only steer the search and never affect the answer, and a
-value that fills a third of a column is settled by its count alone.
-"""
+"""Quantiles of all features at once: exact ones by selection, and sketched ones in a single pass."""
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import count
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.operators.missing import missing_counts
-from riskloom.functions.sql_text import quoted
-from riskloom.operators.reshape import ATTRIBUTE, SLOT, VALUE, by_slot, cells
+from riskloom.functions.sql_text import array_of
+from riskloom.operators.features import FeatureFrame
+from riskloom.operators.reshape import VALUE
+from riskloom.operators.selection import values_at_ranks
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# About the most values of one column that a task ever holds.
-SORT_LIMIT = 100_000
-
-
-@dataclass(frozen=True)
-class _Interval:
-    """The `size` values of a column that lie strictly between `low` and `high`, where None is open.
-
-    `below` values of the column precede them, and the wanted `ranks` are known to be among them.
-    """
-
-    column: str
-    ranks: tuple[int, ...]
-    size: int
-    below: int = 0
-    low: float | None = None
-    high: float | None = None
-
-    def sample_size(self, sort_limit: int) -> int:
-        if self.size <= sort_limit:
-            return self.size
-        return min(sort_limit, math.ceil((4 * self.size) ** (2 / 3)))
-
-    def places(self, sort_limit: int) -> list[float]:
-        """Where to look in the sorted sample, from 0 to 1: at each rank, or safely to either side of it."""
-        centres = [(rank - self.below + 0.5) / self.size for rank in self.ranks]
-        if self.size <= sort_limit:
-            return centres
-        three_sigmas = 1.5 / math.sqrt(self.sample_size(sort_limit))
-        return [centre + side * three_sigmas for centre in centres for side in (-1, 1)]
-
-
-def values_at_ranks(
-    frame: DataFrame,
-    ranks: Mapping[str, Iterable[int]],
-    sizes: Mapping[str, int],
-    value_type: str = "double",
-    sort_limit: int = SORT_LIMIT,
-) -> dict[str, dict[int, float]]:
-    """For each column, the values at the given ranks of its sorted non-null values, counted from 0.
-
-    `sizes` are the columns' numbers of non-null values. The frame is read once if none exceeds
-    `sort_limit`, and twice more for every hundredfold beyond it.
-    """
-    found: dict[str, dict[int, float]] = {column: {} for column in ranks}
-    whole = (_Interval(column, tuple(sorted(set(ranks[column]))), sizes[column]) for column in ranks)
-    intervals = [interval for interval in whole if interval.ranks]
-    seeds = count()
-    while intervals:
-        pivots = {}
-        for interval, picks in zip(intervals, _pick(frame, intervals, value_type, sort_limit, next(seeds))):
-            if interval.size <= sort_limit:
-                found[interval.column].update(zip(interval.ranks, picks, strict=True))
-            else:
-                pivots[interval] = sorted(set(picks))
-        intervals = []
-        for part in _split(frame, pivots, value_type):
-            if part.low is not None and part.low == part.high:
-                found[part.column].update(dict.fromkeys(part.ranks, part.low))
-            else:
-                intervals.append(part)
-    return found
-
-
-def _inside(
-    frame: DataFrame, intervals: Sequence[_Interval], value_type: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The values of every interval, with the interval's place in the list as `slot`."""
-    value = F.col(VALUE)
-    low = by_slot((interval.low for interval in intervals), value_type)
-    high = by_slot((interval.high for interval in intervals), value_type)
-    return cells(frame, [interval.column for interval in intervals], keep, value_type).where(
-        value.isNotNull() & (low.isNull() | (value > low)) & (high.isNull() | (value < high))
-    )
-
-
-def _pick(
-    frame: DataFrame, intervals: Sequence[_Interval], value_type: str, sort_limit: int, seed: int
-) -> list[list[float]]:
-    """Sort a bounded sample of every interval, or all of a small one, and read the values at its places."""
-    rates = [interval.sample_size(sort_limit) / interval.size for interval in intervals]
-    places = by_slot((interval.places(sort_limit) for interval in intervals), "array<double>")
-    drawn = frame.withColumn("sample_draw", F.rand(seed)).where(F.col("sample_draw") < max(rates))
-    picked = (
-        _inside(drawn, intervals, value_type, keep=["sample_draw"])
-        .where(F.col("sample_draw") < by_slot(rates))
-        .groupBy(SLOT)
-        .agg(F.sort_array(F.collect_list(VALUE)).alias("sample"), F.count(VALUE).alias("n"))
-        .withColumn("places", places)
-        .selectExpr(SLOT, "transform(places, p -> sample[int(greatest(0, least(p * n, n - 1)))])")
-    )
-    picks = dict(picked.collect())
-    return [picks.get(slot, []) for slot in range(len(intervals))]
-
-
-def _split(frame: DataFrame, pivots: Mapping[_Interval, list[float]], value_type: str) -> Iterator[_Interval]:
-    """Cut every interval at its pivots and yield the parts that hold a wanted rank.
-
-    Even parts lie between two pivots. Odd parts are the copies of one pivot, and have `low == high`.
-    """
-    if not pivots:
-        return
-    steps = " + ".join(
-        f"CASE WHEN {VALUE} > get(pivots, {i}) THEN 2 WHEN {VALUE} = get(pivots, {i}) THEN 1 ELSE 0 END"
-        for i in range(max(1, *map(len, pivots.values())))
-    )
-    counted = (
-        _inside(frame, list(pivots), value_type)
-        .withColumn("pivots", by_slot(pivots.values(), f"array<{value_type}>"))
-        .groupBy(SLOT, F.expr(steps).alias("part"))
-        .count()
-    )
-    sizes: dict[int, dict[int, int]] = defaultdict(dict)
-    for slot, part, size in counted.collect():
-        sizes[slot][part] = size
-    for slot, (interval, cuts) in enumerate(pivots.items()):
-        edges, below = [interval.low, *cuts, interval.high], interval.below
-        for part, size in sorted(sizes[slot].items()):
-            if ranks := tuple(rank for rank in interval.ranks if below <= rank < below + size):
-                low, high = edges[(part + 1) // 2], edges[part // 2 + 1]
-                yield _Interval(interval.column, ranks, size, below, low, high)
-            below += size
-
 
 def exact_quantiles(
-    frame: DataFrame,
-    columns: Sequence[str],
-    shares: Sequence[float],
-    sizes: Mapping[str, int] | None = None,
-    sort_limit: int = SORT_LIMIT,
+    table: FeatureFrame, shares: Sequence[float], counts: Mapping[str, int] | None = None
 ) -> dict[str, list[float | None]]:
-    """Each column's quantiles, interpolated linearly between ranks; None for a column without values.
+    """Each feature's quantiles, interpolated linearly between ranks; None for a feature without values.
 
-    Passing `sizes`, the columns' numbers of non-null values, saves the pass that counts them.
+    `counts` are the features' numbers of non-null values. Passing them saves a pass, and limits the work
+    to the features they name.
     """
-    if sizes is None:
-        counts = missing_counts(frame.select(*map(quoted, columns))).collect()
-        sizes = {row[ATTRIBUTE]: row["row_count"] - row["total"] for row in counts}
-    places = {name: [share * (sizes[name] - 1) for share in shares] for name in columns if sizes[name]}
-    ranks = {name: [*map(math.floor, wanted), *map(math.ceil, wanted)] for name, wanted in places.items()}
-    values = values_at_ranks(frame, ranks, sizes, sort_limit=sort_limit)
-    quantiles: dict[str, list[float | None]] = {name: [None] * len(shares) for name in columns}
-    for name, wanted in places.items():
-        quantiles[name] = [_interpolate(values[name], place) for place in wanted]
+    if counts is None:
+        counts = dict(table.per_feature(F.count(VALUE)).collect())
+    sizes = {slot: counts[name] for slot, name in enumerate(table.names) if counts.get(name)}
+    places = {slot: [share * (size - 1) for share in shares] for slot, size in sizes.items()}
+    ranks = {slot: [*map(math.floor, wanted), *map(math.ceil, wanted)] for slot, wanted in places.items()}
+    quantiles: dict[str, list[float | None]] = {name: [None] * len(shares) for name in counts}
+    for slot, value_at_rank in values_at_ranks(table.cells(), ranks, sizes).items():
+        quantiles[table.names[slot]] = [_interpolate(value_at_rank, place) for place in places[slot]]
     return quantiles
 
 
 def _interpolate(value_at_rank: Mapping[int, float], place: float) -> float:
-    lower, upper = value_at_rank[math.floor(place)], value_at_rank[math.ceil(place)]
-    weight = place % 1
+    lower, upper, weight = value_at_rank[math.floor(place)], value_at_rank[math.ceil(place)], place % 1
     return lower if lower == upper else lower * (1 - weight) + upper * weight
 
 
-def exact_medians(
-    frame: DataFrame, columns: Sequence[str], sizes: Mapping[str, int] | None = None
-) -> dict[str, float | None]:
-    """Each column's median; for an even count, the mean of the two middle values."""
-    return {name: median for name, (median,) in exact_quantiles(frame, columns, [0.5], sizes).items()}
+def exact_medians(table: FeatureFrame, counts: Mapping[str, int] | None = None) -> dict[str, float | None]:
+    """Each feature's median; for an even count, the mean of the two middle values."""
+    return {name: median for name, (median,) in exact_quantiles(table, [0.5], counts).items()}
 
 
 def sketched_quantiles(value: Column, shares: Sequence[float], rank_error: float) -> Column:
     """An aggregate: for each share, a value whose rank is within `rank_error` of it; null without values."""
-    return F.percentile_approx(value, list(shares), math.ceil(2 / rank_error))
+    return F.percentile_approx(value, F.expr(array_of(map(repr, shares), "double")), math.ceil(2 / rank_error))

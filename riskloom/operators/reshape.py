@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.functions.sql_text import array_literal, quoted
+from riskloom.functions.sql_text import array_literal, array_of, quoted
 
 SLOT = "slot"
 VALUE = "value"
@@ -22,12 +22,21 @@ def cells(
     frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), value_type: str = "double"
 ) -> DataFrame:
     """One row per cell, nulls included: the `keep` columns, `slot` (the place in `columns`) and `value`."""
-    values = ", ".join(f"CAST({quoted(name)} AS {value_type})" for name in columns)
-    kept = [quoted(name) for name in keep]
-    packed = frame.selectExpr(*kept, f"CAST(array({values}) AS ARRAY<{value_type}>) AS packed_cells")
-    # The outer form spares a test for emptiness, for which Spark would compute every cell twice.
-    exploded = packed.selectExpr(*kept, f"posexplode_outer(packed_cells) AS ({SLOT}, {VALUE})")
-    return exploded if columns else exploded.where(F.lit(False))
+    packed = frame.selectExpr(*map(quoted, keep), f"{array_of(map(quoted, columns), value_type)} AS packed")
+    return unpack(packed, "packed", len(columns))
+
+
+def unpack(frame: DataFrame, array: str, length: int) -> DataFrame:
+    """Replace a column of arrays, all of the given `length`, by a row for each `slot` and `value`."""
+    # The outer form spares a test for emptiness, for which Spark would compute every array twice.
+    exploded = frame.selectExpr("*", f"posexplode_outer({array}) AS ({SLOT}, {VALUE})").drop(array)
+    return exploded if length else exploded.where(F.lit(False))
+
+
+def with_blank_cells(values: DataFrame, slots: int) -> DataFrame:
+    """Add a row that is null but for its `slot` for every slot, so that grouping loses none that is empty."""
+    blanks = values.sparkSession.range(slots, numPartitions=1).selectExpr(f"int(id) AS {SLOT}")
+    return values.unionByName(blanks, allowMissingColumns=True)
 
 
 def by_slot(constants: Iterable, element_type: str = "double") -> Column:
@@ -40,24 +49,6 @@ def slot_name(names: Iterable[str], alias: str = ATTRIBUTE) -> Column:
     return by_slot(names, "string").alias(alias)
 
 
-def per_column(
-    frame: DataFrame,
-    columns: Sequence[str],
-    aggregates: Sequence[Column],
-    keep: Sequence[str] = (),
-    names: Sequence[str] | None = None,
-) -> DataFrame:
-    """Apply `aggregates` over `value` to every column: one row per column, named in `attribute`.
-
-    The aggregates must skip nulls. A column without values gets a row too, also in an empty frame.
-    `names` are reported in place of the column names if given.
-    """
-    present = cells(frame, columns, keep).where(F.col(VALUE).isNotNull())
-    one_null_each = frame.sparkSession.range(len(columns), numPartitions=1).selectExpr(f"int(id) AS {SLOT}")
-    grouped = present.unionByName(one_null_each, allowMissingColumns=True).groupBy(SLOT).agg(*aggregates)
-    return grouped.select(slot_name(names or columns), "*").drop(SLOT)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

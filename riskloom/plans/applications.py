@@ -41,7 +41,7 @@ def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_family_size(applications: DataFrame) -> float | None:
-    return exact_medians(applications, [FAMILY_SIZE])[FAMILY_SIZE]
+    return exact_medians(FeatureFrame.of_columns(applications, [FAMILY_SIZE]))[FAMILY_SIZE]
 
 
 def mean_score_spread(applications: DataFrame) -> float | None:
@@ -108,7 +108,7 @@ class ApplicationRecipe:
 
     def apply(self, applications: DataFrame) -> FeatureFrame:
         carried = [name for name in NOT_FEATURES if name in applications.columns]
-        return FeatureFrame.project(self.derivation.apply(applications), carried, self.layout.definitions())
+        return FeatureFrame.compute(self.derivation.apply(applications), self.layout.definitions(), carried)
 
 
 def fit_applications(
@@ -172,5 +172,5 @@ def encode_with_train_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     splits = read_splits(spark, data_dir)
     train, test = splits[1], splits[0]
     layout = FeatureLayout.fit(train.select(*text_columns(train)), exclude=())
-    encoded = FeatureFrame.project(test, [APPLICANT], layout.definitions())
+    encoded = FeatureFrame.compute(test, layout.definitions(), [APPLICANT])
     return encoded.long([APPLICANT]).withColumn(VALUE, F.col(VALUE).cast("int"))

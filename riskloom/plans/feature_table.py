@@ -58,10 +58,10 @@ def _history_per_application(
 ) -> DataFrame:
     applications, blocks = run_concurrently(
         spark,
-        lambda: read_applications(spark, data_dir).select(*APPLICATION_KEY),
+        lambda: FeatureFrame.of_columns(read_applications(spark, data_dir), [], APPLICATION_KEY),
         lambda: history_blocks(spark, data_dir, variant, builders),
     )
-    return FeatureFrame(applications, ()).widen(blocks, APPLICANT).require_finite().long(APPLICATION_KEY)
+    return applications.widen(blocks, APPLICANT).require_finite().long(APPLICATION_KEY)
 
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.features import FeatureFrame
+from riskloom.operators.features import FeatureFrame, column_name
 from riskloom.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from riskloom.sources.filesystem import Location
 
@@ -75,14 +75,14 @@ def publish(frame: DataFrame, output: str, file_format: str = "parquet") -> str:
 
 def publish_features(table: FeatureFrame, output: str, file_format: str = "parquet") -> str:
     """Publish a feature table with an index of its schema and of the feature behind each column."""
-    spark = table.frame.sparkSession
+    spark, wide = table.frame.sparkSession, table.wide()
     index = {
         "format": file_format,
-        "schema": table.frame.schema.toDDL(),
-        "features": dict(zip(table.columns, table.features)),
+        "schema": wide.schema.toDDL(),
+        "features": {column_name(name): name for name in table.names},
     }
     with new_version(spark, output) as folder:
-        write_rows(table.frame, folder, file_format)
+        write_rows(wide, folder, file_format)
         Location(spark, f"{folder}/{_FEATURE_INDEX}").write_text(json.dumps(index, indent=1))
     return folder
 
@@ -92,5 +92,5 @@ def read_features(spark: SparkSession, output: str) -> FeatureFrame:
     folder = published(spark, output)
     index = json.loads(Location(spark, f"{folder}/{_FEATURE_INDEX}").read_text())
     options = READ_OPTIONS if index["format"] == "csv" else {}
-    frame = spark.read.options(**options).load(folder, index["format"], index["schema"])
-    return FeatureFrame(frame, tuple(index["features"].values()))
+    wide = spark.read.options(**options).load(folder, index["format"], index["schema"])
+    return FeatureFrame.from_wide(wide, list(index["features"].values()))

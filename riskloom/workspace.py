@@ -41,6 +41,12 @@ def output_folder(spark: SparkSession, requested: str | None, purpose: str) -> s
     return requested.rstrip("/") if requested else new_folder(spark, purpose)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute `frame` now and cut its lineage with a reliable checkpoint on shared storage."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute `frame` once into a Parquet table on shared storage and return that table.
 
