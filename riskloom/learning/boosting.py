@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import array_literal
 from riskloom.learning.metrics import PROBABILITY, exact_auc
-from riskloom.learning.vectors import VECTOR, LabelCounts, require_examples, with_vector
+from riskloom.learning.vectors import VECTOR, LabelCounts, training_examples, with_vector
 from riskloom.operators.features import FeatureFrame
 from riskloom.sources.filesystem import Location
 from riskloom.workspace import shared_root
@@ -29,6 +29,7 @@ from riskloom.workspace import shared_root
 ROUND = "round"
 
 _LEAVES = "leaves"
+_MIN_LEAF_ROWS = 20
 
 # The lines of MLlib's description of an ensemble, which lists each tree's leaves in index order.
 _TREE_HEADING = re.compile(r"^ *Tree \d+ \(weight \S+\):$", re.MULTILINE)
@@ -67,10 +68,25 @@ class BoostingSettings:
         """`min_leaf_weight` in rows at the overall label rate, but never so many that a tree cannot fill."""
         if not counts.has_both_classes:
             return 1
-        rows = math.ceil(self.min_leaf_weight / (counts.rate * (1 - counts.rate)))
+        rows = max(_MIN_LEAF_ROWS, math.ceil(self.min_leaf_weight / (counts.rate * (1 - counts.rate))))
         return max(1, min(rows, counts.rows // 2**self.depth))
 
 
+def _learner(settings: BoostingSettings, label: str, counts: LabelCounts) -> GBTClassifier:
+    return GBTClassifier(
+        featuresCol=VECTOR,
+        labelCol=label,
+        leafCol=_LEAVES,
+        maxIter=settings.rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_leaf_rows(counts),
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        subsamplingRate=settings.row_share,
+        seed=settings.seed,
+    ).setProbabilityCol("class_probabilities")
+
+
 @dataclass(frozen=True)
 class _Tree:
     leaf_log_odds: list[float]
@@ -110,12 +126,19 @@ class Booster:
 
         While patience has not run out within the rounds fitted, three times as many are fitted afresh.
         """
-        counts = require_examples(train, label)
+        examples, counts = training_examples(train, label)
+
+        def grow(rounds: int) -> Booster:
+            model = _learner(settings.limited_to(rounds), label, counts).fit(examples)
+            return cls(model, train.names, _describe_trees(model))
+
+        # MLlib checkpoints its running predictions every few rounds, provided the session has a place for it.
+        shared_root(examples.sparkSession)
         if validation is None or settings.patience is None:
-            return cls._grow(train, label, settings, counts)._centred(train, counts)
+            return grow(settings.rounds)._centred(train, counts)
         rounds = 4 * settings.patience
         while True:
-            booster = cls._grow(train, label, settings.limited_to(rounds), counts)
+            booster = grow(rounds)
             measured = dict(booster.auc_by_round(validation, label).select(ROUND, "auc").collect())
             curve = [measured.get(number + 1) for number in range(booster.rounds)]
             best = best_round(curve, settings.patience)
@@ -124,25 +147,6 @@ class Booster:
                 return chosen._centred(train, counts)
             rounds *= 3
 
-    @classmethod
-    def _grow(cls, train: FeatureFrame, label: str, settings: BoostingSettings, counts: LabelCounts) -> Booster:
-        # MLlib checkpoints its running predictions every few rounds, provided the session has a place for it.
-        shared_root(train.frame.sparkSession)
-        learner = GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol=label,
-            leafCol=_LEAVES,
-            maxIter=settings.rounds,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.depth,
-            minInstancesPerNode=settings.min_leaf_rows(counts),
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            subsamplingRate=settings.row_share,
-            seed=settings.seed,
-        ).setProbabilityCol("class_probabilities")
-        model = learner.fit(with_vector(train))
-        return cls(model, train.names, _describe_trees(model))
-
     def _centred(self, train: FeatureFrame, counts: LabelCounts) -> Booster:
         """Shift the log-odds so that the probabilities on `train` average to about its label rate.
 
@@ -158,31 +162,27 @@ class Booster:
     def rounds(self) -> int:
         return len(self.trees)
 
-    def _with_leaves(self, matrix: FeatureFrame) -> DataFrame:
-        """The matrix's frame with the index of the leaf that each row reaches in each tree."""
+    def _with_steps(self, matrix: FeatureFrame) -> DataFrame:
+        """The matrix's frame with `steps`: what each tree adds to the row's log-odds."""
         if matrix.names != self.features:
             raise ValueError("The matrix does not have the features that the booster was fitted on")
-        leaves = F.slice(vector_to_array(F.col(_LEAVES)), 1, self.rounds).cast("array<int>").alias(_LEAVES)
-        return self.model.transform(with_vector(matrix)).select(*matrix.frame.columns, leaves)
-
-    def _leaf_log_odds(self) -> Column:
-        return array_literal((tree.leaf_log_odds for tree in self.trees), "array<double>")
+        leaves = F.slice(vector_to_array(F.col(_LEAVES)), 1, self.rounds).cast("array<int>")
+        leaf_log_odds = array_literal((tree.leaf_log_odds for tree in self.trees), "array<double>")
+        steps = F.zip_with(leaf_log_odds, leaves, lambda log_odds, leaf: log_odds[leaf])
+        return self.model.transform(with_vector(matrix)).select(*matrix.frame.columns, steps.alias("steps"))
 
     def score(self, matrix: FeatureFrame, output: str = PROBABILITY) -> FeatureFrame:
-        steps = F.zip_with(self._leaf_log_odds(), _LEAVES, lambda log_odds, leaf: log_odds[leaf])
-        log_odds = F.aggregate(steps, F.lit(self.offset), lambda so_far, step: so_far + step)
-        scored = self._with_leaves(matrix).withColumn(output, 1 / (1 + F.exp(-log_odds)))
-        return replace(matrix, frame=scored.drop(_LEAVES))
+        log_odds = F.aggregate("steps", F.lit(self.offset), lambda so_far, step: so_far + step)
+        scored = self._with_steps(matrix).withColumn(output, 1 / (1 + F.exp(-log_odds)))
+        return replace(matrix, frame=scored.drop("steps"))
 
     def auc_by_round(self, matrix: FeatureFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
         """The exact AUC of the model cut off after each `round`, from 1, in each group of carried columns."""
-        steps = F.zip_with(self._leaf_log_odds(), _LEAVES, lambda log_odds, leaf: log_odds[leaf])
-        staged = self._with_leaves(matrix).select(*by, label, steps.alias("sums"))
-        # Running sums by doubling: after the step with a given stride, each place sums twice as many rounds.
+        staged = self._with_steps(matrix).select(*by, label, F.col("steps").alias("sums"))
+        # Running sums by doubling: after each step, every place has summed twice as many rounds before it.
         for stride in (2**power for power in range((self.rounds - 1).bit_length())):
-            staged = staged.withColumn(
-                "sums", F.expr(f"transform(sums, (sum, i) -> sum + coalesce(get(sums, i - {stride}), 0D))")
-            )
+            doubled = f"transform(sums, (sum, i) -> sum + coalesce(get(sums, i - {stride}), 0D))"
+            staged = staged.withColumn("sums", F.expr(doubled))
         per_round = staged.select(*by, label, F.posexplode_outer("sums").alias("place", "log_odds"))
         return exact_auc(per_round.withColumn(ROUND, F.col("place") + 1), "log_odds", label, [*by, ROUND])
 

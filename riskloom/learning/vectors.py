@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,6 +15,8 @@ from riskloom.operators.features import FEATURES, FeatureFrame
 
 VECTOR = "feature_vector"
 
+_MIN_ROWS_PER_TASK = 4000
+
 
 class Classifier(Protocol):
     def score(self, matrix: FeatureFrame, output: str = PROBABILITY) -> FeatureFrame:
@@ -44,8 +47,19 @@ class LabelCounts:
 
 
 def require_examples(matrix: FeatureFrame, label: str) -> LabelCounts:
-    """The label counts of a matrix that is about to be learned from. Raises if there is nothing to learn from."""
+    """The label counts of a matrix that is about to be learned from. Raises if it is empty."""
     counts = LabelCounts.of(matrix, label)
     if not counts.rows or not matrix.names:
-        raise ValueError(f"Cannot fit a model on {counts.rows} labelled rows and {len(matrix.names)} features")
+        raise ValueError(f"Cannot fit a model on {counts.rows} rows and {len(matrix.names)} features")
     return counts
+
+
+def training_examples(matrix: FeatureFrame, label: str) -> tuple[DataFrame, LabelCounts]:
+    """The label and vector of every row, for an MLlib learner, and the label counts.
+
+    In each of a learner's many passes every task sends statistics of a fixed size, so partitions with
+    too few rows to be worth that are merged.
+    """
+    counts = require_examples(matrix, label)
+    tasks = math.ceil(counts.rows / _MIN_ROWS_PER_TASK)
+    return with_vector(matrix).select(label, VECTOR).coalesce(tasks), counts

@@ -2,16 +2,16 @@
 WITH plain AS (
     SELECT * REPLACE (
         nullif(days_employed, 365243) AS days_employed,
-        if(isnan(cnt_fam_members), NULL, cnt_fam_members) AS cnt_fam_members,
-        if(isnan(amt_income_total), NULL, amt_income_total) AS amt_income_total,
-        if(isnan(amt_credit), NULL, amt_credit) AS amt_credit,
-        if(isnan(amt_annuity), NULL, amt_annuity) AS amt_annuity,
-        if(isnan(amt_goods_price), NULL, amt_goods_price) AS amt_goods_price,
-        if(isnan(days_last_phone_change), NULL, days_last_phone_change) AS days_last_phone_change,
-        if(isnan(own_car_age), NULL, own_car_age) AS own_car_age,
-        if(isnan(ext_source_1), NULL, ext_source_1) AS ext_source_1,
-        if(isnan(ext_source_2), NULL, ext_source_2) AS ext_source_2,
-        if(isnan(ext_source_3), NULL, ext_source_3) AS ext_source_3
+        if(isfinite(cnt_fam_members), cnt_fam_members, NULL) AS cnt_fam_members,
+        if(isfinite(amt_income_total), amt_income_total, NULL) AS amt_income_total,
+        if(isfinite(amt_credit), amt_credit, NULL) AS amt_credit,
+        if(isfinite(amt_annuity), amt_annuity, NULL) AS amt_annuity,
+        if(isfinite(amt_goods_price), amt_goods_price, NULL) AS amt_goods_price,
+        if(isfinite(days_last_phone_change), days_last_phone_change, NULL) AS days_last_phone_change,
+        if(isfinite(own_car_age), own_car_age, NULL) AS own_car_age,
+        if(isfinite(ext_source_1), ext_source_1, NULL) AS ext_source_1,
+        if(isfinite(ext_source_2), ext_source_2, NULL) AS ext_source_2,
+        if(isfinite(ext_source_3), ext_source_3, NULL) AS ext_source_3
     )
     FROM {{stacked_applications}}
 ),

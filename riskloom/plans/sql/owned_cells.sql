@@ -1,7 +1,7 @@
 -- Every cell of a table as text or as a number, with the row's `owner` column. NaN is null.
 SELECT owner, attribute, cell.is_text AS is_text,
        CASE WHEN cell.is_text THEN cell.as_text END AS text,
-       CASE WHEN NOT cell.is_text AND NOT isnan(cell.as_number) THEN cell.as_number END AS number,
+       CASE WHEN NOT cell.is_text AND isfinite(cell.as_number) THEN cell.as_number END AS number,
        text IS NULL AND number IS NULL AS is_missing
 FROM (
     UNPIVOT (

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # One scoring run generates more classes than the default 100; evicted ones are compiled and warmed again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
