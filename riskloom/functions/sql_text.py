@@ -7,11 +7,13 @@ Spark, where the Column API would make a JVM call for every node of every expres
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ELEMENTS_PER_METHOD = 50
+
 
 def quoted(name: str) -> str:
     """A column name, safe whatever dots, spaces or backticks it holds."""
@@ -23,17 +25,25 @@ def text_literal(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
-def double_literal(value: float) -> str:
-    """A double constant with its exact value."""
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
 def array_of(expressions: Iterable[str], element_type: str) -> str:
     """An array of SQL expressions, each cast to `element_type`."""
     elements = ", ".join(f"CAST({sql} AS {element_type})" for sql in expressions)
     return f"array({elements})" if elements else f"CAST(array() AS ARRAY<{element_type}>)"
 
 
+def double_array(expressions: Collection[str]) -> str:
+    """An array of doubles that stays fast however many expressions it is computed from.
+
+    Whole-stage code generation puts all elements into one method, and the JVM never compiles a method
+    above 8 KB. Appending nothing through a higher-order function opts just this operator out of it, so
+    that its code is split into small methods.
+    """
+    values = array_of(expressions, "double")
+    if len(expressions) <= _ELEMENTS_PER_METHOD:
+        return values
+    return f"concat({values}, filter({array_of([], 'double')}, unused -> false))"
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, possibly nested, that the optimiser folds into a single literal."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import INFINITY
-from riskloom.functions.sql_text import array_literal, array_of, quoted
+from riskloom.functions.sql_text import array_literal, double_array, quoted
 from riskloom.operators.columns import numeric_columns
-from riskloom.operators.reshape import SLOT, VALUE, slot_name, unpack, with_blank_cells
+from riskloom.operators.reshape import SLOT, VALUE, slot_name, unpack
 from riskloom.workspace import checkpoint
 
 FEATURE = "feature"
@@ -53,7 +53,7 @@ class FeatureFrame:
     @classmethod
     def compute(cls, frame: DataFrame, definitions: Mapping[str, str], carry: Sequence[str] = ()) -> FeatureFrame:
         """Compute each named feature from its SQL expression over `frame`."""
-        packed = f"{array_of(definitions.values(), 'double')} AS {FEATURES}"
+        packed = f"{double_array(definitions.values())} AS {FEATURES}"
         return cls(frame.selectExpr(*map(quoted, carry), packed), tuple(definitions))
 
     @classmethod
@@ -125,7 +125,7 @@ class FeatureFrame:
         for number, block in enumerate(blocks):
             part = block.frame.selectExpr(quoted(key), f"{FEATURES} AS block_{number}")
             frame = frame.join(part.hint("merge"), key, "left")
-            parts.append(f"coalesce(block_{number}, array_repeat(double(NULL), {len(block.names)}))")
+            parts.append(f"coalesce(block_{number}, {block._all_null()})")
         joined = frame.selectExpr(*map(quoted, self.carried), f"concat({', '.join(parts)}) AS {FEATURES}")
         return FeatureFrame(joined, names)
 
@@ -156,8 +156,12 @@ class FeatureFrame:
     def per_feature(self, *aggregates: Column, name: str = FEATURE) -> DataFrame:
         """Aggregate the `cells` of every feature in one pass: one row per feature, with its name.
 
-        Each feature gets an extra cell that is null in all columns, so that it has a row even if the table
-        has none. The aggregates must therefore skip nulls.
+        A row that is null throughout is added, so that every feature is reported even if the table has no
+        rows. The aggregates must therefore skip nulls.
         """
-        values = with_blank_cells(self.cells(), len(self.names))
+        blank = self.frame.sparkSession.range(1, numPartitions=1).selectExpr(f"{self._all_null()} AS {FEATURES}")
+        values = replace(self, frame=self.frame.unionByName(blank, allowMissingColumns=True)).cells()
         return values.groupBy(SLOT).agg(*aggregates).select(slot_name(self.names, name), "*").drop(SLOT)
+
+    def _all_null(self) -> str:
+        return f"array_repeat(double(NULL), {len(self.names)})"

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import array_of, quoted, text_literal
+from riskloom.functions.sql_text import double_array, quoted, text_literal
 from riskloom.operators.encoding import FeatureLayout, NullPolicy
 from riskloom.operators.features import FEATURES, FeatureFrame
 from riskloom.operators.missing import SPARSE_PERCENT
@@ -113,5 +113,5 @@ def roll_up(
     aggregates[f"{prefix}_{child}"] = f"count({quoted(child)})"
     for segment in segments:
         aggregates |= segment.aggregates()
-    packed = f"{array_of(aggregates.values(), 'double')} AS {FEATURES}"
+    packed = f"{double_array(aggregates.values())} AS {FEATURES}"
     return FeatureFrame(_group(children, parent, [packed]), tuple(aggregates))

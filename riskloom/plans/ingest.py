@@ -8,7 +8,8 @@ from riskloom.concurrency import map_concurrently, run_concurrently
 from riskloom.operators.reshape import stack
 from riskloom.operators.summaries import control_totals
 from riskloom.sources import csv_lines
-from riskloom.sources.inputs import conform, read_csv_table, read_table
+from riskloom.sources.csv_files import read_export
+from riskloom.sources.inputs import read_table
 from riskloom.sources.outputs import publish
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, DECLARED_TYPES, LENDING_TABLES
 from riskloom.workspace import materialise, output_folder
@@ -52,7 +53,7 @@ def source_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir, "export")
 
     def export(name: str) -> DataFrame:
-        files = publish(read_table(spark, data_dir, name), f"{folder}/{name}", "csv")
-        return control_totals(conform(read_csv_table(spark, files, name), name))
+        table = read_table(spark, data_dir, name)
+        return control_totals(read_export(spark, publish(table, f"{folder}/{name}", "csv"), table.schema))
 
     return stack(dict(zip(LENDING_TABLES, map_concurrently(spark, export, LENDING_TABLES))), "table_name")

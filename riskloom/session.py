@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One scoring run generates more classes than the default 100; evicted ones are compiled and warmed again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only ever interprets larger methods, which is slower than going without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

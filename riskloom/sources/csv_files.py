@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from riskloom.functions.csv_text import MISSING_TEXTS, is_decimal, missing_to_null, parse
 from riskloom.functions.sql_text import quoted, text_literal
@@ -22,10 +23,16 @@ WRITE_OPTIONS = _DIALECT | {
 }
 
 
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV that has exactly this schema and writes a missing value as nothing, as this library's does."""
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    return spark.read.options(**READ_OPTIONS, multiLine=has_text).csv(path, schema)
+
+
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, with column names in lower case.
+    """Read a CSV file from any source, or a folder of them, with column names in lower case.
 
     Columns named in `types` get those types. Any other is inferred from all its values, at the cost of
     one more pass. `multiline` allows line breaks within quotes; a file is then read by a single task,

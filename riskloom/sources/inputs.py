@@ -41,17 +41,12 @@ def _is_csv(path: str) -> bool:
     return path.lower().endswith(".csv")
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The CSV files at `path`, under the declared schema of the table `name`."""
-    return read_csv(spark, path, DECLARED_TYPES[name], multiline=name not in _SINGLE_LINE_TABLES)
-
-
 def read_as_stored(spark: SparkSession, data_dir: str, name: str, reused: bool = False) -> DataFrame:
     """A table before it is conformed. If it will be `reused`, CSV is parsed just once, into Parquet."""
     path = locate(spark, data_dir, name)
     if not _is_csv(path):
         return spark.read.parquet(path)
-    parsed = read_csv_table(spark, path, name)
+    parsed = read_csv(spark, path, DECLARED_TYPES[name], multiline=name not in _SINGLE_LINE_TABLES)
     return materialise(parsed, name) if reused else parsed
 
 

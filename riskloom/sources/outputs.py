@@ -14,9 +14,10 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.operators.features import FeatureFrame, column_name
-from riskloom.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
+from riskloom.sources.csv_files import WRITE_OPTIONS, read_export
 from riskloom.sources.filesystem import Location
 
 VERSION = "version"
@@ -91,6 +92,7 @@ def read_features(spark: SparkSession, output: str) -> FeatureFrame:
     """The feature table last published at `output`."""
     folder = published(spark, output)
     index = json.loads(Location(spark, f"{folder}/{_FEATURE_INDEX}").read_text())
-    options = READ_OPTIONS if index["format"] == "csv" else {}
-    wide = spark.read.options(**options).load(folder, index["format"], index["schema"])
+    schema = StructType.fromDDL(index["schema"])
+    is_csv = index["format"] == "csv"
+    wide = read_export(spark, folder, schema) if is_csv else spark.read.schema(schema).parquet(folder)
     return FeatureFrame.from_wide(wide, list(index["features"].values()))
