@@ -95,9 +95,9 @@ class Preparation:
         table: FeatureFrame,
         train_flag: str,
         sparse_percent: float = SPARSE_PERCENT,
-        median_error: float | None = None,
+        median_error: float = 0.0,
     ) -> Preparation:
-        """Judge sparseness on all rows, and learn medians and scales where the carried `train_flag` is 1.
+        """Measure sparseness on all rows, and learn medians and scales where the carried `train_flag` is 1.
 
         Medians are exact, which takes further passes. With a `median_error` in rank they are sketched
         instead, and the table is read only once.

@@ -62,4 +62,6 @@ def training_examples(matrix: FeatureFrame, label: str) -> tuple[DataFrame, Labe
     """
     counts = require_examples(matrix, label)
     tasks = math.ceil(counts.rows / _MIN_ROWS_PER_TASK)
-    return with_vector(matrix).select(label, VECTOR).coalesce(tasks), counts
+    # Declaring the label binary lets a learner cope with rows that happen to be all of one class.
+    binary_label = F.col(label).cast("double").alias(label, metadata={"ml_attr": {"type": "binary"}})
+    return with_vector(matrix).select(binary_label, VECTOR).coalesce(tasks), counts

@@ -144,7 +144,7 @@ class FeatureLayout:
         nulls: NullPolicy = NullPolicy.AS_LEVEL,
         sparse_percent: float = SPARSE_PERCENT,
     ) -> FeatureLayout:
-        """Judge every column but those in `exclude`, which must name the keys and the label.
+        """Consider every column but those in `exclude`, which must name the keys and the label.
 
         Sparse columns go before levels are gathered, so mostly empty free text is never shuffled.
         """

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import array_literal
 from riskloom.operators.reshape import SLOT, VALUE
+from riskloom.workspace import checkpoint
 
 # About the most values of one group that a task ever holds.
 SORT_LIMIT = 50_000
@@ -64,7 +65,8 @@ def values_at_ranks(
     """For each `slot` of `cells`, its sorted non-null `value`s at the given ranks, counted from 0.
 
     Slots are small non-negative integers, and `sizes` are their numbers of non-null values. The cells
-    are read once if no size exceeds `sort_limit`, and twice more for about every 75-fold beyond it.
+    are read once if no size exceeds `sort_limit`, and otherwise three times: any further steps work on a
+    checkpoint of the percent or so that is still in question.
     """
     found: dict[int, dict[int, float]] = {slot: {} for slot in ranks}
     whole = (_Interval(slot, tuple(sorted(set(ranks[slot]))), sizes[slot]) for slot in ranks)
@@ -82,6 +84,8 @@ def values_at_ranks(
                 found[part.slot].update(dict.fromkeys(part.ranks, part.low))
             else:
                 intervals.append(part)
+        if any(interval.size > sort_limit for interval in intervals):
+            cells = checkpoint(_inside(cells, intervals).drop(_INTERVAL))
     return found
 
 
@@ -99,7 +103,7 @@ def _inside(cells: DataFrame, intervals: Sequence[_Interval]) -> DataFrame:
     high = _by_interval((interval.high for interval in intervals), value_type)
     return (
         cells.where(value.isNotNull())
-        .select(VALUE, F.explode(F.get(array_literal(numbers, "array<int>"), SLOT)).alias(_INTERVAL))
+        .select(SLOT, VALUE, F.explode(F.get(array_literal(numbers, "array<int>"), SLOT)).alias(_INTERVAL))
         .where((low.isNull() | (value > low)) & (high.isNull() | (value < high)))
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,18 +75,20 @@ class Derivation:
         spread = mean_score_spread(applications) if variant == Variant.EXPLORATORY else None
         return cls(variant, median_family_size(applications), spread)
 
-    def apply(self, applications: DataFrame) -> DataFrame:
-        derived = {ratio.name: ratio.column() for ratio in APPLICATION_RATIOS}
+    @cached_property
+    def _derived_columns(self) -> dict[str, Column]:
+        ratios = {ratio.name: ratio.column() for ratio in APPLICATION_RATIOS}
         if self.variant == Variant.STANDARD:
-            derived |= _score_products() | {"scores_std": row_std(EXTERNAL_SCORES)}
-        else:
-            derived |= {
-                "sources_prod": product(EXTERNAL_SCORES),
-                "ext_sources_mean": row_mean(EXTERNAL_SCORES),
-                "scores_std": F.coalesce(row_std(EXTERNAL_SCORES), F.lit(self.score_spread)),
-            }
-            derived = {f"new_{name}": column for name, column in derived.items()}
-        return clean_applications(applications, self.family_size).withColumns(derived)
+            return ratios | _score_products() | {"scores_std": row_std(EXTERNAL_SCORES)}
+        scores = {
+            "sources_prod": product(EXTERNAL_SCORES),
+            "ext_sources_mean": row_mean(EXTERNAL_SCORES),
+            "scores_std": F.coalesce(row_std(EXTERNAL_SCORES), F.lit(self.score_spread)),
+        }
+        return {f"new_{name}": column for name, column in (ratios | scores).items()}
+
+    def apply(self, applications: DataFrame) -> DataFrame:
+        return clean_applications(applications, self.family_size).withColumns(self._derived_columns)
 
 
 @dataclass(frozen=True)

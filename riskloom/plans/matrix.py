@@ -47,13 +47,15 @@ class ModelData:
     matrix: FeatureFrame
 
     @classmethod
-    def build(cls, spark: SparkSession, data_dir: str, variant: Variant = Variant.STANDARD) -> ModelData:
-        return cls.prepare(build_feature_table(spark, data_dir, variant).checkpoint())
+    def build(
+        cls, spark: SparkSession, data_dir: str, variant: Variant = Variant.STANDARD, median_error: float = 0.0
+    ) -> ModelData:
+        return cls.prepare(build_feature_table(spark, data_dir, variant).checkpoint(), median_error)
 
     @classmethod
-    def prepare(cls, table: FeatureFrame) -> ModelData:
+    def prepare(cls, table: FeatureFrame, median_error: float = 0.0) -> ModelData:
         """`table` is read several times, so it should be a checkpoint or a stored table."""
-        preparation = Preparation.fit(table, IS_TRAIN)
+        preparation = Preparation.fit(table, IS_TRAIN, median_error=median_error)
         held_out = (F.col(IS_TRAIN) == 1) & in_holdout(APPLICANT)
         return cls(table, preparation, preparation.apply(table).carrying(**{IS_HOLDOUT: held_out}))
 
@@ -86,12 +88,14 @@ class ModelData:
         )
 
 
-def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, median_error: float = 0.0
+) -> DataFrame:
     """Drop sparse features, fill gaps with train medians, standardise, and publish both matrices.
 
-    Returns one row per application and kept feature.
+    Returns one row per application and kept feature. Allowing a `median_error` in rank saves passes.
     """
-    data = ModelData.build(spark, data_dir)
+    data = ModelData.build(spark, data_dir, median_error=median_error)
     data.publish_matrices(output_folder(spark, output_dir, "matrix"))
     return data.matrix.long(APPLICATION_KEY)
 

@@ -4,7 +4,8 @@ WITH judged AS (
                 WHEN list_bool_or(list_transform(texts, lambda t, i: t IS NOT NULL AND NOT CASE
                     WHEN i IN (3, 4, 5) THEN true
                     WHEN i IN (1, 2) THEN regexp_full_match(t, ' *[+-]?[0-9]+ *') AND TRY_CAST(t AS BIGINT) IS NOT NULL
-                    WHEN i IN (6, 8, 9, 10) THEN regexp_full_match(t, ' *[+-]?[0-9]+ *') AND TRY_CAST(t AS INT) IS NOT NULL
+                    WHEN i IN (6, 8, 9, 10) THEN regexp_full_match(t, ' *[+-]?[0-9]+ *')
+                        AND TRY_CAST(t AS INT) IS NOT NULL
                     ELSE regexp_full_match(t, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
                          AND coalesce(isfinite(TRY_CAST(t AS DOUBLE)), false)
                 END)) THEN 'bad_number'

@@ -5,7 +5,8 @@ levels AS (
            if(text IS NULL, -1, row_number() OVER (PARTITION BY attribute ORDER BY text NULLS LAST) - 1) AS code
     FROM dense WHERE is_text GROUP BY attribute, text
 ),
-indicators AS (SELECT DISTINCT attribute, unnest([coalesce(level, 'nan'), 'nan']) AS level FROM levels WHERE level_count > 2)
+indicators AS (SELECT DISTINCT attribute, unnest([coalesce(level, 'nan'), 'nan']) AS level FROM levels
+    WHERE level_count > 2)
 SELECT owner, attribute AS feature, number AS value FROM dense WHERE NOT is_text
 UNION ALL
 SELECT owner, attribute, code FROM dense JOIN levels USING (attribute)

@@ -1,6 +1,7 @@
 -- A histogram of x for each attribute, with as many bins as its rows say.
 WITH ranges AS (
-    SELECT attribute, bins, min(x) - if(min(x) = max(x), 0.5e0, 0) AS low, max(x) + if(min(x) = max(x), 0.5e0, 0) AS high
+    SELECT attribute, bins, min(x) - if(min(x) = max(x), 0.5e0, 0) AS low,
+           max(x) + if(min(x) = max(x), 0.5e0, 0) AS high
     FROM $input WHERE x IS NOT NULL GROUP BY attribute, bins
 ),
 counts AS (

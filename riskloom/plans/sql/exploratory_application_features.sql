@@ -5,5 +5,6 @@ WITH forms AS (
            coalesce(scores_std, avg(scores_std) OVER ()) AS new_scores_std
     FROM {{derived_applications}}
 )
-SELECT owner.*, if(regexp_matches(feature, '^[a-z]+_to_[a-z]+_ratio$|^inc_per_'), 'new_', '') || feature AS feature, value
+SELECT owner.*, if(regexp_matches(feature, '^[a-z]+_to_[a-z]+_ratio$|^inc_per_'), 'new_', '') || feature AS feature,
+       value
 FROM {{encoded_null_apart forms}}

@@ -1,6 +1,7 @@
 WITH loan_status AS (SELECT sk_id_bureau, bureau_balance_sum AS status FROM {{status_by_loan}}),
 loans AS (
-    SELECT sk_id_curr AS owner, * EXCLUDE (sk_id_curr, sk_id_bureau) FROM bureau LEFT JOIN loan_status USING (sk_id_bureau)
+    SELECT sk_id_curr AS owner, * EXCLUDE (sk_id_curr, sk_id_bureau)
+    FROM bureau LEFT JOIN loan_status USING (sk_id_bureau)
 ),
 earlier AS (SELECT sk_id_curr AS owner, * EXCLUDE (sk_id_curr, sk_id_prev) FROM {{cleaned_previous}}),
 shop_loans AS (SELECT sk_id_curr AS owner, * EXCLUDE (sk_id_curr, sk_id_prev) FROM pos_cash_balance),

@@ -16,5 +16,6 @@ operands (feature, dividend, divisor) AS (
 SELECT feature, count(*) AS row_count, count(*) FILTER (b = 0 AND a <> 0) AS infinite_count,
        count(*) FILTER (a IS NULL OR b IS NULL OR (a = 0 AND b = 0)) AS missing_count,
        infinite_count > 0 AND 100000 * missing_count < 59995 * row_count AS blocking
-FROM (SELECT feature, if(isfinite(dividend), dividend, NULL) AS a, if(isfinite(divisor), divisor, NULL) AS b FROM operands)
+FROM (SELECT feature, if(isfinite(dividend), dividend, NULL) AS a, if(isfinite(divisor), divisor, NULL) AS b
+    FROM operands)
 GROUP BY feature

@@ -9,7 +9,8 @@ WITH children (child_table, id, size) AS (
 known (child_table, id, is_parent) AS (
     SELECT 'bureau_balance', sk_id_bureau, true FROM bureau
     UNION
-    SELECT unnest(['bureau', 'previous_application', 'pos_cash_balance', 'installments_payments', 'credit_card_balance']),
+    SELECT unnest(['bureau', 'previous_application', 'pos_cash_balance', 'installments_payments',
+           'credit_card_balance']),
            sk_id_curr, true
     FROM {{stacked_applications}}
 )

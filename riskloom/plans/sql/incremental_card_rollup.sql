@@ -1,7 +1,9 @@
 WITH snapshots AS (
     SELECT sk_id_curr, sk_id_prev, months_balance IS NOT DISTINCT FROM -1 AS is_new,
-           if(isfinite(amt_balance), amt_balance, NULL) AS amt_balance, if(isfinite(amt_drawn), amt_drawn, NULL) AS amt_drawn,
-           if(isfinite(amt_repaid), amt_repaid, NULL) AS amt_repaid, CAST(overdue_day_count AS DOUBLE) AS overdue_day_count
+           if(isfinite(amt_balance), amt_balance, NULL) AS amt_balance,
+           if(isfinite(amt_drawn), amt_drawn, NULL) AS amt_drawn,
+           if(isfinite(amt_repaid), amt_repaid, NULL) AS amt_repaid,
+           CAST(overdue_day_count AS DOUBLE) AS overdue_day_count
     FROM credit_card_balance WHERE sk_id_curr IS NOT NULL
 )
 SELECT sk_id_curr,

@@ -5,7 +5,8 @@ WITH ranked AS (
                + (count(*) OVER (PARTITION BY attribute, number) - 1) / 2 AS mid_rank
     FROM {{train_numbers}} WHERE attribute IN ('ext_source_1', 'ext_source_2', 'ext_source_3')
 )
-SELECT attribute AS score, count(number) FILTER (target = 1) AS positives, count(number) FILTER (target = 0) AS negatives,
+SELECT attribute AS score, count(number) FILTER (target = 1) AS positives,
+       count(number) FILTER (target = 0) AS negatives,
        (sum(mid_rank) FILTER (target = 1 AND number IS NOT NULL) - positives * (positives + 1) / 2)
            / nullif(positives * negatives, 0) AS auc
 FROM ranked GROUP BY attribute

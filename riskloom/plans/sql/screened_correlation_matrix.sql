@@ -1,5 +1,6 @@
 WITH screened AS (
-    SELECT * FROM {{train_numbers}} WHERE attribute IN (SELECT attribute FROM {{target_correlation}} WHERE abs(r) > 0.05)
+    SELECT * FROM {{train_numbers}}
+    WHERE attribute IN (SELECT attribute FROM {{target_correlation}} WHERE abs(r) > 0.05)
 ),
 column_pairs AS (
     SELECT [a.attribute, b.attribute] AS subject, a.number AS x, b.number AS y

@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streaming rollups keep a row of state for every applicant or loan, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One scoring run generates more classes than the default 100; evicted ones are compiled and warmed again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only ever interprets larger methods, which is slower than going without whole-stage code.

@@ -21,7 +21,9 @@ def _sort_lines(lines: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
     return {"loans": sound_rows(parsed), "rejected": rejected_lines(parsed), "skipped": skipped}
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append sound rows to the typed table `loans` and bad lines to the quarantine `rejected`.
 
     Returns each file's account from the stored tables: its lines loaded, rejected and skipped (header and

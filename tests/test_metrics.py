@@ -44,10 +44,12 @@ def test_sketched_auc_is_close_however_skewed_the_column(spark):
         "one_class": "if(y = 1, u, NULL)",
     }
     table = FeatureFrame.compute(rows, columns, ["y"])
-    exact = {name: (*counts, pytest.approx(auc, abs=0.002)) for name, *counts, auc in auc_per_feature(table, "y").collect()}
-    assert {name: tuple(rest) for name, *rest in sketched_auc_per_feature(table, "y", 0.002).collect()} == exact
+    exact, sketched = auc_per_feature(table, "y").collect(), sketched_auc_per_feature(table, "y", 0.002).collect()
+    expected = {name: [*counts, pytest.approx(auc, abs=0.002)] for name, *counts, auc in exact}
+    assert {name: measures for name, *measures in sketched} == expected
 
 
 def test_a_probability_of_one_half_predicts_the_negative_class(spark):
-    scored = small_frame(spark, [(1, 0.9), (0, 0.6), (0, 0.5), (1, 0.5), (0, 0.1), (1, None)], "y int, probability double")
+    rows = [(1, 0.9), (0, 0.6), (0, 0.5), (1, 0.5), (0, 0.1), (1, None)]
+    scored = small_frame(spark, rows, "y int, probability double")
     assert_rows(scored.agg(*confusion(predicted_class(), "y")), [(1, 1, 2, 1, 0.6)])

@@ -23,7 +23,7 @@ def test_scaling_uses_the_population_deviation_and_only_centres_a_constant(spark
     assert scaled == {"x": [-1, 1, None, 3], "constant": [0, 0, 0, 3]}
 
 
-@pytest.mark.parametrize("median_error", [None, 0.001])
+@pytest.mark.parametrize("median_error", [0.0, 0.001])
 def test_preparation_equals_filling_and_then_scaling(spark, median_error):
     columns = {
         "gappy": [1e9 + 1, None, 1e9 + 2, 1e9 + 9, None, 7, None],

@@ -47,7 +47,12 @@ def test_medians_interpolate_and_skip_nulls(spark):
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
-    columns = {"beyond": [1, 2, 3, 4, 100], "on": [0.1, 0.2, 0.3, 0.4, 0.7], "flag": [0, 0, 0, 0, 1], "none": [None] * 5}
+    columns = {
+        "beyond": [1, 2, 3, 4, 100],
+        "on": [0.1, 0.2, 0.3, 0.4, 0.7],
+        "flag": [0, 0, 0, 0, 1],
+        "none": [None] * 5,
+    }
     cells = mask_outliers(feature_frame(spark, columns)).collect()
     assert len(cells) == 20
     assert {tuple(cell) for cell in cells if cell["is_outlier"]} == {(4, "beyond", None, True), (4, "flag", None, True)}

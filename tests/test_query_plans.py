@@ -41,4 +41,5 @@ def test_applying_what_was_learned_needs_no_shuffle(spark, small_dir, plan_of, n
 
 def test_only_the_needed_columns_are_read(spark, small_dir, plan_of):
     plan = plan_of(JOBS["history_depth"](spark, small_dir))
-    assert all(re.fullmatch(r"(sk_id_\w+:bigint,?){1,2}", read) for read in re.findall(r"ReadSchema: struct<(.*)>", plan))
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert len(scans) == 7 and all(re.fullmatch(r"(sk_id_\w+:bigint,?){1,2}", columns) for columns in scans)

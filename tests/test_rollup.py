@@ -24,7 +24,8 @@ def features_by_parent(block):
 
 def test_statistics_skip_nulls_and_null_parents(spark):
     rows = [(1, 1.0), (1, 3.0), (1, None), (2, 5.0), (3, None), (None, 9.0)]
-    found = aggregate_by(small_frame(spark, rows, "parent int, x double"), "parent", numeric_aggregates({"x": STANDARD}))
+    children = small_frame(spark, rows, "parent int, x double")
+    found = aggregate_by(children, "parent", numeric_aggregates({"x": STANDARD}))
     assert_rows(found, [(1, 4.0, 2.0, 3.0, 2.0), (2, 5.0, 5.0, 5.0, None), (3, 0.0, None, None, None)])
 
 
