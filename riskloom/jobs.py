@@ -81,6 +81,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         feature_table.exploratory_feature_table,
         incremental.incremental_card_rollup,
         matrix.model_matrix,
+        matrix.exploratory_model_matrix,
         matrix.assemble_features,
         matrix.sparse_feature_screen,
         matrix.feature_target_correlation,
@@ -106,6 +107,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         boosters.select_by_importance,
         scoring.score_applicants,
         scoring.out_of_fold_scores,
+        scoring.fold_learning_curves,
         scoring.exploratory_scores,
         scoring.boost_parameter_search,
         streaming_ingest.stream_csv_ingest,

@@ -23,10 +23,12 @@ from riskloom.functions.sql_text import array_literal
 from riskloom.learning.metrics import PROBABILITY, exact_auc
 from riskloom.learning.vectors import VECTOR, LabelCounts, training_examples, with_vector
 from riskloom.operators.features import FeatureFrame
+from riskloom.operators.reshape import SLOT, VALUE, unpack
 from riskloom.sources.filesystem import Location
 from riskloom.workspace import shared_root
 
 ROUND = "round"
+LOG_ODDS = "log_odds"
 
 _LEAVES = "leaves"
 _MIN_LEAF_ROWS = 20
@@ -176,15 +178,20 @@ class Booster:
         scored = self._with_steps(matrix).withColumn(output, 1 / (1 + F.exp(-log_odds)))
         return replace(matrix, frame=scored.drop("steps"))
 
-    def auc_by_round(self, matrix: FeatureFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-        """The exact AUC of the model cut off after each `round`, from 1, in each group of carried columns."""
-        staged = self._with_steps(matrix).select(*by, label, F.col("steps").alias("sums"))
+    def log_odds_by_round(self, matrix: FeatureFrame) -> DataFrame:
+        """One row per row and `round`, from 1: the carried columns and the `log_odds` up to that round."""
+        staged = self._with_steps(matrix).select(*matrix.carried, F.col("steps").alias("sums"))
         # Running sums by doubling: after each step, every place has summed twice as many rounds before it.
         for stride in (2**power for power in range((self.rounds - 1).bit_length())):
             doubled = f"transform(sums, (sum, i) -> sum + coalesce(get(sums, i - {stride}), 0D))"
             staged = staged.withColumn("sums", F.expr(doubled))
-        per_round = staged.select(*by, label, F.posexplode_outer("sums").alias("place", "log_odds"))
-        return exact_auc(per_round.withColumn(ROUND, F.col("place") + 1), "log_odds", label, [*by, ROUND])
+        return unpack(staged, "sums", self.rounds).select(
+            *matrix.carried, (F.col(SLOT) + 1).alias(ROUND), (F.col(VALUE) + self.offset).alias(LOG_ODDS)
+        )
+
+    def auc_by_round(self, matrix: FeatureFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+        """The exact AUC of the model cut off after each `round`, in each group of carried columns."""
+        return exact_auc(self.log_odds_by_round(matrix), LOG_ODDS, label, [*by, ROUND])
 
     def split_counts(self) -> dict[str, int]:
         """How often each feature is split on, unused ones included."""

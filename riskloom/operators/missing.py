@@ -47,17 +47,19 @@ def missing_counts(frame: DataFrame) -> DataFrame:
     )
 
 
-def missing_percentages(frame: DataFrame, threshold: float = SPARSE_PERCENT) -> DataFrame:
-    """`missing_counts` with `fraction`, the percentage missing, and whether the column is `kept`."""
-    missing, rows = F.col("total"), F.col("row_count")
-    return missing_counts(frame).withColumns(
-        {"fraction": percentage(missing, rows), "kept": is_kept(missing, rows, threshold)}
-    )
+def with_percentages(counts: DataFrame, threshold: float = SPARSE_PERCENT) -> DataFrame:
+    """Add to `missing_counts` the percentage missing, `fraction`, and whether the column is `kept`."""
+    fractions = counts.withColumn("fraction", percentage(F.col("total"), F.col("row_count")))
+    return fractions.withColumn("kept", _is_below(F.col("fraction"), threshold))
 
 
 def is_kept(missing: Column, rows: Column, threshold: float = SPARSE_PERCENT) -> Column:
     """Whether the rounded percentage missing is strictly below `threshold`; false without rows."""
-    return F.coalesce(percentage(missing, rows) < threshold, F.lit(False))
+    return _is_below(percentage(missing, rows), threshold)
+
+
+def _is_below(fraction: Column, threshold: float) -> Column:
+    return F.coalesce(fraction < threshold, F.lit(False))
 
 
 def is_dense(missing: int, rows: int, threshold: float = SPARSE_PERCENT) -> bool:

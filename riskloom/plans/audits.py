@@ -7,13 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
+from riskloom.concurrency import run_concurrently
 from riskloom.functions.arithmetic import INFINITY
 from riskloom.operators.columns import numeric_columns, text_columns
 from riskloom.operators.encoding import plan_encodings
 from riskloom.operators.features import FeatureFrame
 from riskloom.operators.links import link_audit
-from riskloom.operators.missing import is_kept, missing_percentages
+from riskloom.operators.missing import is_kept, missing_counts, with_percentages
 from riskloom.operators.ranking import top_per_group
 from riskloom.operators.reshape import ATTRIBUTE, VALUE, small_frame, stack, union_all
 from riskloom.operators.stacking import require_all_rows, unmatched_columns
@@ -71,7 +71,8 @@ def application_preview(
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number (`total`) and percentage (`fraction`) of missing values in every column of every input."""
-    return _for_each(read_tables(spark, data_dir), missing_percentages, "table_name").drop("row_count", "kept")
+    counts = _for_each(read_tables(spark, data_dir), missing_counts, "table_name")
+    return with_percentages(counts).drop("row_count", "kept")
 
 
 def most_missing_columns(spark: SparkSession, data_dir: str, columns: int = 5) -> DataFrame:
@@ -80,7 +81,7 @@ def most_missing_columns(spark: SparkSession, data_dir: str, columns: int = 5) -
         "applications": read_applications(spark, data_dir).drop(IS_TRAIN, LABEL),
         "bureau": read_table(spark, data_dir, "bureau"),
     }
-    profile = _for_each(sources, missing_percentages, "source")
+    profile = with_percentages(_for_each(sources, missing_counts, "source"))
     emptiest = top_per_group(profile, "source", [F.desc("total"), ATTRIBUTE], columns)
     return emptiest.select("source", "position", ATTRIBUTE, "total", "fraction")
 
@@ -137,30 +138,19 @@ def stack_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stops if stacking lost a row.
     """
-    names = APPLICATION_TABLES
-    stored = dict(zip(names, map_concurrently(spark, lambda key: read_as_stored(spark, data_dir, names[key]), names)))
-    splits = {key: conform(frame, names[key]) for key, frame in stored.items()}
+    stored = {key: read_as_stored(spark, data_dir, name) for key, name in APPLICATION_TABLES.items()}
+    splits = {key: conform(stored[key], name) for key, name in APPLICATION_TABLES.items()}
     stacked = stack(splits, IS_TRAIN)
-    source_rows = require_all_rows(stacked, IS_TRAIN, splits)
-    per_id = stacked.groupBy(APPLICANT).agg(
-        (F.min(IS_TRAIN) < F.max(IS_TRAIN)).alias("is_shared"),
-        *(F.count_if(F.col(IS_TRAIN) == key).alias(f"rows_{key}") for key in names),
-        *(F.count_if((F.col(IS_TRAIN) == key) & F.isnotnull(LABEL)).alias(f"labelled_{key}") for key in names),
+    source_rows, tallies, shared_ids = run_concurrently(
+        spark,
+        lambda: require_all_rows(stacked, IS_TRAIN, splits),
+        stacked.groupBy(IS_TRAIN).agg(F.struct(F.count("*"), F.count(LABEL))).collect,
+        splits[1].select(APPLICANT).intersect(splits[0].select(APPLICANT)).count,
     )
-    totals = per_id.agg(*(F.expr(f"coalesce(sum(bigint({c})), 0) AS {c}") for c in per_id.columns[1:])).first()
+    unmatched = {key: len(unmatched_columns(stored[key], stored[1 - key], ignore=[LABEL])) for key in stored}
     return small_frame(
         spark,
-        [
-            (
-                key,
-                source_rows[key],
-                totals[f"rows_{key}"],
-                totals[f"labelled_{key}"],
-                totals["is_shared"],
-                len(unmatched_columns(stored[key], stored[1 - key], ignore=[LABEL])),
-            )
-            for key in names
-        ],
+        [(key, source_rows[key], *dict(tallies).get(key, (0, 0)), shared_ids, unmatched[key]) for key in stored],
         f"{IS_TRAIN} int, source_rows bigint, stacked_rows bigint, labelled_rows bigint,"
         "shared_ids bigint, unmatched_columns int",
     )

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
-from riskloom.functions.arithmetic import percentage
 from riskloom.learning.preparation import MedianImputer, Preparation, StandardScaler
 from riskloom.learning.splits import in_holdout
 from riskloom.operators.correlation import label_correlation
 from riskloom.operators.features import FEATURE, FEATURES, FeatureFrame
-from riskloom.operators.missing import is_kept
+from riskloom.operators.missing import with_percentages
 from riskloom.operators.quantiles import sketched_quantiles
 from riskloom.operators.reshape import ATTRIBUTE, SLOT, VALUE, slot_name
 from riskloom.plans.applications import NOT_FEATURES, read_applications
@@ -100,6 +99,11 @@ def model_matrix(
     return data.matrix.long(APPLICATION_KEY)
 
 
+def exploratory_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analyst's features as the candidate models see them: dense ones only, filled and standardised."""
+    return ModelData.build(spark, data_dir, Variant.EXPLORATORY).matrix.long(APPLICATION_KEY)
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's label and its prepared `features` as one vector, ordered by feature name.
 
@@ -118,10 +122,10 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many applications lack each feature of the feature table, and whether it still reaches the model."""
     rows = F.count(IS_TRAIN)
-    missing = rows - F.count(VALUE)
-    return build_feature_table(spark, data_dir).per_feature(
-        missing.alias("total"), percentage(missing, rows).alias("fraction"), is_kept(missing, rows).alias("kept")
+    counts = build_feature_table(spark, data_dir).per_feature(
+        rows.alias("row_count"), (rows - F.count(VALUE)).alias("total")
     )
+    return with_percentages(counts).drop("row_count")
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

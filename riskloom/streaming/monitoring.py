@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.missing import missing_percentages
+from riskloom.operators.missing import missing_counts, with_percentages
 from riskloom.operators.reshape import ATTRIBUTE
 from riskloom.plans.previous import clean_previous
 from riskloom.sources.delivery_table import DeliveryTable
@@ -23,7 +23,7 @@ def stream_missing_profile(
     """
     store = f"{output_folder(spark, output_dir, 'streams')}/missing_profile"
     previous = clean_previous(stream_table(spark, data_dir, "previous_application", pace.files_per_batch))
-    profile = missing_percentages(previous).where(F.col("row_count") > 0)
+    profile = with_percentages(missing_counts(previous)).where(F.col("row_count") > 0)
     table = DeliveryTable(spark, f"{store}/table", profile.schema, key=ATTRIBUTE)
     run_stream(profile, store, table.add, pace, mode="complete")
     return table.read()

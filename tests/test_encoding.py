@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.encoding import CategoryEncoder, FeatureLayout, NullPolicy, first_appearance_codes
 from riskloom.operators.features import FeatureFrame
-from riskloom.operators.missing import drop_sparse_columns, missing_percentages, nan_to_null
+from riskloom.operators.missing import drop_sparse_columns, missing_counts, nan_to_null, with_percentages
 from riskloom.operators.reshape import small_frame
 from tests.support.comparing import assert_rows
 from tests.support.frames import values_of
@@ -61,7 +61,8 @@ def test_first_appearance_follows_the_given_order(spark):
 
 def test_nan_counts_as_missing_and_empty_text_does_not(spark):
     frame = small_frame(spark, [(1.0, ""), (float("nan"), ""), (None, "x")], "`a.b` double, t string")
-    assert_rows(missing_percentages(nan_to_null(frame)), [("a.b", 3, 2, 66.67, False), ("t", 3, 0, 0.0, True)])
+    profile = with_percentages(missing_counts(nan_to_null(frame)))
+    assert_rows(profile, [("a.b", 3, 2, 66.67, False), ("t", 3, 0, 0.0, True)])
 
 
 def test_a_layout_leaves_out_sparse_columns_and_survives_json(spark):

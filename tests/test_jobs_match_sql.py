@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskloom.jobs import JOBS
@@ -11,8 +13,21 @@ from tests.support.comparing import assert_matches_sql
 STATED_JOBS = [name for name in JOBS if has_statement(name)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir):
+    """Starts the selected comparisons side by side, since one job on tiny tables leaves most cores idle."""
+    folders = {"sample": small_dir, "odd": odd_dir}
+
+    def compare(name, tables):
+        assert_matches_sql(JOBS[name](spark, folders[tables]), folders[tables], statement(name))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

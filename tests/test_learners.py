@@ -14,7 +14,7 @@ from riskloom.learning.cross_validation import FoldEnsemble, Folds
 from riskloom.learning.forest import Forest
 from riskloom.learning.logistic import LogisticModel
 from riskloom.learning.search import propose
-from riskloom.learning.tree import EntropyTree
+from riskloom.learning.tree import EntropyTree, predict_classes
 from riskloom.learning.vectors import with_vector
 from tests.support.comparing import auc_by_pairs
 from tests.support.frames import column_of, feature_frame, newton_logistic
@@ -115,6 +115,11 @@ def test_the_tree_is_the_one_that_an_exhaustive_search_grows(spark):
     np.testing.assert_allclose(scores, grow_by_brute_force(coarse, Y, 3))
 
 
+def test_classes_can_be_predicted_from_a_single_class(spark):
+    negatives = matrix_of(spark, np.zeros(ROWS))
+    assert predict_classes(fitted(negatives), held_out(negatives), "y").where("prediction = 0").count() == ROWS - FITTED
+
+
 def test_logistic_weights_are_those_of_newtons_method(matrix):
     coefficients = LogisticModel.fit(matrix, "y", loss_weight=0.01, tolerance=1e-14).coefficients()
     assert list(coefficients) == [*NAMES, "intercept"]
@@ -179,6 +184,11 @@ def test_an_ensemble_averages_its_members_and_validates_out_of_fold(matrix):
     np.testing.assert_allclose(scored["probability"], members.mean(axis=1))
     out_of_fold = ensemble.score_out_of_fold(folds).toPandas().sort_values("id")
     np.testing.assert_allclose(out_of_fold["probability"], members[np.arange(ROWS), scored["fold"]])
+    ends = ensemble.learning_curves(folds).toPandas().sort_values("round").groupby("fold").last()
+    for fold, member in enumerate(ensemble.boosters):
+        sides = (scored["fold"] != fold, scored["fold"] == fold)
+        expected = [member.rounds, *(auc_by_pairs(Y[side], members[side, fold]) for side in sides)]
+        assert ends.loc[fold].tolist() == pytest.approx(expected)
 
 
 def test_the_search_closes_in_on_an_optimum():
