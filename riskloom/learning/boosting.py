@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import array_literal
 from riskloom.learning.metrics import PROBABILITY, exact_auc
-from riskloom.learning.vectors import VECTOR, LabelCounts, training_examples, with_vector
+from riskloom.learning.vectors import VECTOR, LabelCounts, require_examples, with_vector
 from riskloom.operators.features import FeatureFrame
 from riskloom.operators.reshape import SLOT, VALUE, unpack
 from riskloom.sources.filesystem import Location
@@ -128,14 +128,14 @@ class Booster:
 
         While patience has not run out within the rounds fitted, three times as many are fitted afresh.
         """
-        examples, counts = training_examples(train, label)
+        counts = require_examples(train, label)
 
         def grow(rounds: int) -> Booster:
-            model = _learner(settings.limited_to(rounds), label, counts).fit(examples)
+            model = _learner(settings.limited_to(rounds), label, counts).fit(with_vector(train))
             return cls(model, train.names, _describe_trees(model))
 
         # MLlib checkpoints its running predictions every few rounds, provided the session has a place for it.
-        shared_root(examples.sparkSession)
+        shared_root(train.frame.sparkSession)
         if validation is None or settings.patience is None:
             return grow(settings.rounds)._centred(train, counts)
         rounds = 4 * settings.patience

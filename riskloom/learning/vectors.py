@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +15,7 @@ from riskloom.operators.features import FEATURES, FeatureFrame
 
 VECTOR = "feature_vector"
 
-_MIN_ROWS_PER_TASK = 4000
+_MIN_ROWS_PER_TASK = 5000
 
 
 class Classifier(Protocol):
@@ -54,12 +54,12 @@ def require_examples(matrix: FeatureFrame, label: str) -> LabelCounts:
     return counts
 
 
-def training_examples(matrix: FeatureFrame, label: str) -> tuple[DataFrame, LabelCounts]:
-    """The label and vector of every row, for an MLlib learner, and the label counts.
+def settle(matrix: FeatureFrame, keys: Sequence[str]) -> FeatureFrame:
+    """Checkpoint a matrix for learning, in partitions and an order that follow from its keys alone.
 
-    In each of a learner's many passes every task sends statistics of a fixed size, so partitions with
-    too few rows to be worth that are merged.
+    MLlib draws its samples by position, so this is what makes the same data give the same model. And as
+    every task of every pass sends statistics of a fixed size, a small matrix gets few partitions.
     """
-    counts = require_examples(matrix, label)
-    tasks = math.ceil(counts.rows / _MIN_ROWS_PER_TASK)
-    return with_vector(matrix).select(label, VECTOR).coalesce(tasks), counts
+    most = int(matrix.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, 1 + matrix.frame.count() // _MIN_ROWS_PER_TASK)
+    return replace(matrix, frame=matrix.frame.repartition(partitions, *keys).sortWithinPartitions(*keys)).checkpoint()

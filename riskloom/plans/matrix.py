@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import run_concurrently
 from riskloom.learning.preparation import MedianImputer, Preparation, StandardScaler
 from riskloom.learning.splits import in_holdout
+from riskloom.learning.vectors import settle
 from riskloom.operators.correlation import label_correlation
 from riskloom.operators.features import FEATURE, FEATURES, FeatureFrame
 from riskloom.operators.missing import with_percentages
@@ -60,7 +61,7 @@ class ModelData:
 
     def for_learning(self) -> ModelData:
         """With the matrix checkpointed too, since a learner reads it over and over."""
-        return ModelData(self.table, self.preparation, self.matrix.checkpoint())
+        return replace(self, matrix=settle(self.matrix, APPLICATION_KEY))
 
     @property
     def train(self) -> FeatureFrame:

@@ -12,7 +12,8 @@ from riskloom.functions.csv_text import MISSING_TEXTS, is_decimal, missing_to_nu
 from riskloom.functions.sql_text import quoted, text_literal
 from riskloom.operators.reshape import SLOT, VALUE, cells
 
-_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+# A quote is escaped by doubling it. Without the last option, NUL would act as an escape character too.
+_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # `enforceSchema` is off so that a file whose header differs from the others fails instead of misaligning.
 READ_OPTIONS = _DIALECT | {"mode": "FAILFAST", "enforceSchema": "false"}

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import csv
+import itertools
 import math
 from fractions import Fraction
 
@@ -92,6 +94,20 @@ def test_fields_may_be_quoted_but_quotes_may_do_nothing_else(spark):
     assert evaluate(spark, split, "a string", zip(fields)) == list(fields.values())
 
 
+def test_every_short_line_splits_as_it_does_in_pythons_csv_reader(spark):
+    def fields_of(line):
+        try:
+            fields = next(csv.reader([line], strict=True))
+        except csv.Error:
+            return None
+        spellings = [('"' + f.replace('"', '""') + '"', *([] if '"' in f else [f])) for f in fields]
+        return fields if line in map(",".join, itertools.product(*spellings)) else None
+
+    lines = ["".join(letters) for length in range(1, 7) for letters in itertools.product('a," ', repeat=length)]
+    split = F.transform(split_fields(F.col("a")), unquote)
+    assert evaluate(spark, split, "a string", zip(lines)) == list(map(fields_of, lines))
+
+
 @pytest.mark.parametrize(
     ("data_type", "expected"),
     [

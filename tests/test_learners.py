@@ -15,7 +15,7 @@ from riskloom.learning.forest import Forest
 from riskloom.learning.logistic import LogisticModel
 from riskloom.learning.search import propose
 from riskloom.learning.tree import EntropyTree, predict_classes
-from riskloom.learning.vectors import with_vector
+from riskloom.learning.vectors import settle, with_vector
 from tests.support.comparing import auc_by_pairs
 from tests.support.frames import column_of, feature_frame, newton_logistic
 
@@ -39,7 +39,7 @@ LEARNERS = {
     "tree": lambda train: EntropyTree.fit(train, "y", max_depth=3),
     "logistic": lambda train: LogisticModel.fit(train, "y"),
     "forest": lambda train: Forest.fit(train, "y", max_depth=4, trees=20),
-    "booster": lambda train: Booster.fit(train, "y", QUICK),
+    "booster": lambda train: Booster.fit(train, "y", replace(QUICK, row_share=0.8)),
 }
 
 
@@ -85,6 +85,13 @@ def test_a_single_class_can_be_fitted_but_no_rows_cannot(spark, name):
         LEARNERS[name](negatives.where(F.lit(False)))
 
 
+@pytest.mark.parametrize("name", ["forest", "booster"])
+def test_a_settled_matrix_gives_the_same_model_whatever_its_row_order(matrix, name):
+    shuffled = replace(matrix, frame=matrix.frame.repartition(5).sortWithinPartitions(F.xxhash64("id")))
+    scores = [probabilities(LEARNERS[name](settle(layout, ["id"])), matrix) for layout in (matrix, shuffled)]
+    np.testing.assert_array_equal(*scores)
+
+
 def test_nothing_is_learned_from_shuffled_labels(spark):
     shuffled = np.random.default_rng(0).permutation(Y)
     matrix = matrix_of(spark, shuffled)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 import os
 from datetime import date
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.reshape import small_frame
 from riskloom.plans.feature_table import applicant_feature_table
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.csv_files import read_csv, read_export
 from riskloom.sources.delivery_table import DeliveryTable
 from riskloom.sources.inputs import read_table
 from riskloom.sources.outputs import dated, publish, publish_features, published, read_features
@@ -37,6 +38,14 @@ def test_any_text_and_number_survives_csv(spark, tmp_path):
     assert set(found) == {(key, text or None, x) for key, text, x in rows}
 
 
+def test_every_short_mix_of_troublesome_characters_survives_csv(spark, tmp_path):
+    alphabet = ['"', ",", "\n", "\r", " ", "\t", "\\", "#", "\0", "\ufeff", "\u2028", "a"]
+    texts = ["".join(letters) for length in (1, 2, 3) for letters in product(alphabet, repeat=length)]
+    frame = small_frame(spark, [(n, text, text) for n, text in enumerate(texts)], "id int, middle string, last string")
+    found = read_export(spark, publish(frame, str(tmp_path), "csv"), frame.schema)
+    assert set(frame.collect()) - set(found.collect()) == set() and found.count() == len(texts)
+
+
 def test_csv_inputs_may_have_other_case_and_further_columns(spark, tmp_path):
     (tmp_path / "POS_CASH_balance.csv").write_text(
         "SK_ID_CURR,MONTHS_BALANCE,CNT_TERM,VISITS,RATE,BRANCH\n1,-3.0,NA,5,1,7\n2,,12,NULL,2.5,north\n"
