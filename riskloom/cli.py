@@ -12,6 +12,8 @@ from riskloom.session import build_session
 from riskloom.sources.outputs import publish
 from riskloom.streaming.runner import Pace
 
+_SHOW_DEFAULT = "default: %(default)s"
+
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Offer the job's optional parameters under their own names."""
@@ -24,10 +26,10 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "round_limit":
             parser.add_argument(flag, type=int, help="most boosting rounds (default: all that the preset has)")
         elif name == "pace":
-            parser.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
+            parser.add_argument("--files-per-batch", type=int, default=default.files_per_batch, help=_SHOW_DEFAULT)
             parser.add_argument("--interval", help='keep running and look for files this often, e.g. "1 minute"')
         elif isinstance(default, int | float | str):
-            parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+            parser.add_argument(flag, type=type(default), default=default, help=_SHOW_DEFAULT)
 
 
 def build_parser() -> argparse.ArgumentParser:

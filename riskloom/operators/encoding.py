@@ -72,6 +72,7 @@ class CategoryEncoder:
 
     levels: dict[str, list[str | None]]
     nulls: NullPolicy = NullPolicy.AS_LEVEL
+    missing_level: str = MISSING_LEVEL
 
     @classmethod
     def fit(
@@ -79,45 +80,40 @@ class CategoryEncoder:
         frame: DataFrame,
         columns: Sequence[str],
         nulls: NullPolicy = NullPolicy.AS_LEVEL,
+        missing_level: str = MISSING_LEVEL,
         max_levels: int = MAX_LEVELS,
     ) -> CategoryEncoder:
         """Learn the levels of all columns in one pass. Raises if there are more than `max_levels`."""
-        levels: dict[str, list[str | None]] = {name: [] for name in columns}
         if not columns:
-            return cls(levels, nulls)
+            return cls({}, nulls, missing_level)
         vocabulary = by_level(frame, columns).select(ATTRIBUTE, LEVEL)
         seen = vocabulary.orderBy(ATTRIBUTE, LEVEL).limit(max_levels + 1).collect()
         if len(seen) > max_levels:
             widest, size = vocabulary.groupBy(ATTRIBUTE).count().orderBy(F.desc("count")).first()
             raise ValueError(f"More than {max_levels} levels to encode; {widest} alone has {size}")
-        for name, level in seen:
-            levels[name].append(level)
-        return cls(levels, nulls)
+        levels = {name: [level for column, level in seen if column == name] for name in columns}
+        return cls(levels, nulls, missing_level)
 
     def definitions(self) -> dict[str, str]:
         """The SQL expression of every encoded feature, by name."""
-        encode = _null_as_level if self.nulls == NullPolicy.AS_LEVEL else _null_apart
-        return {
-            feature: sql for name, seen in self.levels.items() for feature, sql in encode(name, seen).items()
-        }
-
-
-def _null_as_level(name: str, seen: Sequence[str | None]) -> dict[str, str]:
-    filled = f"coalesce({quoted(name)}, {text_literal(MISSING_LEVEL)})"
-    levels = sorted({MISSING_LEVEL if level is None else level for level in seen})
-    tests = {level: f"{filled} = {text_literal(level)}" for level in levels}
-    return {name: _code(dict(enumerate(tests.values())))} if len(tests) <= 2 else _indicators(name, tests)
-
-
-def _null_apart(name: str, seen: Sequence[str | None]) -> dict[str, str]:
-    levels = sorted(level for level in seen if level is not None)
-    tests = {level: f"{quoted(name)} <=> {text_literal(level)}" for level in levels}
-    if len(seen) <= 2:
-        null_code = {-1: f"{quoted(name)} IS NULL"} if None in seen else {}
-        return {name: _code(null_code | dict(enumerate(tests.values())))}
-    # A level that is spelt like the suffix would get the null indicator's name, so it shares it.
-    suffix = text_literal(NULL_INDICATOR_SUFFIX)
-    return _indicators(name, tests | {NULL_INDICATOR_SUFFIX: f"coalesce({quoted(name)}, {suffix}) = {suffix}"})
+        encode = self._null_as_level if self.nulls == NullPolicy.AS_LEVEL else self._null_apart
+        return {feature: sql for name in self.levels for feature, sql in encode(name).items()}
+
+    def _null_as_level(self, name: str) -> dict[str, str]:
+        filled = f"coalesce({quoted(name)}, {text_literal(self.missing_level)})"
+        levels = sorted({self.missing_level if level is None else level for level in self.levels[name]})
+        tests = {level: f"{filled} = {text_literal(level)}" for level in levels}
+        return {name: _code(dict(enumerate(tests.values())))} if len(tests) <= 2 else _indicators(name, tests)
+
+    def _null_apart(self, name: str) -> dict[str, str]:
+        column, seen = quoted(name), self.levels[name]
+        tests = {level: f"{column} <=> {text_literal(level)}" for level in sorted(set(seen) - {None})}
+        if len(seen) <= 2:
+            null_code = {-1: f"{column} IS NULL"} if None in seen else {}
+            return {name: _code(null_code | dict(enumerate(tests.values())))}
+        # A level that is spelt like the suffix would get the null indicator's name, so it shares it.
+        suffix = text_literal(NULL_INDICATOR_SUFFIX)
+        return _indicators(name, tests | {NULL_INDICATOR_SUFFIX: f"coalesce({column}, {suffix}) = {suffix}"})
 
 
 def _code(tests: dict[int, str]) -> str:
@@ -153,8 +149,8 @@ class FeatureLayout:
 
     @classmethod
     def from_dict(cls, saved: dict) -> FeatureLayout:
-        encoder = saved["encoder"]
-        return cls(saved["numeric"], CategoryEncoder(encoder["levels"], NullPolicy(encoder["nulls"])))
+        encoder = saved["encoder"] | {"nulls": NullPolicy(saved["encoder"]["nulls"])}
+        return cls(saved["numeric"], CategoryEncoder(**encoder))
 
     def definitions(self) -> dict[str, str]:
         """The SQL expression of every feature, by name."""

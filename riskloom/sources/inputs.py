@@ -7,7 +7,7 @@ NaN becomes null on the way in, so that null is the only missing value anywhere
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,19 +77,24 @@ def read_tables(
     return dict(zip(names, frames))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A table as a stream of the files that it has and gains, under its declared schema."""
-    path, types = locate(spark, data_dir, name), DECLARED_TYPES[name]
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """A table as a stream of the files that it has and gains, with its declared types.
+
+    The stream has the columns of the files that are there already, or the declared ones if none is.
+    """
+    path = locate(spark, data_dir, name)
+    has_files = any(not entry.startswith(("_", ".")) for entry in Location(spark, path).children())
+    types = dict(read_as_stored(spark, data_dir, name).dtypes) if has_files else DECLARED_TYPES[name]
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but a pattern may match a file or a folder.
     pattern = f"{path[:-1]}[{path[-1]}]"
     if _is_csv(path):
         reader = reader.options(**READ_OPTIONS, multiLine=name not in _SINGLE_LINE_TABLES)
-        texts = reader.schema(", ".join(f"{column} string" for column in types)).csv(pattern)
-        return nan_to_null(convert_texts(texts, types))
-    schema = ", ".join(f"{column} {data_type}" for column, data_type in types.items())
-    return nan_to_null(reader.schema(schema).parquet(pattern))
+        stored = convert_texts(reader.schema(_ddl(dict.fromkeys(types, "string"))).csv(pattern), types)
+    else:
+        stored = reader.schema(_ddl(types)).parquet(pattern)
+    return conform(stored, name)
+
+
+def _ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(column)} {data_type}" for column, data_type in types.items())

@@ -48,6 +48,11 @@ def test_an_unseen_level_has_no_code_and_no_indicator(spark, nulls):
     assert all(values == [0] for values in encode(spark, ["a", "b", "c"], ["new"], nulls).values())
 
 
+def test_the_level_for_null_can_be_chosen(spark):
+    encoder = CategoryEncoder.fit(texts(spark, ["MISSING", "N", None]), ["c"], missing_level="unknown")
+    assert list(encoder.definitions()) == ["c_MISSING", "c_N", "c_unknown"]
+
+
 def test_an_id_like_column_is_refused_rather_than_cut_short(spark):
     with pytest.raises(ValueError, match="c alone has 12"):
         CategoryEncoder.fit(texts(spark, [str(n) for n in range(12)]), ["c"], max_levels=11)

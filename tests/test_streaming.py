@@ -57,6 +57,7 @@ def test_monthly_reports_may_stream_in_as_csv_and_an_unknown_status_stops_them(s
     data_dir = write_tables(tmp_path / "in", {"bureau": [{"sk_id_bureau": 1, "sk_id_curr": 9}]}, files=1)
     reports, header = tmp_path / "in" / "bureau_balance.csv", "SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n"
     reports.mkdir()
+    assert_rows(stream_bureau_status_upsert(spark, data_dir, str(tmp_path / "out")), [])
     (reports / "first.csv").write_text(header + "1,-1,C\n1,-2,3\n2,-1,X\n")
     stored = stream_bureau_status_upsert(spark, data_dir, str(tmp_path / "out"))
     assert_rows(stored, [(1, 9, 1.5, 3, 2), (2, None, 0.0, 0, 1)])
