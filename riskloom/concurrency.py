@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 10
+# Worth lowering when the folds of a very large matrix do not fit in the cluster's memory together.
+CONCURRENCY_SETTING = "spark.riskloom.concurrentJobs"
+_DEFAULT_CONCURRENCY = "10"
 
 
 def map_concurrently(
@@ -22,7 +24,7 @@ def map_concurrently(
 
     Each thread inherits its own copy of the caller's job group, tags and scheduler pool.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, _DEFAULT_CONCURRENCY))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

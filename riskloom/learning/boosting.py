@@ -8,6 +8,7 @@ single Spark job, and a `Booster` scores with just the trees up to the best roun
 from __future__ import annotations
 
 import json
+import logging
 import math
 import re
 from collections import Counter
@@ -27,6 +28,8 @@ from riskloom.operators.reshape import SLOT, VALUE, unpack
 from riskloom.sources.filesystem import Location
 from riskloom.workspace import shared_root
 
+_log = logging.getLogger(__name__)
+
 ROUND = "round"
 LOG_ODDS = "log_odds"
 
@@ -67,7 +70,7 @@ class BoostingSettings:
         return min(self.max_depth, int(math.log2(self.max_leaves))) if self.max_leaves else self.max_depth
 
     def min_leaf_rows(self, counts: LabelCounts) -> int:
-        """`min_leaf_weight` in rows at the overall label rate, but never so many that a tree cannot fill."""
+        """`min_leaf_weight` in rows at the overall label rate: at least 20, unless a tree could then not fill."""
         if not counts.has_both_classes:
             return 1
         rows = max(_MIN_LEAF_ROWS, math.ceil(self.min_leaf_weight / (counts.rate * (1 - counts.rate))))
@@ -96,7 +99,7 @@ class _Tree:
 
 
 def _describe_trees(model: GBTClassificationModel) -> tuple[_Tree, ...]:
-    """MLlib's margin is half the log-odds."""
+    """Read the trees from their description, Python's only view of them. MLlib's margin is half the log-odds."""
     descriptions = _TREE_HEADING.split(model.toDebugString)[1:]
     return tuple(
         _Tree(
@@ -144,10 +147,13 @@ class Booster:
             measured = dict(booster.auc_by_round(validation, label).select(ROUND, "auc").collect())
             curve = [measured.get(number + 1) for number in range(booster.rounds)]
             best = best_round(curve, settings.patience)
-            if best + settings.patience <= booster.rounds or rounds >= settings.rounds:
-                chosen = replace(booster, trees=booster.trees[:best], validation_auc=curve[best - 1])
-                return chosen._centred(train, counts)
+            if best + settings.patience <= booster.rounds:
+                break
+            if rounds >= settings.rounds:
+                _log.warning("Reached the limit of %d rounds before patience ran out; best is %d", booster.rounds, best)
+                break
             rounds *= 3
+        return replace(booster, trees=booster.trees[:best], validation_auc=curve[best - 1])._centred(train, counts)
 
     def _centred(self, train: FeatureFrame, counts: LabelCounts) -> Booster:
         """Shift the log-odds so that the probabilities on `train` average to about its label rate.

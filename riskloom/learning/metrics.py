@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import FeatureFrame
-from riskloom.operators.quantiles import sketched_quantiles
 from riskloom.operators.reshape import ATTRIBUTE, SLOT, VALUE, slot_name, with_blank_cells
+from riskloom.operators.sketches import for_sketching, sketched_quantiles
 
 PROBABILITY = "probability"
 DECISION_THRESHOLD = 0.5
@@ -83,7 +83,7 @@ def sketched_auc_per_feature(table: FeatureFrame, label: str, error: float) -> D
     shares = [(point + 0.5) / points for point in range(points)]
     positive, negative = F.when(F.col(label) == 1, value), F.when(F.col(label) == 0, value)
     stand_ins = F.concat(*(sketched_quantiles(side, shares, error / 4) for side in (positive, negative)))
-    sketches = table.per_feature(
+    sketches = FeatureFrame(for_sketching(table.frame), table.names).per_feature(
         F.count(positive).alias("positive_rows"),
         F.count(negative).alias("negative_rows"),
         stand_ins.alias("stand_ins"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.features import FEATURE, FeatureFrame
 from riskloom.operators.missing import SPARSE_PERCENT, is_dense
-from riskloom.operators.quantiles import exact_medians, sketched_quantiles
+from riskloom.operators.quantiles import exact_medians
 from riskloom.operators.reshape import VALUE
+from riskloom.operators.sketches import sketched_quantiles
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -114,6 +118,8 @@ class Preparation:
         summary = table.per_feature(*aggregates).collect()
         dense = [row for row in summary if is_dense(row["rows"] - row["present"], row["rows"], sparse_percent)]
         moments = _Moments.by_feature(dense)
+        if dropped := [name for name in table.names if name not in moments]:
+            _log.info("Dropping features that are sparse or have no train value: %s", ", ".join(dropped))
         if median_error:
             medians = {row[FEATURE]: row["median"] for row in dense if row[FEATURE] in moments}
         else:

@@ -165,21 +165,13 @@ def first_appearance_codes(
     One row per row and such column (`attribute`). `code` is 0 for the value that appears first, even if
     that is null, and 1 for the other. `code_null_apart` gives null -1 and numbers only the rest.
     """
-    ordered = frame.withColumn("appearance", order)
-    two_valued = (
-        by_level(ordered, columns, [F.min("appearance").alias("first_seen")], keep=["appearance"])
-        .groupBy(ATTRIBUTE)
-        .agg(
-            F.count("*").alias("levels"),
-            F.min_by(LEVEL, "first_seen").alias("first"),
-            F.min_by(LEVEL, F.when(F.isnotnull(LEVEL), F.col("first_seen"))).alias("first_present"),
-        )
-        .where(F.col("levels") <= 2)
-        .collect()
+    two_valued = by_level(frame, columns).groupBy(ATTRIBUTE).count().where(F.col("count") <= 2)
+    names, value = [row[ATTRIBUTE] for row in two_valued.collect()], F.col(VALUE)
+    earliest = frame.agg(
+        F.array(*(F.min_by(quoted(name), order) for name in names)),
+        F.array(*(F.min_by(quoted(name), F.when(F.isnotnull(quoted(name)), order)) for name in names)),
     )
-    names, value = [row[ATTRIBUTE] for row in two_valued], F.col(VALUE)
-    first = by_slot((row["first"] for row in two_valued), "string")
-    first_present = by_slot((row["first_present"] for row in two_valued), "string")
+    first, first_present = (by_slot(levels, "string") for levels in earliest.first())
     return cells(frame, names, keys, "string").select(
         *keys,
         slot_name(names),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterable
 from fractions import Fraction
 
@@ -12,7 +13,9 @@ from riskloom.functions.arithmetic import percentage
 from riskloom.functions.recoding import without_marker
 from riskloom.functions.sql_text import quoted
 from riskloom.operators.columns import floating_columns
-from riskloom.operators.reshape import ATTRIBUTE, SLOT, slot_name
+from riskloom.operators.reshape import SLOT, slot_name
+
+_log = logging.getLogger(__name__)
 
 # A column is too sparse to use once this percentage of it, to two places, is missing.
 SPARSE_PERCENT = 60
@@ -71,10 +74,9 @@ def drop_sparse_columns(
     frame: DataFrame, protect: Collection[str] = (), threshold: float = SPARSE_PERCENT
 ) -> DataFrame:
     """The frame without its sparse columns, judged in one pass. Columns in `protect` always stay."""
-    judged = frame.select(*(quoted(name) for name in frame.columns if name not in protect))
-    dense = {
-        row[ATTRIBUTE]
-        for row in missing_counts(judged).collect()
-        if is_dense(row["total"], row["row_count"], threshold)
-    }
-    return frame.select(*(quoted(name) for name in frame.columns if name in dense or name in protect))
+    candidates = frame.select(*(quoted(name) for name in frame.columns if name not in protect))
+    counts = missing_counts(candidates).collect()
+    sparse = [name for name, rows, missing in counts if not is_dense(missing, rows, threshold)]
+    if sparse:
+        _log.info("Dropping sparse columns: %s", ", ".join(sparse))
+    return frame.select(*(quoted(name) for name in frame.columns if name not in sparse))

@@ -1,14 +1,12 @@
-"""Quantiles of all features at once: exact ones by selection, and sketched ones in a single pass."""
+"""Exact quantiles of all features at once, found by selection rather than by sorting."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import array_of
 from riskloom.operators.features import FeatureFrame
 from riskloom.operators.reshape import VALUE
 from riskloom.operators.selection import values_at_ranks
@@ -43,8 +41,3 @@ def _interpolate(value_at_rank: Mapping[int, float], place: float) -> float:
 def exact_medians(table: FeatureFrame, counts: Mapping[str, int] | None = None) -> dict[str, float | None]:
     """Each feature's median; for an even count, the mean of the two middle values."""
     return {name: median for name, (median,) in exact_quantiles(table, [0.5], counts).items()}
-
-
-def sketched_quantiles(value: Column, shares: Sequence[float], rank_error: float) -> Column:
-    """An aggregate: for each share, a value whose rank is within `rank_error` of it; null without values."""
-    return F.percentile_approx(value, F.expr(array_of(map(repr, shares), "double")), math.ceil(2 / rank_error))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import double_array, quoted, text_literal
+from riskloom.functions.sql_text import double_array, quoted
 from riskloom.operators.encoding import FeatureLayout, NullPolicy
 from riskloom.operators.features import FEATURES, FeatureFrame
 from riskloom.operators.missing import SPARSE_PERCENT
@@ -76,9 +76,21 @@ class Segment:
     value: str
     statistics: Statistics
 
-    def aggregates(self) -> dict[str, str]:
-        condition = f"{quoted(self.column)} = {text_literal(self.value)}"
-        return numeric_aggregates(self.statistics, f"{self.prefix}_", condition)
+
+def _with_segments(children: DataFrame, segments: Sequence[Segment]) -> tuple[DataFrame, dict[str, str]]:
+    """The children with a flag per segment, so that text is compared once a row, and the segments' aggregates."""
+    flags, aggregates = {}, {}
+    for segment in segments:
+        flag = f"in_segment_{len(flags)}"
+        flags[flag] = F.col(quoted(segment.column)).eqNullSafe(segment.value)
+        aggregates |= numeric_aggregates(segment.statistics, f"{segment.prefix}_", where=flag)
+    return children.withColumns(flags), aggregates
+
+
+def aggregate_segments(children: DataFrame, parent: str, segments: Sequence[Segment]) -> DataFrame:
+    """One row per non-null `parent` with `<prefix>_<column>_<statistic>`; null without children in a segment."""
+    flagged, aggregates = _with_segments(children, segments)
+    return aggregate_by(flagged, parent, aggregates)
 
 
 @dataclass(frozen=True)
@@ -111,7 +123,7 @@ def roll_up(
         for statistic in style.encoded_statistics:
             aggregates[f"{prefix}_{name}_{statistic}"] = _ENCODED_STATISTICS[statistic].format(x=sql)
     aggregates[f"{prefix}_{child}"] = f"count({quoted(child)})"
-    for segment in segments:
-        aggregates |= segment.aggregates()
+    flagged, segment_aggregates = _with_segments(children, segments)
+    aggregates |= segment_aggregates
     packed = f"{double_array(aggregates.values())} AS {FEATURES}"
-    return FeatureFrame(_group(children, parent, [packed]), tuple(aggregates))
+    return FeatureFrame(_group(flagged, parent, [packed]), tuple(aggregates))

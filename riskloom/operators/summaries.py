@@ -11,11 +11,9 @@ from riskloom.functions.sql_text import quoted, text_literal
 from riskloom.operators.columns import floating_columns, numeric_columns
 from riskloom.operators.features import FeatureFrame
 from riskloom.operators.outliers import Fences
-from riskloom.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
+from riskloom.operators.quantiles import QUARTILES, exact_quantiles
 from riskloom.operators.reshape import ATTRIBUTE, VALUE, small_frame
-
-# 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 KB per column.
-_REGISTER_BITS = 14
+from riskloom.operators.sketches import for_sketching, sketched_distinct, sketched_quantiles
 
 
 def describe(table: FeatureFrame) -> DataFrame:
@@ -37,7 +35,8 @@ def describe_by_sketch(table: FeatureFrame, rank_error: float) -> DataFrame:
     `outlier_count` is exact for the fences around the quartiles that are returned.
     """
     sketch = sketched_quantiles(F.col(VALUE), QUARTILES, rank_error)
-    rows = table.per_feature(F.count(VALUE), F.min(VALUE), F.max(VALUE), sketch).collect()
+    merged = FeatureFrame(for_sketching(table.frame), table.names)
+    rows = merged.per_feature(F.count(VALUE), F.min(VALUE), F.max(VALUE), sketch).collect()
     quartiles = {name: found or [None] * 3 for name, *_, found in rows}
     fences = Fences.around({name: (q1, q3) for name, (q1, _, q3) in quartiles.items()})
     outliers = dict(table.per_feature(F.count_if(fences.is_outlier(table.names))).collect())
@@ -61,12 +60,11 @@ def estimate_distinct(frame: DataFrame) -> DataFrame:
     floating = floating_columns(frame)
 
     def measures(name: str) -> dict[str, str]:
-        # Adding zero turns -0.0 into 0.0. Hashing first admits doubles and the empty string to the sketch.
+        # Adding zero turns -0.0 into 0.0.
         value = f"{quoted(name)} + 0D" if name in floating else quoted(name)
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"
-        return {"value_count": f"count({quoted(name)})", "distinct_estimate": f"hll_sketch_estimate({sketch})"}
+        return {"value_count": f"count({quoted(name)})", "distinct_estimate": sketched_distinct(value)}
 
-    return _measure_columns(frame, measures)
+    return _measure_columns(for_sketching(frame), measures)
 
 
 def control_totals(frame: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.recoding import recode
 from riskloom.operators.features import FeatureFrame
-from riskloom.operators.rollup import Segment, aggregate_by, numeric_aggregates, roll_up
+from riskloom.operators.rollup import Segment, aggregate_by, aggregate_segments, numeric_aggregates, roll_up
 from riskloom.plans.variants import Variant
 from riskloom.sources.inputs import read_table, read_tables
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN
@@ -84,4 +84,4 @@ def bureau_status_by_applicant(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's exposure and arrears in active loans and in closed ones; null without such loans."""
     loans = read_table(spark, data_dir, "bureau")
-    return aggregate_by(loans, APPLICANT, ACTIVE_LOANS.aggregates() | CLOSED_LOANS.aggregates())
+    return aggregate_segments(loans, APPLICANT, (ACTIVE_LOANS, CLOSED_LOANS))

@@ -14,8 +14,8 @@ from riskloom.learning.vectors import settle
 from riskloom.operators.correlation import label_correlation
 from riskloom.operators.features import FEATURE, FEATURES, FeatureFrame
 from riskloom.operators.missing import with_percentages
-from riskloom.operators.quantiles import sketched_quantiles
 from riskloom.operators.reshape import ATTRIBUTE, SLOT, VALUE, slot_name
+from riskloom.operators.sketches import sketched_quantiles
 from riskloom.plans.applications import NOT_FEATURES, read_applications
 from riskloom.plans.exploration import NOTICEABLE_CORRELATION
 from riskloom.plans.feature_table import build_feature_table

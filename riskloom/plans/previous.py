@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.columns import columns_containing, numeric_columns
 from riskloom.operators.features import FeatureFrame
 from riskloom.operators.missing import marker_to_null
-from riskloom.operators.rollup import Segment, aggregate_by, roll_up
+from riskloom.operators.rollup import Segment, aggregate_segments, roll_up
 from riskloom.plans.ratios import ASKED_TO_OFFERED
 from riskloom.plans.variants import Variant
 from riskloom.sources.inputs import read_table
@@ -58,4 +58,4 @@ def previous_block(spark: SparkSession, data_dir: str, variant: Variant) -> Feat
 def previous_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of each applicant's approved applications and of the refused ones; null without any."""
     previous = _with_share_asked(clean_previous(read_table(spark, data_dir, "previous_application")))
-    return aggregate_by(previous, APPLICANT, APPROVED.aggregates() | REFUSED.aggregates())
+    return aggregate_segments(previous, APPLICANT, (APPROVED, REFUSED))

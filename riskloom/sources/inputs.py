@@ -25,7 +25,7 @@ _SINGLE_LINE_TABLES = ("bureau_balance", "installments_payments")
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of a table, preferring Parquet to CSV. Raises if the folder or the table is missing."""
-    folder = data_dir.rstrip("/")
+    folder = str(data_dir).rstrip("/")
     if Location(spark, f"{folder}/{name}.parquet").exists():
         return f"{folder}/{name}.parquet"
     if not Location(spark, folder).exists():

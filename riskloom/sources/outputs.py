@@ -8,6 +8,7 @@ the result in one step, a stopped run leaves the last complete result in force,
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from riskloom.operators.features import FeatureFrame, column_name
 from riskloom.sources.csv_files import WRITE_OPTIONS, read_export
 from riskloom.sources.filesystem import Location
 
+_log = logging.getLogger(__name__)
+
 VERSION = "version"
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -58,6 +61,7 @@ def new_version(spark: SparkSession, output: str, subfolder: str = "") -> Iterat
     folder = f"{output}/{VERSION}={max(_versions(spark, output), default=0) + 1}/{subfolder}".rstrip("/")
     yield folder
     Location(spark, f"{folder}/{COMPLETE_MARKER}").write_text("")
+    _log.info("Published %s", folder)
 
 
 def write_rows(frame: DataFrame, folder: str, file_format: str = "parquet") -> None:

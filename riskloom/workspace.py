@@ -38,7 +38,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None, purpose: str) -> str:
     """The folder the caller asked for, or else a new one on shared storage."""
-    return requested.rstrip("/") if requested else new_folder(spark, purpose)
+    return str(requested).rstrip("/") if requested else new_folder(spark, purpose)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
