@@ -70,11 +70,11 @@ class BoostingSettings:
         return min(self.max_depth, int(math.log2(self.max_leaves))) if self.max_leaves else self.max_depth
 
     def min_leaf_rows(self, counts: LabelCounts) -> int:
-        """`min_leaf_weight` in rows at the overall label rate: at least 20, unless a tree could then not fill."""
+        """`min_leaf_weight` in rows at the overall label rate: at least 20, but at most a quarter of all."""
         if not counts.has_both_classes:
             return 1
         rows = max(_MIN_LEAF_ROWS, math.ceil(self.min_leaf_weight / (counts.rate * (1 - counts.rate))))
-        return max(1, min(rows, counts.rows // 2**self.depth))
+        return max(1, min(rows, counts.rows // 4))
 
 
 def _learner(settings: BoostingSettings, label: str, counts: LabelCounts) -> GBTClassifier:
