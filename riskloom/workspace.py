@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.filesystem import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -47,14 +53,42 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialise(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute `frame` once into a Parquet table on shared storage and return that table.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each write in this block as soon as the write has ended.
 
-    Later passes read only the columns they need, and losing an executor costs a re-read instead of
-    the joins behind the table. The table is private to this application and goes when it ends.
+    Otherwise they stay until some later garbage collection, and a job of many steps needs disk for all at once.
     """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
-    folder = new_folder(spark, purpose)
     frame.write.parquet(folder)
     Location(spark, folder).remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def materialise(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute `frame` once into a Parquet table on shared storage and return that table.
+
+    Later passes read only the columns they need, and losing an executor costs a re-read instead of
+    the joins behind the table. The table is private to this application and goes when it ends.
+    """
+    return _store(frame, new_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Yield a function that materialises frames for the steps of one job. Its tables go when the block ends."""
+    folder, numbers = new_folder(spark, purpose), itertools.count()
+    try:
+        with releasing_shuffles(spark):
+            yield lambda frame: _store(frame, f"{folder}/{next(numbers)}")
+    finally:
+        Location(spark, folder).remove()
