@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,16 +19,45 @@ CONCURRENCY_SETTING = "spark.riskloom.concurrentJobs"
 _DEFAULT_CONCURRENCY = "10"
 
 
+@cache
+def _spare_threads(limit: int) -> threading.Semaphore:
+    return threading.Semaphore(limit - 1)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply `work` to all items at once and return the results in order.
+    """Apply `work` to the items side by side and return the results in order.
 
-    Each thread inherits its own copy of the caller's job group, tags and scheduler pool.
+    The caller works through them with as many helpers as the setting still allows in the whole process, so
+    nested calls neither exceed it nor wait for each other. Each helper inherits its own copy of the caller's
+    job group, tags and scheduler pool. After a failure, no further item is begun.
     """
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, _DEFAULT_CONCURRENCY))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+    spare = _spare_threads(int(spark.conf.get(CONCURRENCY_SETTING, _DEFAULT_CONCURRENCY)))
+    waiting, lock = list(enumerate(items))[::-1], threading.Lock()
+    results: list = [None] * len(waiting)
+
+    def take() -> tuple[int, Item] | None:
+        with lock:
+            return waiting.pop() if waiting else None
+
+    def work_off() -> None:
+        try:
+            for place, item in iter(take, None):
+                results[place] = work(item)
+        finally:
+            with lock:
+                waiting.clear()
+
+    with ThreadPoolExecutor(max(len(results), 1)) as pool:
+        helpers = []
+        while len(helpers) < len(results) - 1 and spare.acquire(blocking=False):
+            helpers.append(pool.submit(inheritable_thread_target(spark)(work_off)))
+            helpers[-1].add_done_callback(lambda _: spare.release())
+        work_off()
+        for helper in helpers:
+            helper.result()
+    return results
 
 
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
