@@ -19,7 +19,8 @@ MISSING_LEVEL = "MISSING"
 NULL_INDICATOR_SUFFIX = "nan"
 
 # Every level becomes a column, so more than this many means that an id or free text has slipped in.
-MAX_LEVELS = 10_000
+MAX_LEVELS_SETTING = "spark.riskloom.maxLevels"
+_DEFAULT_MAX_LEVELS = "10000"
 
 
 class NullPolicy(StrEnum):
@@ -81,16 +82,17 @@ class CategoryEncoder:
         columns: Sequence[str],
         nulls: NullPolicy = NullPolicy.AS_LEVEL,
         missing_level: str = MISSING_LEVEL,
-        max_levels: int = MAX_LEVELS,
+        max_levels: int | None = None,
     ) -> CategoryEncoder:
-        """Learn the levels of all columns in one pass. Raises if there are more than `max_levels`."""
+        """Learn the levels of all columns in one pass. Raises beyond `max_levels`, or else the session's limit."""
+        max_levels = max_levels or int(frame.sparkSession.conf.get(MAX_LEVELS_SETTING, _DEFAULT_MAX_LEVELS))
         if not columns:
             return cls({}, nulls, missing_level)
         vocabulary = by_level(frame, columns).select(ATTRIBUTE, LEVEL)
         seen = vocabulary.orderBy(ATTRIBUTE, LEVEL).limit(max_levels + 1).collect()
         if len(seen) > max_levels:
             widest, size = vocabulary.groupBy(ATTRIBUTE).count().orderBy(F.desc("count")).first()
-            raise ValueError(f"More than {max_levels} levels to encode; {widest} alone has {size}")
+            raise ValueError(f"More than {max_levels} levels to encode (see {MAX_LEVELS_SETTING}); {widest} alone has {size}")
         levels = {name: [level for column, level in seen if column == name] for name in columns}
         return cls(levels, nulls, missing_level)
 
