@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from riskloom.functions.csv_text import MISSING_TEXTS, is_decimal, missing_to_null, parse
+from riskloom.functions.csv_text import MISSING_TEXTS, is_decimal, missing_to_null, parse, split_fields
 from riskloom.functions.sql_text import quoted, text_literal
 from riskloom.operators.reshape import SLOT, VALUE, cells
 
+# If true, spellings such as NA and NULL are missing values in text columns too, and not levels.
+MISSING_IN_TEXT_SETTING = "spark.riskloom.csv.missingInText"
+
 # A quote is escaped by doubling it. Without the last option, NUL would act as an escape character too.
 _DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -24,21 +27,30 @@ WRITE_OPTIONS = _DIALECT | {
 }
 
 
+def _needs_multiline(spark: SparkSession, path: str) -> bool:
+    """Whether some line is no whole record, so that a file cannot be split at its line breaks.
+
+    Only then is each file read by a single task. The search for such a line is spread over all executors.
+    """
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & split_fields(line).isNull()).isEmpty()
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV that has exactly this schema and writes a missing value as nothing, as this library's does."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    return spark.read.options(**READ_OPTIONS, multiLine=has_text).csv(path, schema)
+    return spark.read.options(**READ_OPTIONS, multiLine=has_text and _needs_multiline(spark, path)).csv(path, schema)
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Read a CSV file from any source, or a folder of them, with column names in lower case.
 
     Columns named in `types` get those types. Any other is inferred from all its values, at the cost of
-    one more pass. `multiline` allows line breaks within quotes; a file is then read by a single task,
-    so a large table should come as many files.
+    one more pass. `multiline` says whether quoted text has line breaks, and saves the pass that finds out.
     """
+    multiline = _needs_multiline(spark, path) if multiline is None else multiline
     texts = spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(path)
     texts = texts.toDF(*(name.lower() for name in texts.columns))
     declared = dict(types or {})
@@ -64,14 +76,14 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 def convert_texts(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their types. A number that is neither readable nor missing stops the job."""
-    return texts.selectExpr(*(f"{_converted(name, types[name])} AS {quoted(name)}" for name in texts.columns))
+    in_text = texts.sparkSession.conf.get(MISSING_IN_TEXT_SETTING, "false").lower() == "true"
+    return texts.selectExpr(*(f"{_converted(name, types[name], in_text)} AS {quoted(name)}" for name in texts.columns))
 
 
-def _converted(name: str, data_type: str) -> str:
-    text = quoted(name)
+def _converted(name: str, data_type: str, missing_in_text: bool) -> str:
+    text, missing = quoted(name), ", ".join(map(text_literal, MISSING_TEXTS))
     if data_type == "string":
-        return text
-    missing = ", ".join(map(text_literal, MISSING_TEXTS))
+        return f"CASE WHEN {text} NOT IN ({missing}) THEN {text} END" if missing_in_text else text
     # Tools without nullable integers write 3 as 3.0.
     whole = f"regexp_replace({text}, '[.]0*$', '')"
     stop = f"raise_error(concat({text_literal(f'{name} is not a valid {data_type}: ')}, {text}))"

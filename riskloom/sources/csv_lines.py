@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv_text import is_decimal, missing_to_null, parse, split_fields, unquote
 from riskloom.functions.sql_text import quoted
 from riskloom.operators.ranking import top_per_group
+from riskloom.workspace import materialise
 
 FILE = "file_name"
 LINE_NO = "line_no"
@@ -20,6 +21,20 @@ LINE = "line_text"
 PROBLEM = "problem"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file, or a folder of them, as a table of lines.
+
+    Each split of a file numbers its own lines, and adds the number of lines in the splits before it.
+    """
+    place = f"_metadata.file_name AS {FILE}", "_metadata.file_block_start AS split"
+    read = spark.read.text(path).selectExpr(*place, "monotonically_increasing_id() AS serial", f"value AS {LINE}")
+    lines = materialise(read, "lines")
+    earlier = Window.partitionBy(FILE).orderBy("split")
+    splits = lines.groupBy(FILE, "split").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    shifts = splits.select(FILE, "split", (F.sum("lines").over(earlier) - F.col("last")).alias("shift"))
+    return lines.join(shifts, [FILE, "split"]).selectExpr(FILE, f"serial + shift AS {LINE_NO}", LINE)
+
+
 def is_data_line() -> Column:
     """Whether a line is neither its file's header nor empty."""
     return (F.col(LINE_NO) > 1) & (F.col(LINE) != "")

@@ -19,7 +19,9 @@ from riskloom.sources.filesystem import Location
 from riskloom.sources.schemas import DECLARED_TYPES, LENDING_TABLES
 from riskloom.workspace import materialise
 
-# These hold only numbers and one-letter codes, so their CSV files can be split at any line break.
+# Followed by a table's name, says whether its CSV files have line breaks within quotes.
+MULTILINE_SETTING = "spark.riskloom.csv.multiline"
+# These hold only numbers and one-letter codes, so they have none unless the setting says so.
 _SINGLE_LINE_TABLES = ("bureau_balance", "installments_payments")
 
 
@@ -41,12 +43,18 @@ def _is_csv(path: str) -> bool:
     return path.lower().endswith(".csv")
 
 
+def _is_multiline(spark: SparkSession, name: str) -> bool | None:
+    """None if only the files can tell."""
+    stated = spark.conf.get(f"{MULTILINE_SETTING}.{name}", "false" if name in _SINGLE_LINE_TABLES else None)
+    return None if stated is None else stated.lower() == "true"
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str, reused: bool = False) -> DataFrame:
     """A table before it is conformed. If it will be `reused`, CSV is parsed just once, into Parquet."""
     path = locate(spark, data_dir, name)
     if not _is_csv(path):
         return spark.read.parquet(path)
-    parsed = read_csv(spark, path, DECLARED_TYPES[name], multiline=name not in _SINGLE_LINE_TABLES)
+    parsed = read_csv(spark, path, DECLARED_TYPES[name], _is_multiline(spark, name))
     return materialise(parsed, name) if reused else parsed
 
 
@@ -89,7 +97,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # A file stream refuses the plain path of a single file, but a pattern may match a file or a folder.
     pattern = f"{path[:-1]}[{path[-1]}]"
     if _is_csv(path):
-        reader = reader.options(**READ_OPTIONS, multiLine=name not in _SINGLE_LINE_TABLES)
+        # Files that are still to come cannot be searched for line breaks.
+        reader = reader.options(**READ_OPTIONS, multiLine=_is_multiline(spark, name) is not False)
         stored = convert_texts(reader.schema(_ddl(dict.fromkeys(types, "string"))).csv(pattern), types)
     else:
         stored = reader.schema(_ddl(types)).parquet(pattern)
