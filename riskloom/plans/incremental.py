@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.links import look_up
 from riskloom.operators.mergeable import MergeableRollup
-from riskloom.sources.delivery_table import DeliveryTable
+from riskloom.sources.delivery_table import DeliveryTable, fingerprint
 from riskloom.sources.inputs import read_table
 from riskloom.sources.schemas import APPLICANT, PREVIOUS_LOAN
 from riskloom.workspace import output_folder
 
 NEWEST_MONTH = -1
+_OLDER_MONTHS = "older-months"
 
 CARD_ROLLUP = MergeableRollup(
     key=APPLICANT,
@@ -22,30 +23,41 @@ CARD_ROLLUP = MergeableRollup(
 )
 
 
+def _as_new(states: DataFrame, delivery: str) -> DataFrame:
+    return states.withColumns({"was_stored": F.lit(False), "changed_by": F.lit(delivery)})
+
+
 def merge_card_delivery(snapshots: DataFrame, delivery: str, store: str) -> DataFrame:
-    """Merge a named delivery of snapshots into the rollup at `store`, and return the rollup's statistics.
+    """Merge a delivery of snapshots into the rollup at `store`, and return the rollup's statistics.
 
     Only the applicants in the delivery are rewritten, and earlier snapshots are never read. A delivery
-    that has been merged before is ignored. `change` tells whether an applicant's present row was
-    `inserted` or `updated` by this delivery, or is `unchanged` by it.
+    that has been merged before is ignored; one without a name is named after its rows. `change` tells whether
+    an applicant's present row was `inserted` or `updated` by this delivery, or is `unchanged` by it.
     """
+    content = fingerprint(snapshots)
+    delivery = delivery or f"rows-{content}"
     arriving = CARD_ROLLUP.state_of(snapshots)
-    first_rows = arriving.withColumns({"was_stored": F.lit(False), "changed_by": F.lit(delivery)})
-    table = DeliveryTable(snapshots.sparkSession, store, first_rows.schema, key=APPLICANT)
-    if table.is_empty():
-        table.add(first_rows, delivery)
-    else:
-        merged = CARD_ROLLUP.merge(look_up(arriving, table.read(), APPLICANT), arriving)
-        table.add(merged.withColumn("changed_by", F.lit(delivery)), delivery)
+    table = DeliveryTable(snapshots.sparkSession, store, _as_new(arriving, delivery).schema, key=APPLICANT)
+    merged = CARD_ROLLUP.merge(look_up(arriving, table.read(), APPLICANT), arriving)
+    table.add(merged.withColumn("changed_by", F.lit(delivery)), delivery, content)
     change = F.when(F.col("changed_by") != delivery, "unchanged").when(F.col("was_stored"), "updated")
     rollup = table.read().withColumn("change", change.otherwise("inserted"))
     return rollup.selectExpr(APPLICANT, "change", *CARD_ROLLUP.statistics())
 
 
-def incremental_card_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the rollup of all but the newest month of card snapshots, then merge that month into it."""
+def incremental_card_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = ""
+) -> DataFrame:
+    """Merge the newest month of card snapshots into the stored rollup, which the first run builds from the rest.
+
+    The month is known by the name `delivery`, or else by its rows. Merging it again changes nothing, and a known
+    name with other rows stops the job. Name the months if two of them could have the very same rows.
+    """
     store = f"{output_folder(spark, output_dir, 'card-rollup')}/card_rollup"
     snapshots = read_table(spark, data_dir, "credit_card_balance")
     is_newest = F.col("months_balance").eqNullSafe(NEWEST_MONTH)
-    merge_card_delivery(snapshots.where(~is_newest), "older-months", store)
-    return merge_card_delivery(snapshots.where(is_newest), "newest-month", store)
+    older = _as_new(CARD_ROLLUP.state_of(snapshots.where(~is_newest)), _OLDER_MONTHS)
+    table = DeliveryTable(spark, store, older.schema, key=APPLICANT)
+    if table.is_empty():
+        table.add(older, _OLDER_MONTHS)
+    return merge_card_delivery(snapshots.where(is_newest), delivery, store)

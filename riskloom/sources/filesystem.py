@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -25,9 +28,9 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
-    def matches(self) -> list[str]:
-        """Full paths of everything that this path matches as a glob pattern."""
-        return [entry.getPath().toString() for entry in self._file_system.globStatus(self._path) or []]
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -41,7 +44,17 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file. Fails if it exists."""
-        stream = self._file_system.create(self._path, False)
+        self._create(self._path, content)
+
+    def commit_text(self, text: str) -> None:
+        """Create this file in one step, so that no stop leaves a part of it."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        self._create(draft, text.encode())
+        if self.exists() or not self._file_system.rename(draft, self._path):
+            raise FileExistsError(f"Another writer has created {self.uri()}")
+
+    def _create(self, path: JavaObject, content: bytes) -> None:
+        stream = self._file_system.create(path, False)
         try:
             stream.write(content)
         finally:

@@ -10,9 +10,10 @@ from riskloom.operators.reshape import small_frame
 from riskloom.operators.rollup import Segment, aggregate_by, numeric_aggregates, roll_up
 from riskloom.plans.bureau import bureau_loan_status, bureau_status_by_applicant
 from riskloom.plans.feature_table import bureau_features
-from riskloom.plans.incremental import merge_card_delivery
+from riskloom.plans.incremental import incremental_card_rollup, merge_card_delivery
 from riskloom.plans.variants import Variant
-from tests.support.comparing import assert_rows
+from riskloom.statements import statement
+from tests.support.comparing import assert_rows, rows_of, run_sql
 from tests.support.odd_tables import make_rows, write_tables
 
 STANDARD = ("sum", "mean", "max", "var")
@@ -105,3 +106,19 @@ def test_each_card_delivery_is_merged_once(spark, tmp_path):
     for _ in range(2):
         assert_rows(merge("february", [(1, 3.0), (2, 5.0), (4, None), (None, 1.0)]), expected)
     assert_rows(merge("march", [(1, 5.0)]).where("change != 'unchanged'"), [(1, "updated", 3, 3.0, 4.0)])
+
+
+def test_successive_months_in_one_folder_add_up_to_the_whole_rollup(spark, tmp_path):
+    rng, table, output = random.Random(1), "credit_card_balance", str(tmp_path / "out")
+    months = [make_rows(rng, table, [{"sk_id_curr": rng.randrange(9)} for _ in range(20)]) for _ in range(4)]
+
+    def as_of(month):
+        rows = [row | {"months_balance": past - month - 1} for past in range(month + 1) for row in months[past]]
+        return write_tables(tmp_path / f"in-{month}", {table: rows})
+
+    for month, name in ((1, ""), (2, "march"), (3, ""), (3, ""), (2, "march"), (1, "")):
+        rollup = incremental_card_rollup(spark, as_of(month), output, name)
+    whole = run_sql(as_of(3), statement("incremental_card_rollup")).drop_columns("change")
+    assert_rows(rollup.drop("change"), rows_of(whole))
+    with pytest.raises(ValueError, match="march is already stored, with other rows"):
+        incremental_card_rollup(spark, as_of(3), output, "march")

@@ -12,15 +12,17 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.reshape import small_frame
 from riskloom.plans.feature_table import applicant_feature_table
-from riskloom.sources.csv_files import read_csv, read_export
+from riskloom.sources.csv_files import MISSING_IN_TEXT_SETTING, read_csv, read_export
+from riskloom.sources.csv_lines import read_lines
 from riskloom.sources.delivery_table import DeliveryTable
+from riskloom.sources.filesystem import Location
 from riskloom.sources.inputs import read_table
 from riskloom.sources.outputs import dated, publish, publish_features, published, read_features
 from riskloom.sources.schemas import DECLARED_TYPES, LENDING_TABLES
 from riskloom.statements import statement
-from riskloom.workspace import materialise, shared_root
+from riskloom.workspace import materialise, scratch_tables, shared_root
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.support.frames import feature_frame, values_of
+from tests.support.frames import feature_frame, setting, values_of
 from tests.support.odd_tables import AWKWARD_LEVELS
 
 KEYED = "k int, v string"
@@ -56,6 +58,33 @@ def test_csv_inputs_may_have_other_case_and_further_columns(spark, tmp_path):
     assert_rows(table, [(1, -3, None, 5, 1.0, "7"), (2, None, 12.0, None, 2.5, "north")])
 
 
+def test_one_large_csv_file_is_split_unless_a_quote_holds_a_line_break(spark, tmp_path):
+    rows = [(number, 'open, "late"') for number in range(20_000)]
+    for last, splits in (((0, "one line"), True), ((0, "two\nlines"), False)):
+        with open(tmp_path / "pos_cash_balance.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([("sk_id_curr", "loan_state"), *rows, last])
+        with setting(spark, "spark.sql.files.maxPartitionBytes", "100000"):
+            table = read_table(spark, str(tmp_path), "pos_cash_balance")
+            assert (table.select(F.spark_partition_id()).distinct().count() > 3) == splits
+            assert sorted(map(tuple, table.collect())) == sorted([*rows, last])
+
+
+def test_missing_value_spellings_in_text_are_levels_unless_the_session_says_otherwise(spark, tmp_path):
+    (tmp_path / "pos_cash_balance.csv").write_text("sk_id_curr,loan_state\n1,NA\n2,NULL\n3,Na\n")
+    assert_rows(read_table(spark, str(tmp_path), "pos_cash_balance"), [(1, "NA"), (2, "NULL"), (3, "Na")])
+    with setting(spark, MISSING_IN_TEXT_SETTING, "true"):
+        assert_rows(read_table(spark, str(tmp_path), "pos_cash_balance"), [(1, None), (2, None), (3, "Na")])
+
+
+def test_lines_are_numbered_across_the_splits_of_each_file(spark, tmp_path):
+    files = {"a.csv": ["x" * (number % 9) for number in range(3000)], "b.csv": ["only"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\r\n" for line in lines))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        found = read_lines(spark, str(tmp_path))
+    assert_rows(found, [(name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)])
+
+
 def test_an_unreadable_number_in_an_input_stops_the_job(spark, tmp_path):
     # The corrupted line is made up for the test.
     (tmp_path / "bureau_balance.csv").write_text("sk_id_bureau,months_balance,status\n1,soon,C\n")
@@ -116,10 +145,28 @@ def test_upserts_keep_the_newest_row_of_each_key_through_compaction(spark, tmp_p
         expected |= rows
         table.add(small_frame(spark, rows.items(), KEYED), f"day-{number}")
         assert_rows(table.read(), expected.items())
-    assert not any("day-0" in file for file in table.read().inputFiles())
+    assert not any("/version=1/" in file for file in table.read().inputFiles())
     assert not table.add(small_frame(spark, [(1, "again")], KEYED), "day-0")
 
 
+def test_many_small_appends_are_compacted_without_listing_or_rewriting_the_table(spark, tmp_path, monkeypatch):
+    table = DeliveryTable(spark, str(tmp_path), StructType.fromDDL("id bigint"), compact_after=3)
+    table.add(spark.range(100_000), "base")
+    base = set(table.read().inputFiles())
+    monkeypatch.delattr(Location, "children")
+    for number in range(12):
+        table.add(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert base < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(base) + 3
+    assert table.read().count() == 100_012 and not table.add(spark.range(1), "batch-2")
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch_tables(spark, "numbers") as store:
+        file = Location(spark, store(spark.range(4)).inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     root = os.path.basename(shared_root(spark))
     assert all(f"/{root}/riskloom/" in file for file in materialise(spark.range(4), "numbers").inputFiles())
