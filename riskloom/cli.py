@@ -26,6 +26,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=date.fromisoformat, help="date in output names (default: today)")
         elif name == "round_limit":
             parser.add_argument(flag, type=int, help="most boosting rounds (default: all that the preset has)")
+        elif name == "max_depth":
+            parser.add_argument(flag, type=int, help="most levels of the forest's trees (default: fully grown)")
         elif name == "pace":
             parser.add_argument("--files-per-batch", type=int, default=default.files_per_batch, help=_SHOW_DEFAULT)
             parser.add_argument("--interval", help='keep running and look for files this often, e.g. "1 minute"')

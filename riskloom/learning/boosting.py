@@ -1,8 +1,12 @@
-"""Gradient-boosted trees with early stopping on validation ROC AUC, built on MLlib's booster.
+"""Newton boosting of MLlib's regression trees on the logistic loss, with early stopping on validation ROC AUC.
 
-MLlib can only stop at the first round whose validation loss fails to improve, and can neither continue
-a model nor cut one short. So rounds are fitted in advance, the AUC after every one of them comes from a
-single Spark job, and a `Booster` scores with just the trees up to the best round.
+Every row has a margin, its log-odds so far, which starts at the label rate. A round adds one tree, fitted to the
+rows' Newton steps with their curvatures as weights and shrunk by the learning rate. Boosting continues from a
+checkpoint of the margins, so no tree is ever fitted twice.
+
+A small learning rate hardly moves the margins from one round to the next, while every tree level is a scan of the
+data. So the trees of a few consecutive rounds, each with its own rows and features, are grown in the same scans
+from the same margins.
 """
 
 from __future__ import annotations
@@ -10,44 +14,42 @@ from __future__ import annotations
 import json
 import logging
 import math
-import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import array_literal
+from riskloom.concurrency import map_concurrently
 from riskloom.learning.metrics import PROBABILITY, exact_auc
+from riskloom.learning.tree_sums import Tree, add_trees, load_trees, save_trees, trees_of, with_tree_outputs
 from riskloom.learning.vectors import VECTOR, LabelCounts, require_examples, with_vector
 from riskloom.operators.features import FeatureFrame
 from riskloom.operators.reshape import SLOT, VALUE, unpack
 from riskloom.sources.filesystem import Location
-from riskloom.workspace import shared_root
+from riskloom.workspace import checkpoint
 
 _log = logging.getLogger(__name__)
 
-ROUND = "round"
-LOG_ODDS = "log_odds"
+Curve = list[float | None]
 
-_LEAVES = "leaves"
+_MARGIN = "margin"
 _MIN_LEAF_ROWS = 20
-
-# The lines of MLlib's description of an ensemble, which lists each tree's leaves in index order.
-_TREE_HEADING = re.compile(r"^ *Tree \d+ \(weight \S+\):$", re.MULTILINE)
-_LEAF_VALUE = re.compile(r"Predict: (\S+)")
-_SPLIT_FEATURE = re.compile(r"If \(feature (\d+) ")
+# Where the loss is nearly flat a Newton step overshoots, so no batch of rounds moves a margin further than this.
+_MAX_MOVE = 4.0
+_BATCHES_PER_CHECKPOINT = 10
+_ROUNDS_PER_EVALUATION = 40
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """`patience` is the number of rounds without a better validation AUC after which boosting stops.
 
-    `min_leaf_weight` is the least curvature of the loss that a leaf must hold, where a row of an evenly
-    balanced class weighs 0.25. `feature_share` is drawn for each split and `row_share` for each tree.
+    `min_leaf_weight` is the least curvature of the loss that a leaf must hold at the outset, where a row of an
+    evenly balanced class weighs 0.25. `feature_share` is drawn for each split and `row_share` for each tree.
+    Rounds are grown together until their learning rates add up to `batch_step`; at 0 each is grown alone.
     """
 
     rounds: int
@@ -58,6 +60,7 @@ class BoostingSettings:
     row_share: float = 1.0
     min_leaf_weight: float = 1.0
     patience: int | None = None
+    batch_step: float = 0.2
     seed: int = 42
 
     def limited_to(self, rounds: int | None) -> BoostingSettings:
@@ -66,62 +69,66 @@ class BoostingSettings:
 
     @property
     def depth(self) -> int:
-        """MLlib grows whole levels, so a tree stops at the last level that respects `max_leaves` too."""
-        return min(self.max_depth, int(math.log2(self.max_leaves))) if self.max_leaves else self.max_depth
+        """MLlib grows whole levels, so a tree stops at the first level that has room for `max_leaves`."""
+        return min(self.max_depth, math.ceil(math.log2(self.max_leaves))) if self.max_leaves else self.max_depth
+
+    @property
+    def batch_rounds(self) -> int:
+        return max(round(self.batch_step / self.learning_rate), 1)
+
 
-    def min_leaf_rows(self, counts: LabelCounts) -> int:
-        """`min_leaf_weight` in rows at the overall label rate: at least 20, but at most a quarter of all."""
-        if not counts.has_both_classes:
-            return 1
-        rows = max(_MIN_LEAF_ROWS, math.ceil(self.min_leaf_weight / (counts.rate * (1 - counts.rate))))
-        return max(1, min(rows, counts.rows // 4))
+def _probability(margin: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(margin)))
 
 
-def _learner(settings: BoostingSettings, label: str, counts: LabelCounts) -> GBTClassifier:
-    return GBTClassifier(
+def _initial_margin(counts: LabelCounts) -> float:
+    """The log-odds of the label rate. An absent class counts as half a row."""
+    return math.log(max(counts.positives, 0.5) / max(counts.rows - counts.positives, 0.5))
+
+
+def _grow(train: FeatureFrame, label: str, settings: BoostingSettings, counts: LabelCounts) -> Iterator[Tree]:
+    """The tree of each round in turn."""
+    curvature = counts.rows * counts.rate * (1 - counts.rate)
+    can_split = 2 * settings.min_leaf_weight < curvature
+    learner = RandomForestRegressor(
         featuresCol=VECTOR,
-        labelCol=label,
-        leafCol=_LEAVES,
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_leaf_rows(counts),
+        labelCol="newton_step",
+        weightCol="curvature",
+        maxDepth=settings.depth if can_split else 0,
+        minInstancesPerNode=_MIN_LEAF_ROWS,
+        minWeightFractionPerNode=settings.min_leaf_weight / curvature if can_split else 0.0,
         featureSubsetStrategy=str(float(settings.feature_share)),
         subsamplingRate=settings.row_share,
-        seed=settings.seed,
-    ).setProbabilityCol("class_probabilities")
-
-
-@dataclass(frozen=True)
-class _Tree:
-    leaf_log_odds: list[float]
-    split_slots: list[int]
-
-
-def _describe_trees(model: GBTClassificationModel) -> tuple[_Tree, ...]:
-    """Read the trees from their description, Python's only view of them. MLlib's margin is half the log-odds."""
-    descriptions = _TREE_HEADING.split(model.toDebugString)[1:]
-    return tuple(
-        _Tree(
-            [2 * weight * float(value) for value in _LEAF_VALUE.findall(text)],
-            [int(slot) for slot in _SPLIT_FEATURE.findall(text)],
-        )
-        for text, weight in zip(descriptions, model.treeWeights, strict=True)
+        bootstrap=False,
     )
+    probability, step = _probability(_MARGIN), settings.batch_rounds * settings.learning_rate
+    error = F.col(label) - probability
+    weight = F.greatest(probability * (1 - probability), F.abs(error) * step / _MAX_MOVE, F.lit(1e-12))
+    rows = with_vector(train).select(label, VECTOR, F.lit(_initial_margin(counts)).alias(_MARGIN))
+    for number, done in enumerate(range(0, settings.rounds, settings.batch_rounds)):
+        if number % _BATCHES_PER_CHECKPOINT == 0:
+            rows = checkpoint(rows)
+        # MLlib adds the partition's number to the seed, so the seeds of batches lie far apart.
+        learner.setNumTrees(min(settings.batch_rounds, settings.rounds - done)).setSeed(settings.seed + (done << 32))
+        forest = learner.fit(rows.select(VECTOR, (error / weight).alias("newton_step"), weight.alias("curvature")))
+        batch = trees_of(forest, settings.learning_rate)
+        yield from batch
+        rows = add_trees(rows, batch, _MARGIN)
 
 
 @dataclass(frozen=True)
 class Booster:
-    """The first trees of a fitted model, with an `offset` to their log-odds.
+    """Scores a row by adding its `trees` to the log-odds `offset`.
 
-    `validation_auc` is the AUC at which early stopping chose them, if it did.
+    After early stopping, `validation_curve` has the AUC after every round until boosting stopped, and
+    `later_trees` are those of the rounds after the best, which take no part in scoring and are not saved.
     """
 
-    model: GBTClassificationModel
     features: tuple[str, ...]
-    trees: tuple[_Tree, ...]
-    offset: float = 0.0
-    validation_auc: float | None = None
+    offset: float
+    trees: tuple[Tree, ...] = ()
+    later_trees: tuple[Tree, ...] = ()
+    validation_curve: tuple[float | None, ...] = ()
 
     @classmethod
     def fit(
@@ -129,75 +136,63 @@ class Booster:
     ) -> Booster:
         """Boost on `train`, stopping early on `validation` if it is given and the settings have patience.
 
-        While patience has not run out within the rounds fitted, three times as many are fitted afresh.
+        The new rounds are evaluated whenever patience would run out if none of them were better.
         """
         counts = require_examples(train, label)
-
-        def grow(rounds: int) -> Booster:
-            model = _learner(settings.limited_to(rounds), label, counts).fit(with_vector(train))
-            return cls(model, train.names, _describe_trees(model))
-
-        # MLlib checkpoints its running predictions every few rounds, provided the session has a place for it.
-        shared_root(train.frame.sparkSession)
+        booster, growth = cls(train.names, _initial_margin(counts)), _grow(train, label, settings, counts)
         if validation is None or settings.patience is None:
-            return grow(settings.rounds)._centred(train, counts)
-        rounds = 4 * settings.patience
-        while True:
-            booster = grow(rounds)
-            measured = dict(booster.auc_by_round(validation, label).select(ROUND, "auc").collect())
-            curve = [measured.get(number + 1) for number in range(booster.rounds)]
-            best = best_round(curve, settings.patience)
-            if best + settings.patience <= booster.rounds:
-                break
-            if rounds >= settings.rounds:
-                _log.warning("Reached the limit of %d rounds before patience ran out; best is %d", booster.rounds, best)
-                break
-            rounds *= 3
-        return replace(booster, trees=booster.trees[:best], validation_auc=curve[best - 1])._centred(train, counts)
-
-    def _centred(self, train: FeatureFrame, counts: LabelCounts) -> Booster:
-        """Shift the log-odds so that the probabilities on `train` average to about its label rate.
-
-        MLlib does not start from that rate, and with a small learning rate takes hundreds of rounds to
-        reach it. The shift leaves the ranking, and so every AUC, as it is.
-        """
-        if not counts.has_both_classes:
-            return self
-        average = self.score(train).frame.agg(F.avg(PROBABILITY)).first()[0]
-        return replace(self, offset=_log_odds(counts.rate) - _log_odds(average))
+            return replace(booster, trees=tuple(growth))
+        curve: Curve = []
+        while len(curve) < (last := min(best_round(curve, settings.patience) + settings.patience, settings.rounds)):
+            booster = replace(booster, trees=(*booster.trees, *(next(growth) for _ in range(len(curve), last))))
+            curve += booster.auc_by_round(validation, label, after=len(curve))
+        best = best_round(curve, settings.patience)
+        if last < best + settings.patience:
+            _log.warning("Reached the limit of %d rounds before patience ran out; best is %d", last, best)
+        _log.info("Stopped after round %d; round %d is best, with a validation AUC of %s", last, best, curve[best - 1])
+        return cls(booster.features, booster.offset, booster.trees[:best], booster.trees[best:], tuple(curve))
 
     @property
     def rounds(self) -> int:
         return len(self.trees)
 
-    def _with_steps(self, matrix: FeatureFrame) -> DataFrame:
-        """The matrix's frame with `steps`: what each tree adds to the row's log-odds."""
+    @property
+    def validation_auc(self) -> float | None:
+        return self.validation_curve[self.rounds - 1] if self.validation_curve else None
+
+    def at_last_round(self) -> Booster:
+        """The booster as it was when boosting stopped."""
+        return replace(self, trees=self.trees + self.later_trees, later_trees=())
+
+    def _with_margin(self, matrix: FeatureFrame, rounds: int) -> DataFrame:
         if matrix.names != self.features:
             raise ValueError("The matrix does not have the features that the booster was fitted on")
-        leaves = F.slice(vector_to_array(F.col(_LEAVES)), 1, self.rounds).cast("array<int>")
-        leaf_log_odds = array_literal((tree.leaf_log_odds for tree in self.trees), "array<double>")
-        steps = F.zip_with(leaf_log_odds, leaves, lambda log_odds, leaf: log_odds[leaf])
-        return self.model.transform(with_vector(matrix)).select(*matrix.frame.columns, steps.alias("steps"))
+        return add_trees(with_vector(matrix).withColumn(_MARGIN, F.lit(self.offset)), self.trees[:rounds], _MARGIN)
 
     def score(self, matrix: FeatureFrame, output: str = PROBABILITY) -> FeatureFrame:
-        log_odds = F.aggregate("steps", F.lit(self.offset), lambda so_far, step: so_far + step)
-        scored = self._with_steps(matrix).withColumn(output, 1 / (1 + F.exp(-log_odds)))
-        return replace(matrix, frame=scored.drop("steps"))
-
-    def log_odds_by_round(self, matrix: FeatureFrame) -> DataFrame:
-        """One row per row and `round`, from 1: the carried columns and the `log_odds` up to that round."""
-        staged = self._with_steps(matrix).select(*matrix.carried, F.col("steps").alias("sums"))
-        # Running sums by doubling: after each step, every place has summed twice as many rounds before it.
-        for stride in (2**power for power in range((self.rounds - 1).bit_length())):
+        scored = self._with_margin(matrix, self.rounds)
+        return replace(matrix, frame=scored.select(*matrix.frame.columns, _probability(_MARGIN).alias(output)))
+
+    def _auc_of_block(self, matrix: FeatureFrame, label: str, after: int) -> Curve:
+        trees = self.trees[after : after + _ROUNDS_PER_EVALUATION]
+        staged = with_tree_outputs(self._with_margin(matrix, after), trees, "outputs")
+        staged = staged.select(label, F.array_prepend("outputs", F.col(_MARGIN)).alias("sums"))
+        # Running sums by doubling: after each step, every place has summed twice as many places before it.
+        for stride in (2**power for power in range(len(trees).bit_length())):
             doubled = f"transform(sums, (sum, i) -> sum + coalesce(get(sums, i - {stride}), 0D))"
             staged = staged.withColumn("sums", F.expr(doubled))
-        return unpack(staged, "sums", self.rounds).select(
-            *matrix.carried, (F.col(SLOT) + 1).alias(ROUND), (F.col(VALUE) + self.offset).alias(LOG_ODDS)
-        )
+        margins = unpack(staged, "sums", len(trees) + 1).where(F.col(SLOT) > 0)
+        measured = dict(exact_auc(margins, VALUE, label, [SLOT]).select(SLOT, "auc").collect())
+        return [measured.get(number + 1) for number in range(len(trees))]
+
+    def auc_by_round(self, matrix: FeatureFrame, label: str, after: int = 0) -> Curve:
+        """The exact AUC of the model cut off at each round from `after + 1` on; None if a class is absent.
 
-    def auc_by_round(self, matrix: FeatureFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-        """The exact AUC of the model cut off after each `round`, in each group of carried columns."""
-        return exact_auc(self.log_odds_by_round(matrix), LOG_ODDS, label, [*by, ROUND])
+        A job measures a block of rounds, so what it shuffles does not grow with the length of the model.
+        """
+        blocks = range(after, self.rounds, _ROUNDS_PER_EVALUATION)
+        spark = matrix.frame.sparkSession
+        return sum(map_concurrently(spark, lambda first: self._auc_of_block(matrix, label, first), blocks), [])
 
     def split_counts(self) -> dict[str, int]:
         """How often each feature is split on, unused ones included."""
@@ -206,33 +201,25 @@ class Booster:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the booster into a folder that does not hold one yet."""
-        self.model.save(f"{folder}/trees")
-        details = {"features": self.features, "rounds": self.rounds, "offset": self.offset, "auc": self.validation_auc}
+        save_trees(spark, self.trees, f"{folder}/trees")
+        details = {"features": self.features, "offset": self.offset, "validation_curve": self.validation_curve}
         Location(spark, f"{folder}/booster.json").write_text(json.dumps(details, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Booster:
-        model = GBTClassificationModel.load(f"{folder}/trees")
-        saved = json.loads(Location(spark, f"{folder}/booster.json").read_text())
-        trees = _describe_trees(model)[: saved["rounds"]]
-        return cls(model, tuple(saved["features"]), trees, saved["offset"], saved["auc"])
+        saved, trees = json.loads(Location(spark, f"{folder}/booster.json").read_text()), load_trees(f"{folder}/trees")
+        return cls(tuple(saved["features"]), saved["offset"], trees, (), tuple(saved["validation_curve"]))
 
 
 def best_round(curve: Sequence[float | None], patience: int) -> int:
     """The earliest round, from 1, with the highest AUC before `patience` rounds bring no better one.
 
-    If the AUC is undefined, nothing speaks for stopping and the last round is taken.
+    An AUC that is undefined is never better.
     """
-    if None in curve:
-        return len(curve)
     best = 0
     for place, auc in enumerate(curve):
         if place - best > patience:
             break
-        if auc > curve[best]:
+        if auc is not None and auc > curve[best]:
             best = place
     return best + 1
-
-
-def _log_odds(probability: float) -> float:
-    return math.log(probability / (1 - probability))

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.features import FeatureFrame
+from riskloom.functions.sql_text import quoted
+from riskloom.operators.features import FEATURES, FeatureFrame
+from riskloom.operators.ranking import with_equal_parts
 from riskloom.operators.reshape import ATTRIBUTE, SLOT, VALUE, slot_name, with_blank_cells
-from riskloom.operators.sketches import for_sketching, sketched_quantiles
+from riskloom.operators.sketches import sketch_quantiles
 
 PROBABILITY = "probability"
 DECISION_THRESHOLD = 0.5
@@ -33,6 +35,21 @@ def confusion(prediction: Column, label: str) -> list[Column]:
     ]
 
 
+def calibration(scored: DataFrame, label: str, id_column: str) -> DataFrame:
+    """The defaults and the probabilities in each `tenth` of the rows, ranked by probability and then by id."""
+    tenths = with_equal_parts(scored.select(id_column, label, PROBABILITY), [PROBABILITY, id_column], 10, "tenth")
+    low, high = F.min(PROBABILITY), F.max(PROBABILITY)
+    return tenths.groupBy("tenth").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col(label) == 1).alias("defaults"),
+        F.avg(label).alias("default_rate"),
+        low.alias("min_probability"),
+        # Rounding can put the mean of equal numbers beside them.
+        F.least(F.greatest(F.avg(PROBABILITY), low), high).alias("mean_probability"),
+        high.alias("max_probability"),
+    )
+
+
 def exact_auc(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: `positives`, `negatives`, and `auc`, the share of their pairs where the positive scores higher.
 
@@ -79,24 +96,26 @@ def sketched_auc_per_feature(table: FeatureFrame, label: str, error: float) -> D
     Each class is stood in for by evenly spaced quantiles of its values. These miss the class's
     distribution function by at most half of `error`, however skewed it is, and so does the AUC.
     """
-    points, value = math.ceil(2 / error), F.col(VALUE)
+    points = math.ceil(2 / error)
+    by_class = {
+        f"{slot} in class {value}": f"if({quoted(label)} = {value}, {FEATURES}[{slot}], NULL)"
+        for slot in range(len(table.names))
+        for value in (0, 1)
+    }
     shares = [(point + 0.5) / points for point in range(points)]
-    positive, negative = F.when(F.col(label) == 1, value), F.when(F.col(label) == 0, value)
-    stand_ins = F.concat(*(sketched_quantiles(side, shares, error / 4) for side in (positive, negative)))
-    sketches = FeatureFrame(for_sketching(table.frame), table.names).per_feature(
-        F.count(positive).alias("positive_rows"),
-        F.count(negative).alias("negative_rows"),
-        stand_ins.alias("stand_ins"),
-        name=ATTRIBUTE,
+    sketches = sketch_quantiles(FeatureFrame.compute(table.frame, by_class), shares, error / 4)
+    stand_ins = sketches.selectExpr(
+        f"int({SLOT} DIV 2) AS {SLOT}",
+        f"{SLOT} % 2 = 1 AS is_positive",
+        "value_count",
+        f"explode_outer(quantiles) AS {VALUE}",
     )
-    keys = [ATTRIBUTE, "positive_rows", "negative_rows"]
-    per_score = (
-        sketches.select(*keys, F.posexplode_outer("stand_ins").alias("point", VALUE))
-        .groupBy(*keys, VALUE)
-        .agg(
-            F.count_if(F.col("point") < points).alias("positives"),
-            F.count_if(F.col("point") >= points).alias("negatives"),
-        )
+    is_positive, feature = F.col("is_positive"), Window.partitionBy(SLOT)
+    sides = {"positive_rows": is_positive, "negative_rows": ~is_positive}
+    sizes = {name: F.max(F.when(side, F.col("value_count"))).over(feature) for name, side in sides.items()}
+    per_score = stand_ins.withColumns(sizes).groupBy(SLOT, *sides, VALUE).agg(
+        F.count_if(is_positive & F.isnotnull(VALUE)).alias("positives"),
+        F.count_if(~is_positive & F.isnotnull(VALUE)).alias("negatives"),
     )
-    estimates = _with_auc(_merge_runs(_with_ties(per_score), keys, VALUE))
-    return estimates.select(*keys, "auc").toDF(ATTRIBUTE, "positives", "negatives", "auc")
+    estimates = _with_auc(_merge_runs(_with_ties(per_score), [SLOT, *sides], VALUE))
+    return estimates.select(slot_name(table.names), *sides, "auc").toDF(ATTRIBUTE, "positives", "negatives", "auc")

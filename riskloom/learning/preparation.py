@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Row
@@ -14,7 +14,7 @@ from riskloom.operators.features import FEATURE, FeatureFrame
 from riskloom.operators.missing import SPARSE_PERCENT, is_dense
 from riskloom.operators.quantiles import exact_medians
 from riskloom.operators.reshape import VALUE
-from riskloom.operators.sketches import sketched_quantiles
+from riskloom.operators.sketches import sketch_quantiles
 
 _log = logging.getLogger(__name__)
 
@@ -103,8 +103,8 @@ class Preparation:
     ) -> Preparation:
         """Measure sparseness on all rows, and learn medians and scales where the carried `train_flag` is 1.
 
-        Medians are exact, which takes further passes. With a `median_error` in rank they are sketched
-        instead, and the table is read only once.
+        Medians are exact, which takes several further passes. With a `median_error` in rank they are
+        sketched in one.
         """
         train_value = F.when(F.col(train_flag) == 1, F.col(VALUE))
         aggregates = [
@@ -113,17 +113,16 @@ class Preparation:
             F.count(VALUE).alias("present"),
             _Moments.aggregate(train_value),
         ]
-        if median_error:
-            aggregates.append(sketched_quantiles(train_value, [0.5], median_error)[0].alias("median"))
         summary = table.per_feature(*aggregates).collect()
         dense = [row for row in summary if is_dense(row["rows"] - row["present"], row["rows"], sparse_percent)]
         moments = _Moments.by_feature(dense)
         if dropped := [name for name in table.names if name not in moments]:
             _log.info("Dropping features that are sparse or have no train value: %s", ", ".join(dropped))
+        train = table.where(F.col(train_flag) == 1).select(moments)
         if median_error:
-            medians = {row[FEATURE]: row["median"] for row in dense if row[FEATURE] in moments}
+            sketched = sketch_quantiles(train, [0.5], median_error).collect()
+            medians = {train.names[slot]: median for slot, _, (median,) in sketched}
         else:
-            train = table.where(F.col(train_flag) == 1)
             medians = exact_medians(train, {name: m.size for name, m in moments.items()})
         filled = {name: m.filled_to(dense[0]["train_rows"], medians[name]) for name, m in moments.items()}
         return cls(MedianImputer(medians), _scaler_for(filled))
@@ -132,6 +131,14 @@ class Preparation:
     def from_dict(cls, saved: dict) -> Preparation:
         return cls(MedianImputer(**saved["imputer"]), StandardScaler(**saved["scaler"]))
 
+    def select(self, features: Collection[str]) -> Preparation:
+        """The preparation of just these features."""
+        medians, means, deviations = (
+            {name: value for name, value in learned.items() if name in features}
+            for learned in (self.imputer.medians, self.scaler.means, self.scaler.deviations)
+        )
+        return Preparation(MedianImputer(medians), StandardScaler(means, deviations))
+
     def apply(self, table: FeatureFrame) -> FeatureFrame:
         medians, scaler = self.imputer.medians, self.scaler
         return table.select(medians).map(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -15,7 +16,8 @@ from riskloom.operators.features import FEATURES, FeatureFrame
 
 VECTOR = "feature_vector"
 
-_MIN_ROWS_PER_TASK = 5000
+_ROWS_WORTH_A_TASK = 2000
+_ROWS_OF_A_FULL_TASK = 50_000
 
 
 class Classifier(Protocol):
@@ -57,9 +59,10 @@ def require_examples(matrix: FeatureFrame, label: str) -> LabelCounts:
 def settle(matrix: FeatureFrame, keys: Sequence[str]) -> FeatureFrame:
     """Checkpoint a matrix for learning, in partitions and an order that follow from its keys alone.
 
-    MLlib draws its samples by position, so this is what makes the same data give the same model. And as
-    every task of every pass sends statistics of a fixed size, a small matrix gets few partitions.
+    MLlib draws its samples by position, so this is what makes the same data give the same model under any
+    settings. Every task of every scan sends statistics of a fixed size, so tasks grow in number and in size
+    alike until they are full.
     """
-    most = int(matrix.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, 1 + matrix.frame.count() // _MIN_ROWS_PER_TASK)
+    rows = matrix.frame.count()
+    partitions = 1 + max(math.isqrt(rows // _ROWS_WORTH_A_TASK), rows // _ROWS_OF_A_FULL_TASK)
     return replace(matrix, frame=matrix.frame.repartition(partitions, *keys).sortWithinPartitions(*keys)).checkpoint()

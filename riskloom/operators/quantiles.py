@@ -24,6 +24,7 @@ def exact_quantiles(
     """
     if counts is None:
         counts = dict(table.per_feature(F.count(VALUE)).collect())
+    table = table.select(counts)
     sizes = {slot: counts[name] for slot, name in enumerate(table.names) if counts.get(name)}
     places = {slot: [share * (size - 1) for share in shares] for slot, size in sizes.items()}
     ranks = {slot: [*map(math.floor, wanted), *map(math.ceil, wanted)] for slot, wanted in places.items()}

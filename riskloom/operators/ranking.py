@@ -1,12 +1,16 @@
-"""Top-k reports."""
+"""Ranking rows without putting all of them in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import array_literal
+from riskloom.workspace import materialise
+
 
 def top_per_group(
     frame: DataFrame, group: str, order: Sequence[Column | str], k: int, position: str = "position"
@@ -28,3 +32,16 @@ def _first_rows(
 ) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn(position, place).where(F.col(position) <= k)
+
+
+def with_equal_parts(frame: DataFrame, order: Sequence[str], parts: int, name: str) -> DataFrame:
+    """Add each row's part as `name`: `parts` times its rank from 0 under `order`, over the row count, rounded down.
+
+    Ranges of the order are ranked side by side, and each then adds the number of rows in the ranges before it.
+    """
+    ranged = materialise(frame, "unranked").repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+    ranged = materialise(ranged, "ranges")
+    sizes = dict(ranged.groupBy(name).count().collect())
+    *before, rows = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0)
+    rank = array_literal(before, "bigint")[F.col(name)] + F.row_number().over(Window.partitionBy(name).orderBy(*order))
+    return ranged.withColumn(name, rank - 1).withColumn(name, F.expr(f"int({parts} * {name} DIV {max(rows, 1)})"))

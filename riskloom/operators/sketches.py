@@ -1,34 +1,65 @@
-"""Approximate aggregates of bounded size, which need one pass and shuffle no values."""
+"""Approximate aggregates of bounded size, which need one pass and shuffle no values.
+
+Every task sketches all columns of its rows in a single aggregate. The tasks' sketches are merged in two levels,
+first within a few dozen lanes and then by column, so no task receives those of the whole scan.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import array_of
+from riskloom.functions.sql_text import array_literal, quoted
+from riskloom.operators.columns import floating_columns
+from riskloom.operators.features import FEATURES, FeatureFrame
+from riskloom.operators.reshape import SLOT, VALUE, slot_name, unpack, with_blank_cells
 
+# Few enough for Spark to merge them in memory even if they all meet in one task.
+_LANES = 64
 # 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 KB per column.
 _REGISTER_BITS = 14
+# A KLL sketch of size k misses a rank by about 0.6 / k, so this many times 1 / k is six deviations.
+_RANK_MARGIN = 4
+_SMALLEST_KLL, _LARGEST_KLL = 8, 65535
 
 
-def sketched_quantiles(value: Column, shares: Sequence[float], rank_error: float) -> Column:
-    """An aggregate: for each share, a value whose rank is within `rank_error` of it; null without values."""
-    return F.percentile_approx(value, F.expr(array_of(map(repr, shares), "double")), math.ceil(2 / rank_error))
+def _by_lane(frame: DataFrame, aggregates: Sequence[str]) -> DataFrame:
+    """For each SQL aggregate as a `slot`: its `value` in every lane, and a blank row in case there are none."""
+    lanes = frame.groupBy((F.spark_partition_id() % _LANES).alias("lane"))
+    sketches = lanes.agg(F.expr(f"array({', '.join(aggregates)}) AS sketches"))
+    return with_blank_cells(unpack(sketches, "sketches", len(aggregates)), len(aggregates))
 
 
-def sketched_distinct(value: str) -> str:
-    """A SQL aggregate: the HyperLogLog estimate of the distinct non-null values of a SQL expression.
+def sketch_quantiles(table: FeatureFrame, shares: Sequence[float], rank_error: float) -> DataFrame:
+    """For each feature's `slot`: its exact `value_count`, and `quantiles` whose ranks are within `rank_error`.
 
-    Hashing first admits doubles and the empty string, which the sketch would refuse or ignore.
+    They are null without values. The sketch is randomised, so beyond a few thousand values they vary between runs.
     """
-    return f"hll_sketch_estimate(hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS}))"
+    size = max(math.ceil(_RANK_MARGIN / rank_error), _SMALLEST_KLL)
+    if size > _LARGEST_KLL:
+        raise ValueError(f"A sketch cannot promise a rank error below {_RANK_MARGIN / _LARGEST_KLL:.2g}")
+    sketches = [f"kll_sketch_agg_double({FEATURES}[{slot}], {size})" for slot in range(len(table.names))]
+    merged = _by_lane(table.frame, sketches).groupBy(SLOT).agg(F.expr(f"kll_merge_agg_double({VALUE}, {size}) AS sketch"))
+    count = F.kll_sketch_get_n_double("sketch")
+    quantiles = F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", array_literal(shares, "double")))
+    return merged.select(SLOT, count.alias("value_count"), quantiles.alias("quantiles"))
+
+
+def estimate_distinct(frame: DataFrame) -> DataFrame:
+    """Each column's exact `value_count` and a HyperLogLog `distinct_estimate`, by `attribute`."""
+    floating = floating_columns(frame)
 
+    def measures(name: str) -> str:
+        # Adding zero turns -0.0 into 0.0. Hashing admits doubles and the empty string, which the sketch would not.
+        value = f"{quoted(name)} + 0D" if name in floating else quoted(name)
+        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"
+        return f"struct(count({value}) AS size, {sketch} AS sketch)"
 
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """Bound the number of tasks by the cluster instead of the data, since one task merges all their sketches."""
-    spark = frame.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    return frame.coalesce(tasks)
+    merged = _by_lane(frame, list(map(measures, frame.columns))).groupBy(SLOT).agg(
+        F.expr(f"coalesce(sum({VALUE}.size), 0) AS value_count"),
+        F.expr(f"hll_sketch_estimate(hll_union_agg({VALUE}.sketch)) AS distinct_estimate"),
+    )
+    return merged.select(slot_name(frame.columns), "value_count", "distinct_estimate")

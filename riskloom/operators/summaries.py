@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quoted, text_literal
-from riskloom.operators.columns import floating_columns, numeric_columns
+from riskloom.operators.columns import numeric_columns
 from riskloom.operators.features import FeatureFrame
 from riskloom.operators.outliers import Fences
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles
 from riskloom.operators.reshape import ATTRIBUTE, VALUE, small_frame
-from riskloom.operators.sketches import for_sketching, sketched_distinct, sketched_quantiles
+from riskloom.operators.sketches import sketch_quantiles
 
 
 def describe(table: FeatureFrame) -> DataFrame:
@@ -34,15 +34,13 @@ def describe_by_sketch(table: FeatureFrame, rank_error: float) -> DataFrame:
 
     `outlier_count` is exact for the fences around the quartiles that are returned.
     """
-    sketch = sketched_quantiles(F.col(VALUE), QUARTILES, rank_error)
-    merged = FeatureFrame(for_sketching(table.frame), table.names)
-    rows = merged.per_feature(F.count(VALUE), F.min(VALUE), F.max(VALUE), sketch).collect()
-    quartiles = {name: found or [None] * 3 for name, *_, found in rows}
+    sketched = sketch_quantiles(table, QUARTILES, rank_error).collect()
+    quartiles = {table.names[slot]: found or [None] * 3 for slot, _, found in sketched}
     fences = Fences.around({name: (q1, q3) for name, (q1, _, q3) in quartiles.items()})
-    outliers = dict(table.per_feature(F.count_if(fences.is_outlier(table.names))).collect())
+    rows = table.per_feature(F.count(VALUE), F.min(VALUE), F.max(VALUE), F.count_if(fences.is_outlier(table.names)))
     return small_frame(
         table.frame.sparkSession,
-        [(name, count, low, *quartiles[name], high, outliers[name]) for name, count, low, high, _ in rows],
+        [(name, count, low, *quartiles[name], high, outliers) for name, count, low, high, outliers in rows.collect()],
         f"{ATTRIBUTE} string, value_count bigint,"
         "min double, p25 double, p50 double, p75 double, max double, outlier_count bigint",
     )
@@ -55,18 +53,6 @@ def value_shares(frame: DataFrame, column: str) -> DataFrame:
     return counts.withColumn("share", F.try_divide("row_count", F.lit(values.count())))
 
 
-def estimate_distinct(frame: DataFrame) -> DataFrame:
-    """Each column's exact `value_count` and a HyperLogLog `distinct_estimate`, without shuffling any value."""
-    floating = floating_columns(frame)
-
-    def measures(name: str) -> dict[str, str]:
-        # Adding zero turns -0.0 into 0.0.
-        value = f"{quoted(name)} + 0D" if name in floating else quoted(name)
-        return {"value_count": f"count({quoted(name)})", "distinct_estimate": sketched_distinct(value)}
-
-    return _measure_columns(for_sketching(frame), measures)
-
-
 def control_totals(frame: DataFrame) -> DataFrame:
     """Figures that show whether a copy of a table is faithful.
 

@@ -17,7 +17,7 @@ from riskloom.operators.missing import is_kept, missing_counts, with_percentages
 from riskloom.operators.ranking import top_per_group
 from riskloom.operators.reshape import ATTRIBUTE, VALUE, small_frame, stack, union_all
 from riskloom.operators.stacking import require_all_rows, unmatched_columns
-from riskloom.operators.summaries import estimate_distinct
+from riskloom.operators.sketches import estimate_distinct
 from riskloom.plans.applications import (
     APPLICATION_TABLES,
     clean_applications,

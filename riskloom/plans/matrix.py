@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from riskloom.operators.correlation import label_correlation
 from riskloom.operators.features import FEATURE, FEATURES, FeatureFrame
 from riskloom.operators.missing import with_percentages
 from riskloom.operators.reshape import ATTRIBUTE, SLOT, VALUE, slot_name
-from riskloom.operators.sketches import sketched_quantiles
+from riskloom.operators.sketches import sketch_quantiles
 from riskloom.plans.applications import NOT_FEATURES, read_applications
 from riskloom.plans.exploration import NOTICEABLE_CORRELATION
 from riskloom.plans.feature_table import build_feature_table
@@ -59,9 +60,16 @@ class ModelData:
         held_out = (F.col(IS_TRAIN) == 1) & in_holdout(APPLICANT)
         return cls(table, preparation, preparation.apply(table).carrying(**{IS_HOLDOUT: held_out}))
 
-    def for_learning(self) -> ModelData:
-        """With the matrix checkpointed too, since a learner reads it over and over."""
-        return replace(self, matrix=settle(self.matrix, APPLICATION_KEY))
+    def for_learning(self, sampled: bool = True) -> ModelData:
+        """With the matrix checkpointed too, since a learner reads it over and over.
+
+        Only a matrix whose rows will be `sampled` needs the shuffle that puts them in a repeatable order.
+        """
+        return replace(self, matrix=settle(self.matrix, APPLICATION_KEY) if sampled else self.matrix.checkpoint())
+
+    def select(self, features: Collection[str]) -> ModelData:
+        """With a matrix and a preparation of just these features."""
+        return ModelData(self.table, self.preparation.select(features), self.matrix.select(features))
 
     @property
     def train(self) -> FeatureFrame:
@@ -137,9 +145,9 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Each engineered feature's train median from a sketch, taken in the pass that computes the features."""
-    median = sketched_quantiles(F.col(VALUE), [0.5], rank_error)[0]
     train = train_rows(build_feature_table(spark, data_dir))
-    return train.per_feature(F.count(VALUE).alias("value_count"), median.alias("median"))
+    sketched = sketch_quantiles(train, [0.5], rank_error)
+    return sketched.select(slot_name(train.names, FEATURE), "value_count", F.col("quantiles")[0].alias("median"))
 
 
 def _application_numbers(spark: SparkSession, data_dir: str) -> FeatureFrame:

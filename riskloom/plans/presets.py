@@ -29,10 +29,3 @@ ENSEMBLE = BoostingSettings(
     patience=100,
 )
 ENSEMBLE_FOLDS = 5
-
-# Every round costs a pass over the data for each level of its tree. Jobs that stop early therefore take a
-# `round_limit`, which is this unless given; None lets them run to the end of their preset.
-DEFAULT_ROUND_LIMIT = 25
-
-# A parameter search fits a booster for every trial and fold, so its own default is lower still.
-SEARCH_ROUND_LIMIT = 15

@@ -6,18 +6,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom.learning.boosting import Booster, BoostingSettings, best_round
 from riskloom.learning.cross_validation import FoldEnsemble, Folds
 from riskloom.learning.forest import Forest
 from riskloom.learning.logistic import LogisticModel
-from riskloom.learning.search import propose
-from riskloom.learning.tree import EntropyTree, predict_classes
-from riskloom.learning.vectors import settle, with_vector
+from riskloom.learning.metrics import calibration
+from riskloom.learning.search import propose, search_settings
+from riskloom.learning.tree import EntropyTree
+from riskloom.learning.vectors import settle
+from riskloom.operators.features import FeatureFrame
 from tests.support.comparing import auc_by_pairs
-from tests.support.frames import column_of, feature_frame, newton_logistic
+from tests.support.frames import column_of, feature_frame, newton_logistic, setting
 
 ROWS, FITTED = 4500, 3000
 NAMES = ("strong", "flag", "noise", "coarse", "constant")
@@ -92,6 +93,35 @@ def test_a_settled_matrix_gives_the_same_model_whatever_its_row_order(matrix, na
     np.testing.assert_array_equal(*scores)
 
 
+def many_rows(spark, rows):
+    draws = spark.range(rows).selectExpr("id", *(f"pmod(xxhash64(id, {n}), 9973) / 9973D AS u{n}" for n in range(4)))
+    labelled = draws.selectExpr("*", "int(u3 < 1 / (1 + exp(6 - 4 * u0 - 2 * u1))) AS y")
+    return FeatureFrame.of_columns(labelled, ["u0", "u1", "u2"], ["id", "y"])
+
+
+@pytest.mark.parametrize("name", ["forest", "booster"])
+def test_the_number_of_shuffle_partitions_changes_no_score(spark, name):
+    rows, scores = many_rows(spark, 30_000), []
+    for partitions in ("2", "11"):
+        with setting(spark, "spark.sql.shuffle.partitions", partitions):
+            scores.append(probabilities(LEARNERS[name](settle(rows, ["id"])), rows))
+    np.testing.assert_array_equal(*scores)
+
+
+def test_boosted_probabilities_are_right_in_every_tenth(spark):
+    rows = many_rows(spark, 40_000)
+    settings = BoostingSettings(rounds=200, learning_rate=0.02, max_depth=3, row_share=0.8, min_leaf_weight=10)
+    unseen = Booster.fit(rows.where(F.col("id") < 20_000), "y", settings).score(rows.where(F.col("id") >= 20_000))
+    tenths = calibration(unseen.frame, "y", "id").toPandas().sort_values("tenth")
+    predicted = tenths["mean_probability"]
+    assert tenths["row_count"].tolist() == [2000] * 10 and predicted.iloc[0] < 0.015
+    assert (abs(tenths["default_rate"] - predicted) < 4 * np.sqrt(predicted * (1 - predicted) / 2000)).all()
+
+
+def test_a_forest_is_fully_grown_unless_limited(matrix):
+    assert max(tree.depth for tree in Forest.fit(matrix, "y", trees=3).model.trees) > 10
+
+
 def test_nothing_is_learned_from_shuffled_labels(spark):
     shuffled = np.random.default_rng(0).permutation(Y)
     matrix = matrix_of(spark, shuffled)
@@ -122,9 +152,11 @@ def test_the_tree_is_the_one_that_an_exhaustive_search_grows(spark):
     np.testing.assert_allclose(scores, grow_by_brute_force(coarse, Y, 3))
 
 
-def test_classes_can_be_predicted_from_a_single_class(spark):
-    negatives = matrix_of(spark, np.zeros(ROWS))
-    assert predict_classes(fitted(negatives), held_out(negatives), "y").where("prediction = 0").count() == ROWS - FITTED
+def test_the_tree_finds_a_cut_among_values_that_outliers_have_squeezed_together(spark):
+    incomes = np.append(np.linspace(1, 2, 3197), [1e4] * 3)
+    labels = (incomes > 1.75).astype(int)
+    matrix = feature_frame(spark, {"income": (incomes - np.median(incomes)) / incomes.std()}, y=labels)
+    assert auc_by_pairs(labels, probabilities(EntropyTree.fit(matrix, "y", max_depth=1), matrix)) > 0.97
 
 
 def test_logistic_weights_are_those_of_newtons_method(matrix):
@@ -133,17 +165,35 @@ def test_logistic_weights_are_those_of_newtons_method(matrix):
     assert list(coefficients.values()) == pytest.approx(newton_logistic(X, Y, 0.01), abs=1e-6)
 
 
-def test_a_booster_without_its_offset_scores_as_mllib_does(matrix, booster):
-    native = booster.model.transform(with_vector(matrix)).select("id", vector_to_array(F.col("class_probabilities"))[1])
-    expected = [probability for _, probability in sorted(native.collect())]
-    np.testing.assert_allclose(probabilities(replace(booster, offset=0.0), matrix), expected)
+def test_every_round_takes_a_shrunken_newton_step_from_the_label_rate(matrix):
+    flag, rate = matrix.select(["flag"]), Y.mean()
+    settings = BoostingSettings(rounds=12, learning_rate=0.1, max_depth=1, batch_step=0)
+    margins = np.full(ROWS, np.log(rate / (1 - rate)))
+    for _ in range(settings.rounds):
+        p = 1 / (1 + np.exp(-margins))
+        for side in (X[:, 1] < 0, X[:, 1] > 0):
+            margins[side] += 0.1 * (Y - p)[side].sum() / (p * (1 - p))[side].sum()
+    np.testing.assert_allclose(probabilities(Booster.fit(flag, "y", settings), flag), 1 / (1 + np.exp(-margins)))
+
+
+@pytest.mark.parametrize("weight", [30, 100, 1000])
+def test_every_leaf_has_the_least_weight_however_few_rows_there_are(matrix, weight):
+    one_tree = Booster.fit(matrix, "y", replace(QUICK, rounds=1, max_depth=6, min_leaf_weight=weight))
+    _, leaf_rows = np.unique(probabilities(one_tree, matrix), return_counts=True)
+    assert leaf_rows.min() * Y.var() >= weight if weight < 1000 else len(leaf_rows) == 1
 
 
-def test_the_auc_of_a_round_is_that_of_the_booster_cut_off_there(matrix, booster):
-    curve = dict(booster.auc_by_round(held_out(matrix), "y").select("round", "auc").collect())
-    cut_off = {n: replace(booster, trees=booster.trees[:n]) for n in range(1, QUICK.rounds + 1)}
-    expected = {n: auc_by_pairs(Y[FITTED:], probabilities(model, held_out(matrix))) for n, model in cut_off.items()}
-    assert curve == pytest.approx(expected)
+def test_a_leaf_budget_is_rounded_up_to_whole_levels():
+    assert [replace(QUICK, max_depth=7, max_leaves=leaves).depth for leaves in (32, 40, 500, None)] == [5, 6, 7, 7]
+
+
+def test_the_auc_of_a_round_is_that_of_the_booster_cut_off_there(matrix):
+    booster = Booster.fit(fitted(matrix), "y", replace(QUICK, rounds=50, learning_rate=0.01, row_share=0.5))
+    curve = booster.auc_by_round(held_out(matrix), "y")
+    for number in (1, 2, 21, 40, 41, 50):
+        scores = probabilities(replace(booster, trees=booster.trees[:number]), held_out(matrix))
+        assert curve[number - 1] == pytest.approx(auc_by_pairs(Y[FITTED:], scores))
+    assert booster.auc_by_round(held_out(matrix), "y", after=33) == pytest.approx(curve[33:])
 
 
 @pytest.mark.parametrize(
@@ -152,7 +202,7 @@ def test_the_auc_of_a_round_is_that_of_the_booster_cut_off_there(matrix, booster
         ([0.6, 0.7, 0.7, 0.7], 5, 2),
         ([0.7, 0.6, 0.8], 2, 3),
         ([0.7, 0.6, 0.6, 0.8], 2, 1),
-        ([None, None, None], 1, 3),
+        ([None, None, None], 1, 1),
     ],
 )
 def test_the_best_round_is_the_earliest_before_patience_runs_out(curve, patience, best):
@@ -162,15 +212,17 @@ def test_the_best_round_is_the_earliest_before_patience_runs_out(curve, patience
 def test_boosting_goes_on_while_it_improves_and_stops_when_it_does_not(matrix):
     settings = BoostingSettings(rounds=1000, learning_rate=0.3, max_depth=2, patience=1)
     on_itself = Booster.fit(fitted(matrix), "y", settings.limited_to(10), fitted(matrix))
-    assert on_itself.rounds > 4 * settings.patience
+    unstopped = Booster.fit(fitted(matrix), "y", settings.limited_to(10)).auc_by_round(fitted(matrix), "y")
+    assert on_itself.rounds == best_round(unstopped, settings.patience) > 1 + settings.patience
+    assert on_itself.validation_curve == pytest.approx(unstopped[: on_itself.rounds + 1])
     stopped = Booster.fit(fitted(matrix), "y", settings, held_out(matrix))
-    assert stopped.rounds < stopped.model.getNumTrees <= 12
+    assert stopped.rounds + 1 == len(stopped.validation_curve) == stopped.at_last_round().rounds <= 12
     assert stopped.validation_auc == pytest.approx(auc_by_pairs(Y[FITTED:], probabilities(stopped, held_out(matrix))))
 
 
 def test_split_counts_cover_every_split(booster):
     counts = booster.split_counts()
-    assert sum(counts.values()) == (booster.model.totalNumNodes - booster.rounds) // 2
+    assert sum(counts.values()) == sum(tree.model.numNodes() // 2 for tree in booster.trees)
     assert counts["constant"] == 0 and max(counts, key=counts.get) == "strong"
 
 
@@ -191,7 +243,7 @@ def test_an_ensemble_averages_its_members_and_validates_out_of_fold(matrix):
     np.testing.assert_allclose(scored["probability"], members.mean(axis=1))
     out_of_fold = ensemble.score_out_of_fold(folds).toPandas().sort_values("id")
     np.testing.assert_allclose(out_of_fold["probability"], members[np.arange(ROWS), scored["fold"]])
-    ends = ensemble.learning_curves(folds).toPandas().sort_values("round").groupby("fold").last()
+    ends = ensemble.learning_curves(folds).where("is_best").drop("is_best").toPandas().set_index("fold")
     for fold, member in enumerate(ensemble.boosters):
         sides = (scored["fold"] != fold, scored["fold"] == fold)
         expected = [member.rounds, *(auc_by_pairs(Y[side], members[side, fold]) for side in sides)]
@@ -204,3 +256,10 @@ def test_the_search_closes_in_on_an_optimum():
     for _ in range(8):
         seen += propose(seen, [-np.sum((point - optimum) ** 2) for point in seen], 3, random)
     assert min(np.linalg.norm(point - optimum) for point in seen) < 0.12
+
+
+def test_the_search_beats_a_start_whose_trees_are_too_shallow_for_an_interaction(spark):
+    matrix = matrix_of(spark, Y ^ (X[:, 1] > 0))
+    bad = BoostingSettings(rounds=200, learning_rate=0.2, max_depth=1, min_leaf_weight=60, patience=2)
+    first, *others = search_settings(Folds.stratified(fitted(matrix), "id", "y", 2), bad, waves=1, wave_size=3)
+    assert first.settings == bad and max(trial.auc for trial in others) > first.auc + 0.02

@@ -78,6 +78,8 @@ def test_streamed_scores_equal_batch_scores_and_later_applicants_find_their_hist
     newcomers = [HOT_APPLICANT, 10**9, *(row["sk_id_curr"] for row in tables["application_train"][5:40])]
     late = [form | {"sk_id_curr": key} for key in newcomers]
     write_file(tmp_path / "in" / "application_test.parquet" / "late.parquet", "application_test", late)
+    again = [*tables["application_test"][:5], *late[:2], *late[:2]]
+    write_file(tmp_path / "in" / "application_test.parquet" / "redelivered.parquet", "application_test", again)
     scores = run().collect()
     assert sorted(row[0] for row in scores) == sorted(row["sk_id_curr"] for row in tables["application_test"] + late)
     for key, streamed, batch in scores:
