@@ -19,6 +19,7 @@ from riskloom.plans import (
     matrix,
     payments,
     previous,
+    refresh,
     scoring,
     validation,
 )
@@ -80,6 +81,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         feature_table.applicant_feature_table,
         feature_table.exploratory_feature_table,
         incremental.incremental_card_rollup,
+        refresh.bureau_delivery_refresh,
         matrix.model_matrix,
         matrix.exploratory_model_matrix,
         matrix.assemble_features,
@@ -105,8 +107,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         boosters.saved_model_scoring,
         boosters.feature_importance,
         boosters.select_by_importance,
+        boosters.selected_feature_scores,
         scoring.score_applicants,
         scoring.out_of_fold_scores,
+        scoring.score_calibration,
         scoring.fold_learning_curves,
         scoring.exploratory_scores,
         scoring.boost_parameter_search,

@@ -49,15 +49,22 @@ def status_by_loan(reports: DataFrame) -> DataFrame:
     )
 
 
-def read_loans_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_status(loans: DataFrame, reports: DataFrame) -> DataFrame:
     """Every bureau loan with its status measures, which are null for a loan without monthly reports."""
-    loans, reports = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
     return loans.join(status_by_loan(reports), BUREAU_LOAN, "left")
 
 
+def read_loans_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_status(*read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values())
+
+
 def bureau_block(spark: SparkSession, data_dir: str, variant: Variant) -> FeatureFrame:
     """Months rolled up to loans, and loans to one row per applicant."""
-    loans = read_loans_with_status(spark, data_dir)
+    return roll_up_loans(read_loans_with_status(spark, data_dir), variant)
+
+
+def roll_up_loans(loans: DataFrame, variant: Variant) -> FeatureFrame:
+    """One row per applicant, from loans that have their status measures."""
     if variant == Variant.STANDARD:
         segments = (ACTIVE_LOANS, CLOSED_LOANS)
     else:
