@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from riskloom.jobs import JOBS
@@ -35,28 +35,28 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=type(default), default=default, help=_SHOW_DEFAULT)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Run one of the lending jobs on Spark.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder of the input tables, as Parquet or headed CSV")
+        command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--result", help="publish the returned rows here as Parquet instead of showing some")
         _add_job_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     name, destination = options.pop("job"), options.pop("result")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     try:
-        result = JOBS[name](build_session(f"riskloom {name}"), **options)
+        result = jobs[name](build_session(f"riskloom {name}"), options.pop("data_dir"), **options)
     except FileNotFoundError as missing:
         raise SystemExit(f"riskloom: {missing}") from missing
     if destination:

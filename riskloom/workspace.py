@@ -23,8 +23,8 @@ _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder. The folder also
-    becomes the session's checkpoint directory if it has none, which MLlib needs to cut long lineages.
+    Only a single-machine session may leave it unset, and then gets a folder that goes when it ends.
+    The folder also becomes the session's checkpoint directory if it has none.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -32,6 +32,7 @@ def shared_root(spark: SparkSession) -> str:
         if not _SINGLE_MACHINE_MASTER.fullmatch(context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="riskloom-")
+        Location(spark, root).remove_at_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
