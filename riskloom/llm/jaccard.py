@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, distinct, lists, pack, rolling_hashes, run_bounds, scramble, unpack
@@ -160,20 +160,33 @@ def _first_reachable(links: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """Edges between the tile's nodes that connect exactly what its verified links connect."""
+def _verified_links(similarity: Similarity, tile: pa.Table) -> np.ndarray:
+    """Which of a tile's sets link. Only those that the filters leave a candidate are compared whole."""
     shingles, bounds = unpack(tile["shingles"], np.uint64)
     sets = np.split(shingles, bounds[1:-1])
-    candidates = candidate_pairs(similarity, sets, list(tile["prefix"].to_numpy()))
-    involved = np.flatnonzero(candidates.any(axis=0))
-    nodes = roots = tile["node"].to_numpy()[involved]
+    links = candidate_pairs(similarity, sets, list(tile["prefix"].to_numpy()))
+    involved = np.flatnonzero(links.any(axis=0))
     if len(involved):
         shared, sizes = _intersections([sets[row] for row in involved]), np.diff(bounds)[involved]
-        similar = similarity.holds(shared, np.add.outer(sizes, sizes) - shared)
-        roots = nodes[_first_reachable(candidates[np.ix_(involved, involved)] & similar)]
+        links[np.ix_(involved, involved)] &= similarity.holds(shared, np.add.outer(sizes, sizes) - shared)
+    return links
+
+
+def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Edges between the tile's nodes that connect exactly what its links connect."""
+    nodes = tile["node"].to_numpy()
+    roots = nodes[_first_reachable(_verified_links(similarity, tile))]
     return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
+def _count_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """The rows that each set links to. A pair counts in the first cell that it shares, in the tile of its blocks."""
+    blocks, facing = tile["block"].to_numpy(), tile["facing"].to_numpy()
+    belongs_here = np.equal.outer(facing, blocks) & (_intersections(list(tile["earlier_cells"].to_numpy())) == 0)
+    counts = (_verified_links(similarity, tile) & belongs_here) @ tile["copies"].to_numpy()
+    return pa.table({"digest": tile["digest"], "links": counts})
+
+
 @dataclass(frozen=True)
 class _Tiling:
     """Deals the members of cells into blocks of about `block_load` shingles, and links tiles of one or two blocks."""
@@ -189,8 +202,8 @@ class _Tiling:
         """A row for each cell and document in it, with the number of blocks that the cell needs."""
         load = F.least(F.greatest("n_shingles", F.lit(_LEAST_LOAD)), F.lit(self.block_load // 2))
         postings = self.sets.select("doc_id", load.alias("load"), F.explode("prefix").alias("shingle"))
-        met = with_group_statistics(postings, ["shingle"], "doc_id", cell=(F.min, "doc_id"), last=(F.max, "doc_id"))
-        members = store(met.where("cell < last").select("cell", "doc_id", "load").distinct())
+        met = with_group_statistics(postings, ["shingle"], "doc_id", cell=(F.min, "doc_id"), holders=(F.sum, F.lit(1)))
+        members = store(met.where("holders > 1").groupBy("cell", "doc_id").agg(F.max("load").alias("load")))
         sized = with_group_statistics(members, ["cell"], "doc_id", total=(F.sum, "load"))
         return store(sized.select(*members.columns, self._blocks("total").alias("blocks")))
 
@@ -222,14 +235,20 @@ class _Tiling:
         tiles = f"transform({partners}, other -> greatest(block, other) * strays + least(block, other)) AS tiles"
         return self._link(dealt.selectExpr("cell", "doc_id", "node", tiles))
 
+    def count_links(self, members: DataFrame) -> DataFrame:
+        """Parts of the number of `links` of each `digest`, from the tiles of all pairs of blocks."""
+        before = Window.partitionBy("doc_id").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+        filled = members.withColumn("earlier_cells", F.collect_list("cell").over(before)).join(self.sets, "doc_id")
+        placed = filled.selectExpr(
+            "*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS facing"
+        )
+        tiles = placed.groupBy("cell", F.least("block", "facing"), F.greatest("block", "facing"))
+        similarity = self.similarity
+        return tiles.applyInArrow(lambda tile: _count_tile(similarity, tile), "digest binary, links bigint")
+
 
-def _roots(signed: DataFrame, similarity: Similarity, block_load: int, store: Store) -> DataFrame:
+def _roots(tiling: _Tiling, members: DataFrame, copies: DataFrame, store: Store) -> DataFrame:
     """The smallest document, `root`, that each other linked document, `node`, reaches."""
-    linkable = signed.where("digest IS NOT NULL")
-    equal = with_group_statistics(linkable.select("digest", "doc_id"), ["digest"], "doc_id", root=(F.min, "doc_id"))
-    copies = store(equal.where("doc_id > root"))
-    tiling = _Tiling(similarity, store(linkable.join(copies, ["doc_id", "digest"], "anti").drop("digest")), block_load)
-    members = tiling.members(store)
     edges = tiling.link_within_blocks(members).unionByName(copies.selectExpr("doc_id AS node", "root"))
     roots = connected_components(edges, store)
     crowded = members.where("blocks > 1")
@@ -241,16 +260,36 @@ def _roots(signed: DataFrame, similarity: Similarity, block_load: int, store: St
     return roots if further.isEmpty() else connected_components(roots.unionByName(further), store)
 
 
+def _distinct_sets(signed: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each different set that may link, under its smallest id, and that id as the `root` of all that have it."""
+    linkable, keys = signed.where("digest IS NOT NULL"), ["doc_id", "digest"]
+    statistics = {"root": (F.min, "doc_id"), "copies": (F.sum, F.lit(1))}
+    copies = store(with_group_statistics(linkable.select(keys), ["digest"], "doc_id", **statistics))
+    return store(linkable.join(copies.where("doc_id = root"), keys).dropDuplicates(keys).drop("root")), copies
+
+
+def _with_link_counts(signed: DataFrame, counted: DataFrame) -> DataFrame:
+    """A row links to the other rows of its own set, and to all those that were counted for the set."""
+    rows = signed.selectExpr("doc_id", "n_shingles", "digest", "1L AS links")
+    parts = rows.where("digest IS NOT NULL").unionByName(counted, allowMissingColumns=True)
+    summed = with_group_statistics(parts, ["digest"], "doc_id", reached=(F.sum, "links")).where("doc_id IS NOT NULL")
+    alone = rows.where("digest IS NULL").withColumn("reached", F.col("links"))
+    return summed.unionByName(alone).selectExpr("doc_id", "n_shingles", "reached - 1 AS n_links")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
     block_shingles: int = 1 << 19,
 ) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and as `component_id` the smallest id that its links reach.
 
-    No link is missed. A task compares about `block_shingles` shingles with as many others at a time.
+    No link is missed. A task compares about `block_shingles` shingles with as many others at a time. To
+    `count_links` adds `n_links`, the number of other rows that a row links to directly. That has to verify every
+    link, so its cost grows with the square of a crowd of different near copies, although no task does.
 
     A null, empty or wordless text has no shingles and links with nothing. Texts are read whole, however long.
     Rows without an id are left out. Rows that repeat an id each get a row, and are in one component. Other
@@ -260,6 +299,12 @@ def near_duplicate_groups(
     keys_of, sign = partial(_all_shingles, similarity), partial(_sign, similarity)
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         signed = store(map_with_key_counts(texts, keys_of, _BYTES_PER_WORD, sign, _SIGNATURE, store))
-        roots = _roots(signed, similarity, block_shingles, store).withColumnRenamed("node", "doc_id")
-        groups = signed.join(roots, "doc_id", "left")
-        return materialise(groups.selectExpr("doc_id", "n_shingles", "nvl(root, doc_id) AS component_id"), "groups")
+        sets, copies = _distinct_sets(signed, store)
+        tiling = _Tiling(similarity, sets, block_shingles)
+        members = tiling.members(store)
+        roots = _roots(tiling, members, copies, store).withColumnRenamed("node", "doc_id")
+        rows = signed.select("doc_id", "n_shingles")
+        if count_links:
+            rows = _with_link_counts(signed, store(tiling.count_links(members)))
+        groups = rows.join(roots, "doc_id", "left").selectExpr(*rows.columns, "nvl(root, doc_id) AS component_id")
+        return materialise(groups, "groups")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,17 +17,22 @@ from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, edited, prose, wo
 
 
 def groups_by_all_pairs(rows, width, threshold):
+    """Each row's id, shingles, links and component."""
     sets = []
     for doc_id, text in rows:
         words = words_of(text, r"[^\x20\x09-\x0D]+")
         starts = range(max(len(words) - width + 1, min(len(words), 1)))
         sets += [(doc_id, {tuple(words[start : start + width]) for start in starts})] if doc_id is not None else []
     roots = {doc_id: doc_id for doc_id, _ in sets}
-    for (left, a), (right, b) in combinations(sets, 2):
-        if a and len(a & b) >= Fraction(str(threshold)) * len(a | b):
+    links, (numerator, denominator) = Counter(), Fraction(str(threshold)).as_integer_ratio()
+    for (i, (left, a)), (j, (right, b)) in combinations(enumerate(sets), 2):
+        shared = len(a & b)
+        if shared and shared * denominator >= numerator * (len(a) + len(b) - shared):
+            links.update((i, j))
             low, high = sorted((roots[left], roots[right]))
             roots = {doc_id: low if root == high else root for doc_id, root in roots.items()}
-    return sorted(((doc_id, len(shingles), roots[doc_id]) for doc_id, shingles in sets), key=repr)
+    found = ((doc_id, len(shingles), links[i], roots[doc_id]) for i, (doc_id, shingles) in enumerate(sets))
+    return sorted(found, key=repr)
 
 
 def test_groups_equal_those_of_all_pairs_on_awkward_rows(spark):
@@ -37,8 +43,8 @@ def test_groups_equal_those_of_all_pairs_on_awkward_rows(spark):
         texts += [edited(original, copy, draw.randrange(4)) for copy in range(4)]
     rows = [*zip(draw.sample(range(-500, 500), len(texts)), texts), (None, long), (900, "x"), (900, "x"), (900, "y z")]
     docs = documents(spark, rows, "component_id n_shingles block salt")
-    found = near_duplicate_groups(docs, Similarity(4, 0.85))
-    assert by_id(found, "n_shingles", "component_id") == groups_by_all_pairs(rows, 4, 0.85)
+    found = near_duplicate_groups(docs, Similarity(4, 0.85), count_links=True)
+    assert by_id(found, "n_shingles", "n_links", "component_id") == groups_by_all_pairs(rows, 4, 0.85)
 
 
 def test_crowds_larger_than_a_tile_lose_no_link(spark):
@@ -49,8 +55,8 @@ def test_crowds_larger_than_a_tile_lose_no_link(spark):
     far = [edited(original, seed, 4) for seed in range(40, 70)]
     texts = [*chain, *crowd, *far, *(text + " end" for text in far[::3]), *[original] * 30]
     rows = list(zip(random.Random(2).sample(range(1000), len(texts)), texts))
-    found = near_duplicate_groups(documents(spark, rows), block_shingles=6000)
-    assert by_id(found, "n_shingles", "component_id") == groups_by_all_pairs(rows, 5, 0.8)
+    found = near_duplicate_groups(documents(spark, rows), count_links=True, block_shingles=6000)
+    assert by_id(found, "n_shingles", "n_links", "component_id") == groups_by_all_pairs(rows, 5, 0.8)
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
