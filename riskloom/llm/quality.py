@@ -16,6 +16,8 @@ from riskloom.llm.tasks import identified_texts, named, with_text_results
 from riskloom.operators.reshape import small_frame
 
 _CERTAIN_LOG_ODDS = 40.0
+# No text may take more of the sample, or a few huge ones would crowd out all others.
+_LARGEST_SHARE = 1 / 16
 
 
 def _encoded(texts: pa.Array) -> list[pa.Array]:
@@ -28,10 +30,10 @@ def _sample(texts: DataFrame, labels: DataFrame, max_documents: int, max_bytes:
     texts = texts.withColumn("edition", F.xxhash64("text"))
     offered = texts.groupBy("doc_id", "edition").agg(F.sum(F.octet_length("text") + 1)).join(labels, "doc_id")
     drawn = offered.orderBy(F.xxhash64("doc_id"), "doc_id", "edition").limit(max_documents)
-    chosen = []
+    chosen, room = [], max_bytes
     for doc_id, edition, size, label in drawn.collect():
-        if size <= max_bytes:
-            max_bytes -= size
+        if size <= min(room, max_bytes * _LARGEST_SHARE):
+            room -= size
             chosen.append((doc_id, edition, label))
     listed = small_frame(texts.sparkSession, chosen, "doc_id bigint, edition bigint, label double")
     return texts.join(F.broadcast(listed), ["doc_id", "edition"])
@@ -55,9 +57,9 @@ class QualityModel:
     ) -> QualityModel:
         """Learn from `labels`, which give some ids of `docs` a 1 for good or a 0 for bad.
 
-        Executors encode a repeatable sample of at most `max_documents` whole texts and `max_bytes` in all, and
-        the network is fitted to that. Null labels are ignored, and several labels of one id count as their mean.
-        Without any labelled document nothing is known to be bad, and every text scores 1.
+        Executors encode a repeatable sample of at most `max_documents` whole texts and `max_bytes` in all, none
+        above a sixteenth of that, and the network is fitted to it. Null labels are ignored, and several labels of
+        one id count as their mean. Without any labelled document nothing is known to be bad, so all score 1.
         """
         marks = labels.select(named(id_column).cast("long"), named(label_column).cast("double")).toDF("doc_id", "mark")
         marks = marks.where("mark BETWEEN 0 AND 1").groupBy("doc_id").agg(F.avg("mark").alias("label"))
