@@ -148,3 +148,20 @@ def draw_mix(docs: DataFrame, token_share: float = MIX_TOKEN_SHARE) -> DataFrame
 def training_mix(spark: SparkSession, data_dir: str, token_share: float = MIX_TOKEN_SHARE) -> DataFrame:
     """Decide for every document whether it joins a sample with flatter shares of sources, languages and topics."""
     return draw_mix(read(spark, data_dir, "documents"), token_share)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        nearest_embeddings,
+        packed_token_ids,
+        archived_pages,
+        similar_document_groups,
+        document_languages,
+        repeated_passages,
+        benchmark_overlap,
+        document_quality,
+        license_mentions,
+        training_mix,
+    )
+}

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.reshape import small_frame
 
-AWKWARD_TEXTS = [None, "", " \t\r\n", "x", "...", "\x00", "É é ÉÉ", "漢字 😀 İ K", "a" * 300, "<|endoftext|> <s>"]
+AWKWARD_TEXTS = [None, "", " \t\r\n", "x", "...", "\x00", "É é ÉÉ", "漢字 😀 İ K"]
+AWKWARD_TEXTS += ["a" * 300, "<|endoftext|> <s>"]
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

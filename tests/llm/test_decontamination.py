@@ -38,7 +38,8 @@ def flags_by_dictionary(rows, items):
 @pytest.mark.parametrize("items, pass_bytes", [(ITEMS, 1 << 20), (ITEMS, 500), ([], 500)])
 def test_hits_equal_those_of_a_dictionary_of_windows(spark, items, pass_bytes):
     words, quote = QUESTION.split(), prose(1002, 13)
-    texts = [*AWKWARD_TEXTS, QUESTION, "-".join(words[:12]), ", ".join(words[12:25]).title(), "ha " * 500, "x éé éé"]
+    texts = [*AWKWARD_TEXTS, QUESTION, "-".join(words[:12]), ", ".join(words[12:25]).title()]
+    texts += ["ha " * 500, "x éé éé"]
     texts += [f"{prose(length, length)} {quote}" for length in (*range(110, 140), 247, 248, 150_000)]
     texts += ["short item of", "five words", f"SHORT item of five words {prose(1001, 13)}{QUESTION}"]
     rows = [*enumerate(texts), (10, QUESTION), (None, quote)]

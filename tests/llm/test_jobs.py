@@ -10,8 +10,10 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from riskloom.cli import main
 from riskloom.llm import jobs
 from riskloom.llm.statements import statement
+from riskloom.sources.outputs import published
 from tests.llm.corpora import by_id
 from tests.llm.test_jaccard import groups_by_all_pairs
 from tests.llm.test_licenses import phrases_by_search
@@ -50,12 +52,14 @@ def test_token_checksums_equal_those_of_the_tokenizer(spark, medium_dir, rows):
 
 def test_every_page_comes_back_from_the_archives(spark, medium_dir):
     pages = table(medium_dir, "pages")
-    expected = zip(pages.page_id, (len(html.encode()) for html in pages.html), map(sha1, pages.html.str.encode("utf-8")))
+    payloads = pages.html.str.encode("utf-8")
+    expected = zip(pages.page_id, map(len, payloads), map(sha1, payloads))
     assert_rows(jobs.archived_pages(spark, medium_dir).select("page_id", "payload_bytes", "payload_digest"), expected)
 
 
 def test_similar_documents_equal_all_pairs(spark, medium_dir, rows):
-    assert_rows(jobs.similar_document_groups(spark, medium_dir), groups_by_all_pairs(rows, 4, 0.85))
+    expected = [(doc_id, shingles, component) for doc_id, shingles, _, component in groups_by_all_pairs(rows, 4, 0.85)]
+    assert_rows(jobs.similar_document_groups(spark, medium_dir), expected)
 
 
 def test_repeated_passages_equal_a_dictionary_of_windows(spark, medium_dir, rows):
@@ -67,7 +71,8 @@ def test_repeated_passages_equal_a_dictionary_of_windows(spark, medium_dir, rows
 
 
 def test_license_mentions_equal_a_plain_search(spark, medium_dir, rows):
-    found = by_id(jobs.license_mentions(spark, medium_dir), "n_words", "n_base", "first_word", "last_word", "base_labels")
+    mentions = jobs.license_mentions(spark, medium_dir)
+    found = by_id(mentions, "n_words", "n_base", "first_word", "last_word", "base_labels")
     assert found == sorted(((*counts, ",".join(labels)) for *counts, labels in phrases_by_search(rows)), key=repr)
 
 
@@ -87,3 +92,15 @@ def test_held_out_quality_is_right_and_its_labels_change_nothing(spark, medium_d
     labelled.assign(quality=labelled.quality ^ labelled.held_out).to_parquet(tmp_path / "labels.parquet")
     again = jobs.document_quality(spark, str(tmp_path)).toPandas().sort_values("doc_id")
     assert again.score.tolist() == pytest.approx(found.score.tolist())
+
+
+def test_the_mix_from_the_command_line_has_half_the_tokens_in_flatter_shares(spark, medium_dir, tmp_path):
+    main(["training_mix", medium_dir, "--result", str(tmp_path)], jobs.JOBS)
+    mix = pd.read_parquet(published(spark, str(tmp_path))).eval("expected = n_tokens * probability")
+    assert len(mix) == len(table(medium_dir, "documents"))
+    assert mix.expected.sum() == pytest.approx(mix.n_tokens.sum() / 2)
+    assert mix.n_tokens[mix.selected].sum() == pytest.approx(mix.expected.sum(), rel=0.15)
+    for column in ("source", "lang", "topic"):
+        sums = mix.groupby(column)[["n_tokens", "expected"]].sum()
+        ratios = sums.expected / np.sqrt(sums.n_tokens)
+        assert ratios.min() == pytest.approx(ratios.max())

@@ -8,7 +8,7 @@ from riskloom.operators.reshape import small_frame
 from tests.llm.corpora import by_id, documents, prose
 
 # Ten languages made up for the test, more than one byte of a mask can hold.
-SYLLABLES = {f"l{number}": " ".join(a + b for a in "bcdfghklmnpж"[number:][:3] for b in "aeiou") for number in range(10)}
+SYLLABLES = {f"l{n}": " ".join(a + b for a in "bcdfghklmnpж"[n : n + 3] for b in "aeiou") for n in range(10)}
 
 
 def training(spark, rows):

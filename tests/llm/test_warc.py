@@ -86,9 +86,11 @@ def test_a_huge_record_is_never_held_whole():
 
 
 def test_records_of_other_writers_are_read_and_broken_ones_refused():
-    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:x>\r\ncontent-length: 5\r\n\r\na\r\n\r\n\r\n\r\n"
-    found = [(header.record_id, header.record_type, chunk.data) for header, chunk in read_records(io.BytesIO(record), 9)]
-    assert found == [("urn:x", "warcinfo", b"a\r\n\r\n")]
+    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:x>\r\n"
+    record += b"content-length: 5\r\n\r\na\r\n\r\n\r\n\r\n"
+    ((header, chunk),) = read_records(io.BytesIO(record), 9)
+    assert (header.record_id, header.record_type, chunk.data) == ("urn:x", "warcinfo", b"a\r\n\r\n")
+    # The corrupted archives are made up for the test.
     for broken in (record[:-6], b"<html>"):
         with pytest.raises(ValueError):
             list(read_records(io.BytesIO(broken), 9))
