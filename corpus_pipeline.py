@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.cli import main
 from riskloom.llm import jobs
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.jaccard import Similarity, near_duplicate_groups
@@ -73,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for name, stage in filters:
             docs = materialise(stage(spark, docs, sf_dir), name)
     return write(spark, docs, sf_dir, output_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
