@@ -92,7 +92,8 @@ class CategoryEncoder:
         seen = vocabulary.orderBy(ATTRIBUTE, LEVEL).limit(max_levels + 1).collect()
         if len(seen) > max_levels:
             widest, size = vocabulary.groupBy(ATTRIBUTE).count().orderBy(F.desc("count")).first()
-            raise ValueError(f"More than {max_levels} levels to encode (see {MAX_LEVELS_SETTING}); {widest} alone has {size}")
+            limit = f"More than {max_levels} levels to encode (see {MAX_LEVELS_SETTING})"
+            raise ValueError(f"{limit}; {widest} alone has {size}")
         levels = {name: [level for column, level in seen if column == name] for name in columns}
         return cls(levels, nulls, missing_level)
 

@@ -42,7 +42,8 @@ def sketch_quantiles(table: FeatureFrame, shares: Sequence[float], rank_error: f
     if size > _LARGEST_KLL:
         raise ValueError(f"A sketch cannot promise a rank error below {_RANK_MARGIN / _LARGEST_KLL:.2g}")
     sketches = [f"kll_sketch_agg_double({FEATURES}[{slot}], {size})" for slot in range(len(table.names))]
-    merged = _by_lane(table.frame, sketches).groupBy(SLOT).agg(F.expr(f"kll_merge_agg_double({VALUE}, {size}) AS sketch"))
+    lanes = _by_lane(table.frame, sketches)
+    merged = lanes.groupBy(SLOT).agg(F.expr(f"kll_merge_agg_double({VALUE}, {size}) AS sketch"))
     count = F.kll_sketch_get_n_double("sketch")
     quantiles = F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", array_literal(shares, "double")))
     return merged.select(SLOT, count.alias("value_count"), quantiles.alias("quantiles"))

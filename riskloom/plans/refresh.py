@@ -52,8 +52,9 @@ def bureau_delivery_refresh(
     reported = with_status(loans.drop(_IS_DELIVERED), read_table(spark, data_dir, "bureau_balance"))
     counts = loans.where(_IS_DELIVERED).groupBy(APPLICANT).agg(F.count("*").alias(_DELIVERED_LOANS))
     applications = read_applications(spark, data_dir).select(*APPLICATION_KEY).join(counts, APPLICANT, "left")
-    spine = FeatureFrame.of_columns(applications.fillna({_DELIVERED_LOANS: 0}), [], [*APPLICATION_KEY, _DELIVERED_LOANS])
+    carried = [*APPLICATION_KEY, _DELIVERED_LOANS]
+    spine = FeatureFrame.of_columns(applications.fillna({_DELIVERED_LOANS: 0}), [], carried)
     features = spine.widen([roll_up_loans(reported, Variant.STANDARD)], APPLICANT).require_finite()
     publish_features(features, f"{folder}/bureau_features")
-    cells = read_features(spark, f"{folder}/bureau_features").long([*APPLICATION_KEY, _DELIVERED_LOANS])
+    cells = read_features(spark, f"{folder}/bureau_features").long(carried)
     return cells.select(*cells.drop(_DELIVERED_LOANS).columns, _DELIVERED_LOANS)
