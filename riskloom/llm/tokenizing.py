@@ -12,8 +12,11 @@ from tokenizers import Tokenizer
 from riskloom.llm.arrays import bounds_of
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 24 << 20
-_TEXTS_PER_CALL = 256
+_REMEMBERED_BYTES = 48 << 20
+_FADING = 0.8
+_TEXTS_PER_CALL = 64
+_WORDS_PER_LINE = 64
+_MARK = "\x01"
 _PROBE = " It's  a\tcafé ́,\n\n12 34 (!) ?? ΟΔΟΣ 漢 字 don 't\r\nof the\x0b-\x0cend "
 
 
@@ -29,7 +32,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = self._whole(pa.array([_PROBE])).values == self._whole(pa.array(_PROBE.split())).values
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._words, self._ids, self._uses = pa.array([], pa.string()), pa.array([], _IDS), np.empty(0, np.float32)
 
     @property
     def vocabulary_size(self) -> int:
@@ -43,28 +47,49 @@ class Encoder:
             pieces.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(pieces)
 
+    def _each(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. A call for each costs twice as much as encoding lines of them with a mark between."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)).astype(np.int32)
+        marked = pc.binary_join_element_wise(words, _MARK, " ")
+        ids = self._whole(pc.binary_join(pa.ListArray.from_arrays(bounds, marked), " ")).flatten().to_numpy()
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(self._mark_ids) != 1 or len(marks) != len(words):
+            return self._whole(words)
+        offsets = np.append(0, marks - np.arange(len(marks))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, marks))
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of different words. When too many are remembered, only those that have just recurred stay."""
-        places = pc.index_in(self._words, words)
-        recurring = places.is_valid()
-        known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(words)), known)
-        known_ids, new_ids = self._ids.filter(recurring), self._whole(words.take(new))
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._ids = self._words.filter(recurring), known_ids
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
+        """The ids of different words, which are then remembered."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        recurring = np.flatnonzero(places >= 0)
+        new = np.delete(np.arange(len(words)), places[recurring])
+        entries = np.empty(len(words), np.int64)
+        entries[places[recurring]], entries[new] = recurring, len(self._words) + np.arange(len(new))
+        new_words = words.take(new)
+        self._words, self._ids, self._uses = (
+            pa.concat_arrays([self._words, new_words]),
+            pa.concat_arrays([self._ids, self._each(new_words)]),
+            np.pad(self._uses, (0, len(new))),
+        )
+        self._uses[entries] += 1
+        return self._ids.take(entries)
+
+    def _forget(self) -> None:
+        """Keep the half of the words that have recurred most, and let their lead fade."""
+        kept = np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :]
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] * _FADING
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds between the texts. Null is empty."""
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = texts.cast(pa.string()).fill_null("")
         if not self._by_words:
             ids = self._whole(texts)
             return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()].astype(np.int64)
 
 

@@ -42,7 +42,7 @@ def test_the_width_is_the_least_that_fits():
 
 
 @settings(deadline=None, database=None)
-@given(texts=st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85\xa0'sAé́Σ1.<|>"), min_size=1, max_size=5))
+@given(texts=st.lists(st.text() | st.text(" \t\n\x01\x0b\x1c\x85\xa0'sAé́Σ1.<|>"), min_size=1, max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole_texts(word_level, texts):
     encoder, tokenizer = word_level
     ids, bounds = encoder.encode(pa.array(texts))
