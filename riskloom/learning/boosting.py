@@ -90,13 +90,15 @@ def _grow(train: FeatureFrame, label: str, settings: BoostingSettings, counts: L
     """The tree of each round in turn."""
     curvature = counts.rows * counts.rate * (1 - counts.rate)
     can_split = 2 * settings.min_leaf_weight < curvature
+    # MLlib weighs a leaf by the rows sampled for its tree, but takes the fraction of all rows.
+    leaf_fraction = settings.row_share * settings.min_leaf_weight / curvature if can_split else 0.0
     learner = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol="newton_step",
         weightCol="curvature",
         maxDepth=settings.depth if can_split else 0,
         minInstancesPerNode=_MIN_LEAF_ROWS,
-        minWeightFractionPerNode=settings.min_leaf_weight / curvature if can_split else 0.0,
+        minWeightFractionPerNode=leaf_fraction,
         featureSubsetStrategy=str(float(settings.feature_share)),
         subsamplingRate=settings.row_share,
         bootstrap=False,
