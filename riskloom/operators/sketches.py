@@ -1,7 +1,7 @@
 """Approximate aggregates of bounded size, which need one pass and shuffle no values.
 
 Every task sketches all columns of its rows in a single aggregate. The tasks' sketches are merged in two levels,
-first within a few dozen lanes and then by column, so no task receives those of the whole scan.
+first within a few dozen lanes and then across them, so no task receives those of the whole scan.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql_text import array_literal, quoted
 from riskloom.operators.columns import floating_columns
 from riskloom.operators.features import FEATURES, FeatureFrame
-from riskloom.operators.reshape import SLOT, VALUE, slot_name, unpack, with_blank_cells
+from riskloom.operators.reshape import ATTRIBUTE, SLOT, VALUE, slot_name, unpack
 
 # Few enough for Spark to merge them in memory even if they all meet in one task.
-_LANES = 64
+_LANES = 32
 # 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 KB per column.
 _REGISTER_BITS = 14
 # A KLL sketch of size k misses a rank by about 0.6 / k, so this many times 1 / k is six deviations.
@@ -26,11 +26,12 @@ _RANK_MARGIN = 4
 _SMALLEST_KLL, _LARGEST_KLL = 8, 65535
 
 
-def _by_lane(frame: DataFrame, aggregates: Sequence[str]) -> DataFrame:
-    """For each SQL aggregate as a `slot`: its `value` in every lane, and a blank row in case there are none."""
+def _in_two_levels(frame: DataFrame, aggregates: Sequence[str], merge: str) -> DataFrame:
+    """The `value` of each SQL aggregate, by `slot`. `merge` is the aggregate that joins partial values `{0}`."""
     lanes = frame.groupBy((F.spark_partition_id() % _LANES).alias("lane"))
-    sketches = lanes.agg(F.expr(f"array({', '.join(aggregates)}) AS sketches"))
-    return with_blank_cells(unpack(sketches, "sketches", len(aggregates)), len(aggregates))
+    partial = lanes.agg(F.expr(f"array({', '.join(aggregates)}) AS parts"))
+    merges = (merge.format(f"parts[{slot}]") for slot in range(len(aggregates)))
+    return unpack(partial.selectExpr(f"array({', '.join(merges)}) AS merged"), "merged", len(aggregates))
 
 
 def sketch_quantiles(table: FeatureFrame, shares: Sequence[float], rank_error: float) -> DataFrame:
@@ -42,10 +43,10 @@ def sketch_quantiles(table: FeatureFrame, shares: Sequence[float], rank_error: f
     if size > _LARGEST_KLL:
         raise ValueError(f"A sketch cannot promise a rank error below {_RANK_MARGIN / _LARGEST_KLL:.2g}")
     sketches = [f"kll_sketch_agg_double({FEATURES}[{slot}], {size})" for slot in range(len(table.names))]
-    lanes = _by_lane(table.frame, sketches)
-    merged = lanes.groupBy(SLOT).agg(F.expr(f"kll_merge_agg_double({VALUE}, {size}) AS sketch"))
-    count = F.kll_sketch_get_n_double("sketch")
-    quantiles = F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", array_literal(shares, "double")))
+    merged = _in_two_levels(table.frame, sketches, f"kll_merge_agg_double({{0}}, {size})")
+    sketch = F.col(VALUE).cast("binary")
+    count = F.kll_sketch_get_n_double(sketch)
+    quantiles = F.when(count > 0, F.kll_sketch_get_quantile_double(sketch, array_literal(shares, "double")))
     return merged.select(SLOT, count.alias("value_count"), quantiles.alias("quantiles"))
 
 
@@ -59,8 +60,6 @@ def estimate_distinct(frame: DataFrame) -> DataFrame:
         sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"
         return f"struct(count({value}) AS size, {sketch} AS sketch)"
 
-    merged = _by_lane(frame, list(map(measures, frame.columns))).groupBy(SLOT).agg(
-        F.expr(f"coalesce(sum({VALUE}.size), 0) AS value_count"),
-        F.expr(f"hll_sketch_estimate(hll_union_agg({VALUE}.sketch)) AS distinct_estimate"),
-    )
-    return merged.select(slot_name(frame.columns), "value_count", "distinct_estimate")
+    merge = "struct(coalesce(sum({0}.size), 0) AS size, hll_sketch_estimate(hll_union_agg({0}.sketch)) AS estimate)"
+    merged = _in_two_levels(frame, list(map(measures, frame.columns)), merge)
+    return merged.select(slot_name(frame.columns), f"{VALUE}.*").toDF(ATTRIBUTE, "value_count", "distinct_estimate")

@@ -8,6 +8,7 @@ from riskloom.operators.outliers import mask_outliers
 from riskloom.operators.quantiles import QUARTILES, exact_medians, exact_quantiles
 from riskloom.operators.reshape import small_frame
 from riskloom.operators.selection import SORT_LIMIT, values_at_ranks
+from riskloom.operators.sketches import sketch_quantiles
 from riskloom.operators.summaries import describe_by_sketch
 from tests.support.frames import feature_frame
 
@@ -68,3 +69,22 @@ def test_sketched_quartiles_are_within_their_rank_error(spark):
     assert (row["value_count"], row["min"], row["max"]) == (size, values.min(), values.max())
     assert row["outlier_count"] == (values > row["p75"] + 1.5 * (row["p75"] - row["p25"])).sum()
     assert tuple(found["none"]) == ("none", 0, None, None, None, None, None, 0)
+
+
+def sort_fallbacks(plan) -> int:
+    """How many tasks of an executed plan had to sort their rows to aggregate them."""
+    kind, metric = plan.getClass().getSimpleName(), plan.metrics().get("numTasksFallBacked")
+    if kind == "AdaptiveSparkPlanExec":
+        return sort_fallbacks(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return sort_fallbacks(plan.plan())
+    below = sum(sort_fallbacks(plan.children().apply(place)) for place in range(plan.children().size()))
+    return below + (metric.get().value() if metric.isDefined() else 0)
+
+
+def test_many_features_are_sketched_by_all_tasks_without_sorting(spark):
+    table = FeatureFrame.compute(spark.range(0, 999, 1, 40), {f"x{n}": f"id + {n}" for n in range(150)})
+    medians = sketch_quantiles(table, [0.5], 0.001)
+    assert sorted(map(tuple, medians.collect())) == [(n, 999, [499 + n]) for n in range(150)]
+    plan = medians._jdf.queryExecution().executedPlan()
+    assert "Coalesce" not in plan.toString() and sort_fallbacks(plan) == 0
