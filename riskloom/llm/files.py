@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm.tasks import supply_library
+from riskloom.llm.tasks import prepare_workers
 from riskloom.sources.filesystem import Location
 
 MANIFEST = "_manifest.json"
@@ -54,7 +54,7 @@ def read_files(
     spark: SparkSession, entries: Sequence[tuple], read: Callable[..., Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The rows that `read(*entry)` yields, with a task for each entry."""
-    supply_library(spark)
+    prepare_workers(spark)
 
     def read_numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

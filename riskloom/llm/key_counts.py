@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import pack, run_bounds, unpack
-from riskloom.llm.tasks import supply_library
+from riskloom.llm.tasks import prepare_workers
 from riskloom.llm.texts import ROW_BYTES
 from riskloom.workspace import Store
 
@@ -110,7 +110,7 @@ def map_with_key_counts(
     `texts` has a column `text` and others that tell its rows apart. `keys_of` finds about one key in every
     `bytes_per_key` bytes of a block, and must find the same ones whenever it is called.
     """
-    supply_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     shards = math.ceil(size / bytes_per_key / _SHARD_KEYS)
     identity = F.xxhash64(*(name for name in texts.columns if name != "text"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import array_literal
 from riskloom.llm.arrays import run_bounds, scramble
-from riskloom.llm.tasks import named, supply_library, with_text_results
+from riskloom.llm.tasks import named, prepare_workers, with_text_results
 from riskloom.llm.texts import ALPHABETIC, LOW_BYTES, SPACE, Texts, eight_bytes, slices
 from riskloom.workspace import scratch_tables
 
@@ -29,6 +29,7 @@ _GRAM_SIZES = (3, 5)
 # Odd multipliers, one for each hash function.
 _PROBES = scramble(np.arange(2, dtype=np.uint64)) | 1
 _BYTES_AT_ONCE = 1 << 16
+_COUNTS_HELD = 1 << 20
 _BITS_OF_MASK = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -54,17 +55,26 @@ def _slots(grams: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
     return ((mixed * probe >> (64 - slot_bits)).view(np.int64) for probe in _PROBES)
 
 
+def _summed(partial_counts: list[pa.Table]) -> pa.Table:
+    grouped = pa.concat_tables(partial_counts).group_by(["language", "gram"], use_threads=False)
+    return grouped.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of each language's n-grams, summed in the task as far as a bounded table allows."""
+    held, rows = [], 0
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
-            partial_counts = []
             for docs in slices(batch.filter(pc.equal(batch["language"], language)), "text"):
                 grams = np.sort(np.concatenate([grams for grams, _ in _grams(docs["text"])])).view(np.int64)
                 bounds = run_bounds(grams)
-                partial_counts.append(pa.table({"gram": grams[bounds[:-1]], "count": np.diff(bounds)}))
-            counts = pa.concat_tables(partial_counts).group_by("gram", use_threads=False).aggregate([("count", "sum")])
-            columns = [pa.repeat(language, len(counts)), counts["gram"], counts["count_sum"]]
-            yield from pa.table(columns, ["language", "gram", "count"]).to_batches()
+                columns = [pa.repeat(language, len(bounds) - 1), grams[bounds[:-1]], np.diff(bounds)]
+                held.append(pa.table(columns, ["language", "gram", "count"]))
+                rows += len(bounds)
+        if rows > _COUNTS_HELD:
+            yield from _summed(held).to_batches()
+            held, rows = [], 0
+    yield from _summed(held).to_batches() if held else ()
 
 
 def _build_filter(slot_bits: int, members: pa.Table) -> pa.Table:
@@ -100,7 +110,7 @@ class LanguageFilter:
         from other languages out. The filter takes `2 ** slot_bits` bits for each language, and more than
         `max_languages` stop the job. Texts that are null or have no words teach nothing.
         """
-        supply_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         labelled = docs.select(*(named(name).cast("string") for name in (language_column, text_column)))
         partial_counts = labelled.toDF("language", "text").dropna().mapInArrow(
             _count_grams, "language string, gram bigint, count bigint"

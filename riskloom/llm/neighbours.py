@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import expand, scramble
-from riskloom.llm.tasks import named, supply_library
+from riskloom.llm.tasks import named, prepare_workers
 from riskloom.operators.ranking import top_per_group
 from riskloom.workspace import materialise
 
@@ -197,7 +197,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = data.sparkSession
-    supply_library(spark)
+    prepare_workers(spark)
     elements = (side.schema[vector_column].dataType.elementType.simpleString() for side in (queries, data))
     element = "bigint" if all(name in _INTEGERS for name in elements) else "double"
     queries, data = (_usable(side, id_column, vector_column, element).distinct() for side in (queries, data))

@@ -22,6 +22,9 @@ from riskloom.workspace import new_folder
 
 TextFunction = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 _supplied_applications: set[str] = set()
 
 
@@ -33,8 +36,13 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable on every executor, present or future, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on every executor, present or future, whether or not it is installed there.
+
+    Unless the session has chosen otherwise, it also gets small Arrow batches. A batch is held several times over
+    on its way to Python, outside the executor's heap, and one of texts would have 64 MB.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
         return
@@ -73,7 +81,7 @@ def with_text_results(docs: DataFrame, text_column: str, function: TextFunction,
 
     `results` declares the new columns, which replace any that have their names.
     """
-    supply_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     added = StructType.fromDDL(results)
     kept = docs.drop(*added.names).withColumn(text_column, named(text_column).cast("string"))
     # Spark cannot pass a column to Python under a name with a dot or backtick, or under one that occurs twice.

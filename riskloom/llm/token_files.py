@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.llm.arrays import bounds_of, pack, run_bounds
 from riskloom.llm.bit_packing import GROUP, bits_for, pack_bits, unpack_bits
 from riskloom.llm.files import create_task_file, open_file, read_files, read_manifest, write_manifest
-from riskloom.llm.tasks import identified_texts, supply_library
+from riskloom.llm.tasks import identified_texts, prepare_workers
 from riskloom.llm.texts import slices
 from riskloom.llm.tokenizing import Encoder, shared_encoder
 from riskloom.sources.filesystem import Location
@@ -38,7 +38,7 @@ _MAGIC = b"TOKPACK1"
 _TRAILER = struct.Struct("<8sqqqq")
 _BLOCK_IDS = 64 * GROUP
 _IDS_AT_ONCE = 60 * _BLOCK_IDS
-_ENCODED_BYTES_AT_ONCE = 4 << 20
+_ENCODED_BYTES_AT_ONCE = 5 << 20
 _FILE_SUMMARY = "name string, first_doc_id bigint, last_doc_id bigint, documents bigint, ids bigint"
 
 
@@ -146,7 +146,7 @@ def write_tokens(
     written, in the order of their texts. Other columns are ignored, and an empty table gives no files.
     """
     spark = docs.sparkSession
-    supply_library(spark)
+    prepare_workers(spark)
     definition = Location(spark, tokenizer_file).read_text()
     bits = bits_for(max(Encoder(definition).vocabulary_size, end_id + 1))
     texts = identified_texts(docs, id_column, text_column)

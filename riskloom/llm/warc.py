@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.llm.files import create_task_file, open_file, read_files, read_manifest, write_manifest
 from riskloom.llm.groups import with_group_statistics
-from riskloom.llm.tasks import named, supply_library
+from riskloom.llm.tasks import named, prepare_workers
 from riskloom.llm.texts import slices
 from riskloom.llm.warc_records import Header, read_records, write_record
 from riskloom.sources.filesystem import Location
@@ -63,7 +63,7 @@ def _write_archives(folder: str, archive_bytes: int, batches: Iterator[pa.Record
 def _publish(chunks: DataFrame, output: str, archive_bytes: int) -> str:
     """Write chunk rows that are in order already: each record's rows follow each other in one partition."""
     spark = chunks.sparkSession
-    supply_library(spark)
+    prepare_workers(spark)
     with new_version(spark, output) as folder:
         write = partial(_write_archives, Location(spark, folder).uri(), archive_bytes)
         names = chunks.select(*Header._fields, "data").mapInArrow(write, "name string")

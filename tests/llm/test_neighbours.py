@@ -8,7 +8,7 @@ import pytest
 
 from riskloom.llm import neighbours
 from riskloom.llm.neighbours import top_inner_products
-from riskloom.llm.tasks import supply_library
+from riskloom.llm.tasks import prepare_workers
 from riskloom.operators.reshape import small_frame
 from tests.support.comparing import assert_rows
 
@@ -62,7 +62,7 @@ def test_an_empty_side_gives_nothing(spark, queries, data):
 
 
 def test_bounds_keep_most_clustered_rows_from_most_groups(spark):
-    supply_library(spark)
+    prepare_workers(spark)
     data = small_frame(spark, clusters(1200), "id bigint, vector array<bigint>")
     pivots = neighbours._choose_pivots(data, 12, 6)
     located = neighbours._located(data, pivots)
