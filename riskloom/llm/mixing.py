@@ -153,6 +153,7 @@ class Mixture:
         The lot is a hash of the id and the seed, so reruns and repeated rows agree. A combination of values that
         was not fitted has probability 0. Every row keeps its place, and columns with the new names are replaced.
         """
+        # The join key borrows a name that is replaced anyway, so it cannot clash with any column.
         rows = docs.drop("probability", "selected").withColumn("selected", _cell(self.columns))
         odds = F.broadcast(self.cells.select(F.col("cell").alias("selected"), "probability"))
         lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(id_column)), 11) / 2**53
