@@ -1,3 +1,3 @@
 """Applicant features and loan default scores from lending histories, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
