@@ -5,6 +5,11 @@ into shards, both of a fixed expected size. A block sends each shard one packed
 the shard answers with the totals of just those keys that occur more than once. However frequent a key is, it
 reaches its shard only once from each block.
 
+With very many shards those messages would be all but empty, and a shard would get one from every block. So
+they then go through relays, each of which sums one range of keys over some blocks and asks that range's shards.
+No task then has more partners than about the square root of the number of shards: some 4,000 for 100 TB of
+text. The totals are the same either way.
+
 Within a shard, 32 bits stand for a key. A few keys in ten thousand therefore share their total with another,
 which can only raise it, and does so alike for every text.
 """
@@ -18,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import pack, run_bounds, unpack
@@ -28,7 +33,9 @@ from riskloom.workspace import Store
 
 _BLOCK_BYTES = 4 << 20
 _SHARD_KEYS = 1 << 20
-_MESSAGE = "block bigint, shard bigint, keys binary, counts binary, tags binary"
+# Up to here, a block's message to a shard holds some dozens of keys.
+_MOST_SHARDS_WITHOUT_RELAYS = 1 << 14
+_MESSAGE = "asker bigint, asked bigint, keys binary, counts binary, tags binary"
 _NO_TAGS = np.empty(0, np.uint32)
 
 
@@ -47,40 +54,57 @@ def _slots(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 
 class Totals:
-    """What the shards have answered to one block."""
+    """The `answers` that one block has received about these `slots`."""
 
-    def __init__(self, answers: pa.Table, shards: int) -> None:
-        keys, bounds = unpack(answers["keys"], np.uint32)
+    def __init__(self, slots: np.ndarray, answers: pa.Table, shards: int) -> None:
         self._shards = shards
-        self._slots = pa.array(np.repeat(answers["shard"].to_numpy().astype(np.uint64), np.diff(bounds)) << 32 | keys)
+        self._slots = pa.array(slots)
         self._counts = np.append(unpack(answers["counts"], np.uint32)[0], np.uint32(1))
         self._tags = np.append(unpack(answers["tags"], np.uint32)[0], np.uint32(0))
 
+    @classmethod
+    def from_shards(cls, answers: pa.Table, shards: int) -> Totals:
+        keys, bounds = unpack(answers["keys"], np.uint32)
+        shard_of_key = np.repeat(answers["asked"].to_numpy().astype(np.uint64), np.diff(bounds))
+        return cls(shard_of_key << 32 | keys, answers, shards)
+
+    @classmethod
+    def from_relays(cls, answers: pa.Table, shards: int) -> Totals:
+        return cls(_slots(unpack(answers["keys"], np.uint64)[0], shards), answers, shards)
+
     def of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The total count of each of the block's hashes and, where that is above 1, the least tag it bears."""
         places = pc.index_in(_slots(hashes, self._shards), self._slots).fill_null(len(self._slots)).to_numpy()
         return self._counts[places], self._tags.take(places, mode="clip")
 
 
-def _messages(blocks, shards, bounds: np.ndarray, keys: np.ndarray, counts: np.ndarray, tags: np.ndarray) -> pa.Table:
+KeyFinder = Callable[[pa.Table], Keys]
+Finisher = Callable[[pa.Table, Totals], pa.Table]
+
+
+def _messages(askers, asked, bounds: np.ndarray, keys: np.ndarray, counts: np.ndarray, tags: np.ndarray) -> pa.Table:
     counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
     packed = pack(keys, bounds), pack(counts, bounds), pack(tags, np.minimum(bounds, len(tags)))
-    return pa.table([blocks, shards, *packed], ["block", "shard", "keys", "counts", "tags"])
+    return pa.table([askers, asked, *packed], ["asker", "asked", "keys", "counts", "tags"])
 
 
-def _ask(keys_of: Callable[[pa.Table], Keys], shards: int, block: pa.Table) -> pa.Table:
-    found = keys_of(block)
-    slots = _slots(found.hashes, shards)
-    order = None if found.weights is None and found.tags is None else np.argsort(slots)
-    slots = np.sort(slots) if order is None else slots[order]
-    runs = run_bounds(slots)
+def _summed(keys: np.ndarray, found: Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different `keys` that stand for the hashes `found`, ascending, each with its count and least tag."""
+    order = None if found.weights is None and found.tags is None else np.argsort(keys)
+    keys = np.sort(keys) if order is None else keys[order]
+    runs = run_bounds(keys)
     counts = np.diff(runs) if found.weights is None else np.add.reduceat(found.weights[order], runs[:-1])
     tags = _NO_TAGS if found.tags is None else np.minimum.reduceat(found.tags[order], runs[:-1])
-    slots = slots[runs[:-1]]
+    return keys[runs[:-1]], counts, tags
+
+
+def _ask_shards(keys_of: KeyFinder, shards: int, block: pa.Table) -> pa.Table:
+    found = keys_of(block)
+    slots, counts, tags = _summed(_slots(found.hashes, shards), found)
     bounds = run_bounds(slots >> 32)
-    receivers = (slots[bounds[:-1]] >> 32).astype(np.int64)
-    sender = np.full(len(receivers), block["block"][0].as_py())
-    return _messages(sender, receivers, bounds, slots.astype(np.uint32), counts, tags)
+    asked = (slots[bounds[:-1]] >> 32).astype(np.int64)
+    asker = np.full(len(asked), block["block"][0].as_py())
+    return _messages(asker, asked, bounds, slots.astype(np.uint32), counts, tags)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -94,29 +118,65 @@ def _answer(questions: pa.Table) -> pa.Table:
     if len(tags):
         tags = np.minimum.reduceat(tags[order], runs[:-1])[run_of[shared]]
     bounds = np.searchsorted(shared, bounds)
-    return _messages(questions["block"], questions["shard"], bounds, keys[shared], totals[shared], tags)
+    return _messages(questions["asker"], questions["asked"], bounds, keys[shared], totals[shared], tags)
+
+
+def _map_directly(
+    blocks: GroupedData, keys_of: KeyFinder, shards: int, finish: Finisher, schema: str, store: Store
+) -> DataFrame:
+    questions = blocks.applyInArrow(lambda block: _ask_shards(keys_of, shards, block), _MESSAGE)
+    answers = store(questions.groupBy("asked").applyInArrow(_answer, _MESSAGE))
+    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
+        lambda block, received: finish(block, Totals.from_shards(received, shards)), schema
+    )
+
+
+def _ask_relays(keys_of: KeyFinder, shards: int, block: pa.Table) -> pa.Table:
+    """As many blocks as there are ranges of shards share a relay for each, so a relay gets one block's worth."""
+    found, number, ranges = keys_of(block), block["block"][0].as_py(), math.isqrt(shards) + 1
+    hashes, counts, tags = _summed(found.hashes, found)
+    range_of_hash = (_slots(hashes, shards) >> 32).astype(np.int64) * ranges // shards
+    bounds = run_bounds(range_of_hash)
+    relays = number - number % ranges + range_of_hash[bounds[:-1]]
+    return _messages(np.full(len(relays), number), relays, bounds, hashes, counts, tags)
+
+
+def _relayed_keys(questions: pa.Table) -> Keys:
+    counts, tags = (unpack(questions[name], np.uint32)[0] for name in ("counts", "tags"))
+    return Keys(unpack(questions["keys"], np.uint64)[0], counts.astype(np.int64), tags if len(tags) else None)
+
+
+def _pass_back(questions: pa.Table, totals: Totals) -> pa.Table:
+    hashes, bounds = unpack(questions["keys"], np.uint64)
+    counts, tags = totals.of(hashes)
+    shared = np.flatnonzero(counts > 1)
+    bounds = np.searchsorted(shared, bounds)
+    return _messages(questions["asker"], questions["block"], bounds, hashes[shared], counts[shared], tags[shared])
+
+
+def _map_through_relays(
+    blocks: GroupedData, keys_of: KeyFinder, shards: int, finish: Finisher, schema: str, store: Store
+) -> DataFrame:
+    """To the shards, a relay is just another block."""
+    questions = store(blocks.applyInArrow(lambda block: _ask_relays(keys_of, shards, block), _MESSAGE))
+    relays = questions.withColumnRenamed("asked", "block").groupBy("block")
+    answers = store(_map_directly(relays, _relayed_keys, shards, _pass_back, _MESSAGE, store))
+    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
+        lambda block, received: finish(block, Totals.from_relays(received, shards)), schema
+    )
 
 
 def map_with_key_counts(
-    texts: DataFrame,
-    keys_of: Callable[[pa.Table], Keys],
-    bytes_per_key: float,
-    finish: Callable[[pa.Table, Totals], pa.Table],
-    schema: str,
-    store: Store,
+    texts: DataFrame, keys_of: KeyFinder, bytes_per_key: float, finish: Finisher, schema: str, store: Store
 ) -> DataFrame:
     """The rows that `finish` makes of each block of `texts`, given the corpus totals of the block's keys.
 
-    `texts` has a column `text` and others that tell its rows apart. `keys_of` finds about one key in every
-    `bytes_per_key` bytes of a block, and must find the same ones whenever it is called.
+    `texts` has a column `text`, and is dealt into blocks by all its columns. `keys_of` finds about one key in
+    every `bytes_per_key` bytes of a block, and must find the same ones whenever it is called.
     """
     prepare_workers(texts.sparkSession)
     size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     shards = math.ceil(size / bytes_per_key / _SHARD_KEYS)
-    identity = F.xxhash64(*(name for name in texts.columns if name != "text"))
-    blocks = texts.withColumn("block", F.pmod(identity, F.lit(math.ceil(size / _BLOCK_BYTES)))).groupBy("block")
-    questions = blocks.applyInArrow(lambda block: _ask(keys_of, shards, block), _MESSAGE)
-    answers = store(questions.groupBy("shard").applyInArrow(_answer, _MESSAGE))
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, received: finish(block, Totals(received, shards)), schema
-    )
+    block = F.pmod(F.xxhash64("*"), F.lit(math.ceil(size / _BLOCK_BYTES)))
+    route = _map_directly if shards <= _MOST_SHARDS_WITHOUT_RELAYS else _map_through_relays
+    return route(texts.withColumn("block", block).groupBy("block"), keys_of, shards, finish, schema, store)
