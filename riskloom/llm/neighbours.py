@@ -102,7 +102,9 @@ class _Plan:
         cones = queries.groupBy("cell").agg(F.count("*"), F.max("angle")).toArrow().sort_by("cell")
         cells, sizes, radii = (column.to_numpy() for column in cones.columns)
         along_pivot = (F.col("norm") * F.cos("angle")).desc()
-        summary = top_per_group(data.select("cell", "angle", "norm"), "cell", [along_pivot], wanted).toArrow()
+        # With one row for each id, a query that may not find itself loses at most one of them.
+        witnesses = data.dropDuplicates(["id"]).select("cell", "angle", "norm")
+        summary = top_per_group(witnesses, "cell", [along_pivot], wanted).toArrow()
         homes, angles, norms = (summary[name].to_numpy() for name in ("cell", "angle", "norm"))
         floors = np.full(len(cells), -np.inf)
         if len(norms) >= wanted:
@@ -125,7 +127,8 @@ class _Plan:
         """Each query with its group."""
         for batch in batches:
             cones = np.searchsorted(self.cells, batch["cell"].to_numpy())
-            lots = scramble(batch["id"].to_numpy().view(np.uint64)).view(np.int64) % self.group_counts[cones]
+            ids, angles = (batch[name].to_numpy().view(np.uint64) for name in ("id", "angle"))
+            lots = scramble(ids + scramble(angles)).view(np.int64) % self.group_counts[cones]
             yield batch.select(["id", "vector"]).append_column("group", pa.array(self.first_groups[cones] + lots))
 
     def replicate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,17 +152,20 @@ def _inner_products(queries: np.ndarray, data: np.ndarray, data_as_float: np.nda
     return np.clip(queries.astype(object) @ data.T.astype(object), -(2**63), 2**63 - 1).astype(np.int64)
 
 
-def _solve(wanted: int, width: int, queries: pa.Table, data: pa.Table) -> pa.Table:
+def _solve(wanted: int, width: int, exclude_same_id: bool, queries: pa.Table, data: pa.Table) -> pa.Table:
     """Each query's `wanted` best rows of this shard, ties going to the smaller id."""
     data = data.sort_by("id")
     asked, held = _matrix(queries["vector"], width), _matrix(data["vector"], width)
     as_float, wanted = held.astype(np.float64), min(wanted, len(data))
-    largest = np.abs(as_float).max(initial=0)
+    largest, lowest = np.abs(as_float).max(initial=0), -np.inf if held.dtype.kind == "f" else -(2**63)
+    query_ids, data_ids = queries["id"].to_numpy(), data["id"].to_numpy()
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, held.dtype))]
     for first in range(0, len(asked) if wanted else 0, _QUERIES_AT_ONCE):
         scores = _inner_products(asked[first : first + _QUERIES_AT_ONCE], held, as_float, largest)
+        barred = np.equal.outer(query_ids[first : first + _QUERIES_AT_ONCE], data_ids) & exclude_same_id
+        scores[barred] = lowest
         least = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
-        better, tied = scores > least, scores == least
+        better, tied = scores > least, (scores == least) & ~barred
         tied &= np.cumsum(tied, axis=1, dtype=np.int32) <= wanted - better.sum(axis=1, keepdims=True)
         query, row = np.nonzero(better | tied)
         found.append((first + query, row, scores[query, row]))
@@ -188,7 +194,7 @@ def top_inner_products(
 
     Returns `query_id`, `rank` from 1, `neighbour_id` and `score`. Ties go to the smaller id. Scores of integer
     vectors are exact integers. A task holds about `group_queries` queries and `shard_rows` data rows at most,
-    however many of them share a cell. These sizes and the number of `pivots` do not affect the result.
+    however many of them share a cell or an id. These sizes and the number of `pivots` do not affect the result.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. A shorter vector is
     filled with zeros. Repeated rows count once. Different vectors with one id are separate candidates, and as
@@ -209,17 +215,16 @@ def top_inner_products(
         return spark.createDataFrame([], f"query_id bigint, rank int, neighbour_id bigint, score {element}")
 
     width = max(asked_width, width, 1)
-    # A query's own rows may take some of the best places, so that many more are sought.
-    wanted = k + (data.groupBy("id").count().agg(F.max("count")).first()[0] if exclude_same_id else 0)
     centres = _choose_pivots(data, pivots, width)
     queries = materialise(_located(queries, centres), "queries")
-    plan = _Plan.make(queries, _located(data, centres), centres, wanted, group_queries)
+    plan = _Plan.make(queries, _located(data, centres), centres, k + exclude_same_id, group_queries)
 
     shards, grouped = math.ceil(rows / shard_rows), f"id bigint, vector array<{element}>, `group` bigint"
     asking = queries.mapInArrow(plan.assign, grouped).selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
-    answering = data.mapInArrow(plan.replicate, grouped).selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard")
+    copies = data.mapInArrow(plan.replicate, grouped)
+    answering = copies.selectExpr("*", f"pmod(xxhash64(id, vector), {shards}) AS shard")
     met = asking.groupBy("group", "shard").cogroup(answering.groupBy("group", "shard"))
-    best = met.applyInArrow(partial(_solve, wanted, width), f"query_id bigint, neighbour_id bigint, score {element}")
-    others = best.where("query_id != neighbour_id") if exclude_same_id else best
-    ranked = top_per_group(others, "query_id", [F.desc("score"), "neighbour_id"], k, "rank")
+    solve = partial(_solve, k, width, exclude_same_id)
+    best = met.applyInArrow(solve, f"query_id bigint, neighbour_id bigint, score {element}")
+    ranked = top_per_group(best, "query_id", [F.desc("score"), "neighbour_id"], k, "rank")
     return ranked.select("query_id", "rank", "neighbour_id", "score")

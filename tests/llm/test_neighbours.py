@@ -44,6 +44,13 @@ def test_clustered_and_awkward_integers_match_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == sorted(best_by_all_pairs(queries, data, 5, True))
 
 
+def test_an_id_with_a_third_of_all_rows_neither_finds_itself_nor_hides_other_rows(spark):
+    data = [*clusters(400), *((7, [2000 + place] * 6) for place in range(200))]
+    queries = [(7, [5] * 6), (8, [5] * 6)]
+    found = top_inner_products(vectors(spark, queries), vectors(spark, data), exclude_same_id=True, shard_rows=100)
+    assert sorted(map(tuple, found.collect())) == sorted(best_by_all_pairs(queries, data, 10, True))
+
+
 def test_scattered_floats_match_all_pairs(spark):
     data = [*enumerate(np.random.default_rng(1).normal(size=(200, 16)).tolist()), (300, [math.nan]), (301, [math.inf])]
     found = top_inner_products(vectors(spark, data[-20:], "double"), vectors(spark, data, "double"), 3, shard_rows=64)
