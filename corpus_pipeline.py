@@ -15,6 +15,7 @@ from riskloom.llm import jobs
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.jaccard import Similarity, near_duplicate_groups
 from riskloom.llm.tasks import named
+from riskloom.operators.ranking import top_per_group
 from riskloom.workspace import materialise, releasing_shuffles
 
 
@@ -34,10 +35,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group linked by a similarity of 0.8 in shingles of five words."""
+    """Keep one row, with the smallest id, of each group linked by a similarity of 0.8 in shingles of five words.
+
+    Of several rows with that id, the first by text and then by the other columns stays, so reruns agree.
+    """
     groups = near_duplicate_groups(docs, Similarity(width=5, threshold=0.8))
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"]).select(*map(named, docs.columns))
+    firsts = _wrapped(docs).join(groups.where("doc_id = component_id"), "doc_id", "semi")
+    return _unwrapped(top_per_group(firsts, "doc_id", ["text", F.col("rest").cast("string")], 1), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

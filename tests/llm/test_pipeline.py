@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from riskloom.llm.jobs import read
 from riskloom.workspace import materialise
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import by_id, documents, edited, prose
 
 CLEAN, SPAM = range(300), range(300, 360)
 COPY, NEAR_COPY, QUOTING, LONG, NULL_TEXT, EMPTY = range(1000, 1006)
@@ -55,6 +55,11 @@ def test_each_stage_removes_what_it_should_and_the_rest_is_written(spark, corpus
     assert [row.doc_id for row in written] == sorted(mixed)
 
 
+def test_of_rows_that_share_an_id_the_first_by_text_stays(spark):
+    docs = documents(spark, [*((1, f"text {letter}") for letter in "dcbaefg"), (2, "text d")], "position")
+    assert by_id(corpus_pipeline.drop_near_duplicates(spark, docs, "unused"), "text") == [(1, "text a")]
+
+
 def test_every_stage_accepts_no_documents(spark, corpus_dir):
     nothing = read(spark, corpus_dir, "documents").limit(0)
     assert [stage(spark, nothing, corpus_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
