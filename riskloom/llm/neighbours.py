@@ -1,15 +1,18 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu et al., 2012).
 
 Queries and data are grouped by the pivot nearest to their direction. A query's length does not change its
-ranking, so a cell of queries is a cone around its pivot, and the triangle inequality on angles bounds every score.
-Small summaries of the data cells give each cone a score that k rows are certain to reach. A data row is sent only
-to the groups of queries for which it could reach that score too, and each group is then solved by matrix products.
+ranking, so the queries at a like angle from a pivot lie in a cone, and the triangle inequality on angles bounds
+every score. Small summaries of the data cells give each cone a score that k rows are certain to reach. A data row
+is sent only to the groups of queries for which it could reach that score too. Each group is cut into as many shards
+as its own rows need, and these are solved by matrix products.
 
-Data without clusters defeats any exact bound. The join then compares blocks of all queries with all rows.
+Data without clusters defeats any exact bound. The join then compares blocks of all queries with all rows, a few
+groups at a time, so that the copies on disk stay in proportion to the data.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,18 +20,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import expand, scramble
+from riskloom.llm.arrays import bounds_of, expand, run_bounds, scramble
 from riskloom.llm.tasks import named, prepare_workers
 from riskloom.operators.ranking import top_per_group
-from riskloom.workspace import materialise
+from riskloom.operators.reshape import union_all
+from riskloom.workspace import materialise, releasing_shuffles
 
 _SAMPLE_PER_PIVOT = 32
 _PIVOT_PASSES = 8
 _ROWS_AT_ONCE = 2048
 _QUERIES_AT_ONCE = 128
+_RING_ANGLE = math.pi / 16
 # Wider than the rounding error of any angle, so that rounding never prunes a row.
 _ANGLE_SLACK = 1e-6
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
@@ -42,6 +47,10 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+
+
 def _directions(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     norms = np.linalg.norm(matrix.astype(np.float64), axis=1)
     return matrix / np.where(norms > 0, norms, 1)[:, None], norms
@@ -70,79 +79,133 @@ def _choose_pivots(data: DataFrame, count: int, width: int) -> np.ndarray:
 
 
 def _locate(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each row's `cell`, its `angle` to that pivot and its `norm`. A zero vector may point anywhere."""
+    """Add each row's `cell`, its `angle` to that pivot, its `norm` and its `cone`. A zero vector may point anywhere.
+
+    A cell has a cone for each ring of angles, so a stray query does not widen the bound of those near the pivot.
+    Cones are numbered ring by ring, which puts the wide ones next to each other.
+    """
     for batch in batches:
         directions, norms = _directions(_matrix(batch["vector"], pivots.shape[1]))
         cosines = directions @ pivots.T
+        cells = cosines.argmax(axis=1)
         angles = np.where(norms > 0, np.arccos(np.clip(cosines.max(axis=1), -1, 1)), np.pi)
-        columns = [*batch.columns, cosines.argmax(axis=1), angles, norms]
-        yield pa.record_batch(columns, [*batch.schema.names, "cell", "angle", "norm"])
+        cones = (angles // _RING_ANGLE).astype(np.int64) * len(pivots) + cells
+        columns = [*batch.columns, cells, angles, norms, cones]
+        yield pa.record_batch(columns, [*batch.schema.names, "cell", "angle", "norm", "cone"])
 
 
 def _located(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    return rows.mapInArrow(partial(_locate, pivots), f"{rows.schema.toDDL()}, cell bigint, angle double, norm double")
+    rows = rows.select("id", "vector")
+    schema = f"{rows.schema.toDDL()}, cell bigint, angle double, norm double, cone bigint"
+    return rows.mapInArrow(partial(_locate, pivots), schema)
 
 
 @dataclass(frozen=True)
-class _Plan:
-    """For each cell with queries: its cone, the score that enough rows reach in all of it, and its groups.
+class _Cones:
+    """The cones that have queries, each with the score, its `floor`, that enough rows reach in all of it."""
 
-    Small cells share a group, and a large one is dealt over `group_counts` groups from its `first_group` on.
-    """
-
-    cells: np.ndarray
-    pivots: np.ndarray
+    numbers: np.ndarray
+    sizes: np.ndarray
+    axes: np.ndarray
     radii: np.ndarray
     floors: np.ndarray
-    first_groups: np.ndarray
-    group_counts: np.ndarray
 
     @classmethod
-    def make(cls, queries: DataFrame, data: DataFrame, pivots: np.ndarray, wanted: int, group_size: int) -> _Plan:
-        cones = queries.groupBy("cell").agg(F.count("*"), F.max("angle")).toArrow().sort_by("cell")
-        cells, sizes, radii = (column.to_numpy() for column in cones.columns)
+    def of(cls, queries: DataFrame, data: DataFrame, pivots: np.ndarray, wanted: int) -> _Cones:
+        cones = queries.groupBy("cone").agg(F.count("*"), F.max("angle")).toArrow().sort_by("cone")
+        numbers, sizes, radii = (column.to_numpy() for column in cones.columns)
         along_pivot = (F.col("norm") * F.cos("angle")).desc()
         # With one row for each id, a query that may not find itself loses at most one of them.
-        witnesses = data.dropDuplicates(["id"]).select("cell", "angle", "norm")
+        witnesses = _located(data, pivots).dropDuplicates(["id"]).select("cell", "angle", "norm")
         summary = top_per_group(witnesses, "cell", [along_pivot], wanted).toArrow()
         homes, angles, norms = (summary[name].to_numpy() for name in ("cell", "angle", "norm"))
-        floors = np.full(len(cells), -np.inf)
+        axes, floors = pivots[numbers % len(pivots)], np.full(len(numbers), -np.inf)
         if len(norms) >= wanted:
-            for cone, between in enumerate(_angles(pivots[cells], pivots)):
+            for cone, between in enumerate(_angles(axes, pivots)):
                 widest = np.minimum(radii[cone] + between[homes] + angles + _ANGLE_SLACK, np.pi)
                 floors[cone] = np.partition(norms * np.cos(widest), -wanted)[-wanted]
-        return cls(cells, pivots[cells], radii, floors, *cls._pack(sizes, group_size))
-
-    @staticmethod
-    def _pack(sizes: np.ndarray, group_size: int) -> tuple[np.ndarray, np.ndarray]:
-        counts, firsts, groups, room = -(-sizes // group_size), [], 0, 0
-        for size, count in zip(sizes, counts):
-            if size > room:
-                groups, room = groups + count, group_size
-            firsts.append(groups - count)
-            room -= size
-        return np.array(firsts, np.int64), counts
+        return cls(numbers, sizes, axes, radii, floors)
+
+    def needing(self, rows: pa.RecordBatch, runs: np.ndarray) -> np.ndarray:
+        """For each data row and each run of cones, given by its first, whether the row could reach a floor there."""
+        directions, norms = _directions(_matrix(rows["vector"], self.axes.shape[1]))
+        narrowest = np.maximum(_angles(directions, self.axes) - self.radii - _ANGLE_SLACK, 0)
+        return np.logical_or.reduceat(norms[:, None] * (np.cos(narrowest) + _ANGLE_SLACK) >= self.floors, runs, axis=1)
+
+    def loads(self, data: DataFrame, runs: np.ndarray) -> np.ndarray:
+        """The number of data rows that each run of cones needs."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = (self.needing(rows, runs).sum(axis=0) for rows in _pieces(batches, _ROWS_AT_ONCE))
+            yield pa.record_batch([runs, sum(counts, np.zeros(len(runs), np.int64))], ["run", "load"])
+
+        counted = data.mapInArrow(count, "run bigint, load bigint").groupBy("run").agg(F.sum("load").alias("load"))
+        return counted.toArrow().sort_by("run")["load"].to_numpy()
+
+
+def _pack(sizes: np.ndarray, group_size: int) -> np.ndarray:
+    """The first cone of each run: either small cones that fit into a group together, or one large cone."""
+    firsts, room = [], 0
+    for cone, size in enumerate(sizes):
+        if size > room:
+            firsts.append(cone)
+            room = group_size
+        room -= size
+    return np.array(firsts, np.int64)
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """The queries of run `i` are dealt over the groups `bounds[i]` to `bounds[i + 1]`, each needing `loads[i]` rows."""
+
+    cones: _Cones
+    runs: np.ndarray
+    bounds: np.ndarray
+    loads: np.ndarray
+
+    @classmethod
+    def make(cls, queries: DataFrame, data: DataFrame, pivots: np.ndarray, wanted: int, group_size: int) -> _Plan:
+        cones = _Cones.of(queries, data, pivots, wanted)
+        runs = _pack(cones.sizes, group_size)
+        return cls(cones, runs, bounds_of(-(-cones.sizes[runs] // group_size)), cones.loads(data, runs))
+
+    def waves(self, copies: int) -> list[tuple[int, int]]:
+        """Ranges of groups, each needing at most so many `copies` of data rows besides those of its last group."""
+        before = bounds_of(np.repeat(self.loads, np.diff(self.bounds)))[:-1]
+        return list(itertools.pairwise(run_bounds(before // copies).tolist()))
+
+    def _addressed(self, rows: pa.RecordBatch, runs: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+        columns = [rows["id"], rows["vector"], groups, self.loads[runs]]
+        return pa.record_batch(columns, ["id", "vector", "group", "load"])
 
     def assign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query with its group."""
+        """Each query with its group and that group's load."""
         for batch in batches:
-            cones = np.searchsorted(self.cells, batch["cell"].to_numpy())
+            runs = np.searchsorted(self.cones.numbers[self.runs], batch["cone"].to_numpy(), "right") - 1
             ids, angles = (batch[name].to_numpy().view(np.uint64) for name in ("id", "angle"))
-            lots = scramble(ids + scramble(angles)).view(np.int64) % self.group_counts[cones]
-            yield batch.select(["id", "vector"]).append_column("group", pa.array(self.first_groups[cones] + lots))
-
-    def replicate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each data row once for every group in whose cones it could reach the floor."""
-        firsts, first_cones = np.unique(self.first_groups, return_index=True)
-        step = max(_ROWS_AT_ONCE // math.ceil(self.group_counts[first_cones].sum() / 16), 1)
-        for batch in batches:
-            for rows in (batch.slice(first, step) for first in range(0, len(batch), step)):
-                directions, norms = _directions(_matrix(rows["vector"], self.pivots.shape[1]))
-                narrowest = np.maximum(_angles(directions, self.pivots) - self.radii - _ANGLE_SLACK, 0)
-                needed = norms[:, None] * (np.cos(narrowest) + _ANGLE_SLACK) >= self.floors
-                row, run = np.nonzero(np.logical_or.reduceat(needed, first_cones, axis=1))
-                copy, lot = expand(self.group_counts[first_cones[run]])
-                yield rows.take(row[copy]).append_column("group", pa.array(firsts[run[copy]] + lot))
+            lots = scramble(ids + scramble(angles)).view(np.int64) % np.diff(self.bounds)[runs]
+            yield self._addressed(batch, runs, self.bounds[runs] + lots)
+
+    def replicate(
+        self, batches: Iterator[pa.RecordBatch], wave: tuple[int, int | None] = (0, None)
+    ) -> Iterator[pa.RecordBatch]:
+        """Each data row once for every group of the wave in whose cones it could reach the floor."""
+        bounds = self.bounds.clip(*wave)
+        step = max(_ROWS_AT_ONCE // math.ceil((bounds[-1] - bounds[0]) / 16), 1)
+        for rows in _pieces(batches, step):
+            row, run = np.nonzero(self.cones.needing(rows, self.runs))
+            copy, lot = expand(np.diff(bounds)[run])
+            yield self._addressed(rows.take(row[copy]), run[copy], bounds[run[copy]] + lot)
+
+    def meet(self, queries: DataFrame, data: DataFrame, wave: tuple[int, int], shard_rows: int) -> PandasCogroupedOps:
+        """The queries of each group of the wave, together with each shard of the rows that they need."""
+        schema = f"{data.schema.toDDL()}, `group` bigint, load bigint"
+        shards = F.ceil(F.col("load") / shard_rows)
+        asking = queries.mapInArrow(self.assign, schema).where(F.col("group").between(wave[0], wave[1] - 1))
+        asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        copies = data.mapInArrow(partial(self.replicate, wave=wave), schema)
+        answering = copies.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), shards))
+        return asking.groupBy("group", "shard").cogroup(answering.groupBy("group", "shard"))
 
 
 def _inner_products(queries: np.ndarray, data: np.ndarray, data_as_float: np.ndarray, largest: float) -> np.ndarray:
@@ -173,6 +236,11 @@ def _solve(wanted: int, width: int, exclude_same_id: bool, queries: pa.Table, da
     return pa.table({"query_id": queries["id"].take(query), "neighbour_id": data["id"].take(row), "score": score})
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    ranked = top_per_group(found, "query_id", [F.desc("score"), "neighbour_id"], k, "rank")
+    return ranked.select("query_id", "rank", "neighbour_id", "score")
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str, element: str) -> DataFrame:
     vector = named(vector_column).cast(f"array<{element}>").alias("vector")
     typed = rows.select(named(id_column).cast("long").alias("id"), vector)
@@ -189,12 +257,15 @@ def top_inner_products(
     pivots: int = 128,
     group_queries: int = 8192,
     shard_rows: int = 16384,
+    wave_rows: int = 1 << 22,
 ) -> DataFrame:
     """The `k` rows of `data` with the highest inner product for each query, or all if there are fewer.
 
     Returns `query_id`, `rank` from 1, `neighbour_id` and `score`. Ties go to the smaller id. Scores of integer
     vectors are exact integers. A task holds about `group_queries` queries and `shard_rows` data rows at most,
-    however many of them share a cell or an id. These sizes and the number of `pivots` do not affect the result.
+    however many of them share a cell or an id. Groups are solved in waves, each of which shuffles about as many
+    copies of data rows as there are rows, or `wave_rows` if that is more, and twice that at most. These sizes and
+    the number of `pivots` do not affect the result.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. A shorter vector is
     filled with zeros. Repeated rows count once. Different vectors with one id are separate candidates, and as
@@ -217,14 +288,15 @@ def top_inner_products(
     width = max(asked_width, width, 1)
     centres = _choose_pivots(data, pivots, width)
     queries = materialise(_located(queries, centres), "queries")
-    plan = _Plan.make(queries, _located(data, centres), centres, k + exclude_same_id, group_queries)
-
-    shards, grouped = math.ceil(rows / shard_rows), f"id bigint, vector array<{element}>, `group` bigint"
-    asking = queries.mapInArrow(plan.assign, grouped).selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
-    copies = data.mapInArrow(plan.replicate, grouped)
-    answering = copies.selectExpr("*", f"pmod(xxhash64(id, vector), {shards}) AS shard")
-    met = asking.groupBy("group", "shard").cogroup(answering.groupBy("group", "shard"))
+    plan = _Plan.make(queries, data, centres, k + exclude_same_id, group_queries)
     solve = partial(_solve, k, width, exclude_same_id)
-    best = met.applyInArrow(solve, f"query_id bigint, neighbour_id bigint, score {element}")
-    ranked = top_per_group(best, "query_id", [F.desc("score"), "neighbour_id"], k, "rank")
-    return ranked.select("query_id", "rank", "neighbour_id", "score")
+
+    def search(wave: tuple[int, int]) -> DataFrame:
+        met = plan.meet(queries, data, wave, shard_rows)
+        best = met.applyInArrow(solve, f"query_id bigint, neighbour_id bigint, score {element}")
+        return materialise(_ranked(best, k), "neighbours")
+
+    with releasing_shuffles(spark):
+        found = union_all(map(search, plan.waves(max(rows, wave_rows))))
+    # Queries that share an id may have been in different waves.
+    return _ranked(found, k)

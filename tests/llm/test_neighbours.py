@@ -77,3 +77,40 @@ def test_bounds_keep_most_clustered_rows_from_most_groups(spark):
     copies = pa.Table.from_batches(plan.replicate(data.toArrow().to_batches()))
     assert len(copies["group"].unique()) == 12
     assert len(copies) < 0.3 * 12 * 1200
+
+
+def test_stray_queries_leave_the_bounds_of_the_others_tight_and_each_group_gets_its_own_shards(spark):
+    prepare_workers(spark)
+    strays = enumerate([[0] * 6, *np.random.default_rng(2).integers(-500, 500, (99, 6)).tolist()], 5000)
+    data, queries = (
+        small_frame(spark, rows, "id bigint, vector array<bigint>")
+        for rows in (clusters(1200), [*clusters(1200), *strays])
+    )
+    pivots = neighbours._choose_pivots(data, 12, 6)
+    queries = neighbours._located(queries, pivots)
+    plan = neighbours._Plan.make(queries, data, pivots, 10, 130)
+    (everything,) = plan.waves(10**9)
+    tiles = plan.meet(queries, data, everything, 100).applyInArrow(
+        lambda asking, answering: pa.table({"queries": [len(asking)], "rows": [len(answering)]}),
+        "queries bigint, rows bigint",
+    )
+    sizes = tiles.toPandas()
+    assert sizes["rows"].sum() == plan.loads @ np.diff(plan.bounds) < 0.3 * 12 * 1200
+    assert sizes["rows"].max() < 150 and sizes["queries"].sum() < 0.35 * 12 * 1300
+
+
+def test_waves_bound_the_copies_and_cover_every_group():
+    plan = neighbours._Plan(None, np.arange(3), bounds=np.array([0, 4, 5, 8]), loads=np.array([20, 90, 100]))
+    assert plan.waves(100) == [(0, 5), (5, 6), (6, 7), (7, 8)]
+
+
+def test_a_search_in_several_waves_matches_all_pairs(spark):
+    data = list(enumerate(np.random.default_rng(3).integers(-3, 4, (400, 12)).tolist()))
+    queries = [(place % 20, vector) for place, vector in data[:30]]
+    sides = vectors(spark, queries), vectors(spark, data)
+    found = top_inner_products(*sides, 2, exclude_same_id=True, group_queries=12, wave_rows=1)
+    expected = []
+    for query_id in range(20):
+        shared = sorted((-score, row) for *_, row, score in best_by_all_pairs(queries[query_id::20], data, 2, True))
+        expected += [(query_id, rank, row, -score) for rank, (score, row) in enumerate(shared[:2], 1)]
+    assert sorted(map(tuple, found.collect())) == expected
