@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import SPANS, distinct, expand, lists, merge_spans, run_bounds, span_lists
 from riskloom.llm.tasks import named, with_text_results
 from riskloom.llm.texts import ALPHANUMERIC, ROW_BYTES, Texts, Words
 from riskloom.llm.wu_manber import Matcher
+from riskloom.operators.reshape import union_all
 from riskloom.workspace import materialise
 
 _LOW_HALF = 0xFFFFFFFF
@@ -74,16 +77,29 @@ class _Index:
         return words.counts, spans, lists(self._ids.take(sources & _LOW_HALF), sources >> 32, len(texts))
 
 
-def _add_hits(docs: DataFrame, text_column: str, index: _Index) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    # Until the last pass is over, the two counts hold what the earlier passes have found.
-    carried = docs.withColumns({"n_hit": F.col("hit_spans"), "n_items": F.col("item_ids")})
+def _scan(docs: DataFrame, text_column: str, index: Broadcast[_Index]) -> DataFrame:
     results = f"n_words bigint, hit_spans {SPANS}, item_ids array<string>"
-    scanned = with_text_results(carried, text_column, lambda texts: shared.value.scan(texts), results)
-    return scanned.withColumns(
+    scanned = with_text_results(docs, text_column, lambda texts: index.value.scan(texts), results)
+    return scanned.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+
+
+def _stored_hits(texts: DataFrame, index: Broadcast[_Index]) -> DataFrame:
+    """What the index finds, for just the texts that it hits. The index is then no longer needed anywhere."""
+    hits = materialise(_scan(texts, "text", index).where("size(hit_spans) > 0").drop("text"), "hits")
+    index.destroy()
+    return hits
+
+
+def _with_further_hits(scanned: DataFrame, key: Column, tables: Iterable[DataFrame]) -> DataFrame:
+    """Merge the stored hits of other passes into those of the `scanned` rows."""
+    merged = (F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    # Key and hits borrow names that are replaced anyway, so they cannot clash with any column.
+    further = union_all(tables).groupBy(F.col("key").alias("n_items")).agg(F.struct(*merged).alias("n_hit"))
+    joined = scanned.drop("n_hit").withColumn("n_items", key).join(further, "n_items", "left").drop("n_items")
+    return joined.withColumns(
         {
-            "hit_spans": F.sort_array(F.concat("n_hit", "hit_spans")),
-            "item_ids": F.sort_array(F.array_union("n_items", F.array_compact("item_ids"))),
+            name: F.sort_array(F.array_union(name, F.coalesce(f"n_hit.{name}", F.array())))
+            for name in ("hit_spans", "item_ids")
         }
     )
 
@@ -96,6 +112,7 @@ def flag_contamination(
     text_column: str = "text",
     item_columns: tuple[str, str] = ("item_id", "text"),
     pass_bytes: int = 8 << 20,
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """Search every whole text for every run of `window` words of an item, or for all of an item that is shorter.
 
@@ -103,8 +120,9 @@ def flag_contamination(
     the half-open `hit_spans` of words inside an occurrence, `n_hit` for the words that they cover, the sorted
     `item_ids` as strings, their number `n_items`, and `contaminated` if one word in `words_per_hit` is hit.
 
-    The documents are not shuffled. An index of about `pass_bytes` of items is broadcast, and a larger evaluation
-    set takes one pass over the documents for each such share.
+    An index of about `pass_bytes` of items is broadcast, and the documents are not shuffled. A larger evaluation
+    set takes one more scan for each such share. These store only their hits, which are joined back once, by id
+    and text.
 
     A null or empty text has no words. An item without words finds nothing, one without an id hits words but is
     not listed, and a repeated item counts once. Every document keeps its row, repeated or not, and columns with
@@ -113,9 +131,12 @@ def flag_contamination(
     items = benchmark.select(*(named(name).cast("string") for name in item_columns)).toDF("item_id", "text")
     items = items.where("text IS NOT NULL").distinct()
     passes = math.ceil((items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1) / pass_bytes)
-    docs = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        docs = _add_hits(materialise(docs, "hits") if number else docs, text_column, _Index(share, window))
-    counted = docs.withColumns({"n_hit": F.expr(_COVERED_WORDS), "n_items": F.size("item_ids").cast("long")})
+    shares = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number) for number in range(passes))
+    indexes = (docs.sparkSession.sparkContext.broadcast(_Index(share.toArrow(), window)) for share in shares)
+    scanned = _scan(docs, text_column, next(indexes))
+    if passes > 1:
+        key = F.struct(named(id_column).alias("id"), F.xxhash64(named(text_column).cast("string")).alias("edition"))
+        texts = docs.select(key.alias("key"), named(text_column).alias("text"))
+        scanned = _with_further_hits(scanned, key, (_stored_hits(texts, index) for index in indexes))
+    counted = scanned.withColumns({"n_hit": F.expr(_COVERED_WORDS), "n_items": F.size("item_ids").cast("long")})
     return counted.withColumn("contaminated", F.expr(f"n_hit > 0 AND {words_per_hit} * n_hit >= n_words"))

@@ -48,6 +48,17 @@ def test_hits_equal_those_of_a_dictionary_of_windows(spark, items, pass_bytes):
     assert by_id(found, *RESULTS) == sorted(flags_by_dictionary(rows, items), key=repr)
 
 
+def test_further_passes_store_neither_texts_nor_clean_documents(spark):
+    items = [(number, prose(2000 + number, 20)) for number in range(12)]
+    docs = documents(spark, [*items, *((number, prose(number, 50)) for number in range(100, 200))])
+    found = flag_contamination(docs, benchmark(spark, items), pass_bytes=1000)
+    stored = spark.read.parquet(*found.inputFiles())
+    assert "text" not in stored.columns and 0 < stored.count() < len(items)
+    assert {row.doc_id: row.item_ids for row in found.where("contaminated").collect()} == {
+        number: [str(number)] for number, _ in items
+    }
+
+
 def test_no_documents_give_no_rows(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
 
