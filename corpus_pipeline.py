@@ -14,6 +14,7 @@ from riskloom.cli import main
 from riskloom.llm import jobs
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.jaccard import Similarity, near_duplicate_groups
+from riskloom.llm.mixing import with_words_and_topic
 from riskloom.llm.tasks import named
 from riskloom.operators.ranking import top_per_group
 from riskloom.workspace import materialise, releasing_shuffles
@@ -51,9 +52,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample whose tokens meet the target shares of sources, languages and topics."""
-    selected = jobs.draw_mix(docs).where("selected").select("doc_id")
-    return docs.join(selected, "doc_id", "semi").select(*map(named, docs.columns))
+    """Keep a sample whose tokens meet the target shares of sources, languages and topics.
+
+    One scan sums the tokens and a second draws, so no text is shuffled. A null source or language is one more value.
+    """
+    described = with_words_and_topic(_wrapped(docs).select("*", "rest.source", "rest.lang"))
+    return _unwrapped(jobs.draw_mix(described).where("selected"), docs)
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -138,16 +138,15 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
 
 
-def draw_mix(docs: DataFrame, token_share: float = MIX_TOKEN_SHARE) -> DataFrame:
-    """For each document its source, language, tokens and topic, its `probability`, and whether it is `selected`."""
-    described = with_words_and_topic(docs.select("doc_id", "source", "lang", "text")).drop("text")
-    profile = materialise(described, "profile")
-    return Mixture.fit(profile, MIX_TARGETS, token_share).draw(profile)
+def draw_mix(described: DataFrame, token_share: float = MIX_TOKEN_SHARE) -> DataFrame:
+    """Add `probability` and `selected` to documents that have a source, a language, a topic and a token count."""
+    return Mixture.fit(described, MIX_TARGETS, token_share).draw(described)
 
 
 def training_mix(spark: SparkSession, data_dir: str, token_share: float = MIX_TOKEN_SHARE) -> DataFrame:
     """Decide for every document whether it joins a sample with flatter shares of sources, languages and topics."""
-    return draw_mix(read(spark, data_dir, "documents"), token_share)
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
+    return draw_mix(materialise(with_words_and_topic(docs).drop("text"), "profile"), token_share)
 
 
 JOBS = {

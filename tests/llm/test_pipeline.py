@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from riskloom.llm.jobs import read
+from riskloom.llm.jobs import read, training_mix
 from riskloom.workspace import materialise
 from tests.llm.corpora import by_id, documents, edited, prose
+from tests.support.frames import setting
 
 CLEAN, SPAM = range(300), range(300, 360)
 COPY, NEAR_COPY, QUOTING, LONG, NULL_TEXT, EMPTY = range(1000, 1006)
@@ -60,6 +61,13 @@ def test_of_rows_that_share_an_id_the_first_by_text_stays(spark):
     assert by_id(corpus_pipeline.drop_near_duplicates(spark, docs, "unused"), "text") == [(1, "text a")]
 
 
+def test_mixing_keeps_what_the_job_selects_and_shuffles_no_text_at_any_size(spark, corpus_dir):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        mixed = corpus_pipeline.mix_sources(spark, read(spark, corpus_dir, "documents"), corpus_dir)
+        assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    assert by_id(mixed) == by_id(training_mix(spark, corpus_dir).where("selected"))
+
+
 def test_every_stage_accepts_no_documents(spark, corpus_dir):
     nothing = read(spark, corpus_dir, "documents").limit(0)
     assert [stage(spark, nothing, corpus_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
