@@ -33,6 +33,7 @@ _SAMPLE_PER_PIVOT = 32
 _PIVOT_PASSES = 8
 _ROWS_AT_ONCE = 2048
 _QUERIES_AT_ONCE = 128
+_STRIPES_PER_WANTED = 8
 _RING_ANGLE = math.pi / 16
 # Wider than the rounding error of any angle, so that rounding never prunes a row.
 _ANGLE_SLACK = 1e-6
@@ -215,6 +216,13 @@ def _inner_products(queries: np.ndarray, data: np.ndarray, data_as_float: np.nda
     return np.clip(queries.astype(object) @ data.T.astype(object), -(2**63), 2**63 - 1).astype(np.int64)
 
 
+def _contenders(scores: np.ndarray, wanted: int) -> np.ndarray:
+    """The columns that may be among the `wanted` best of some row, as judged by the best of each stripe of them."""
+    stripe = max(scores.shape[1] // (_STRIPES_PER_WANTED * wanted), 1)
+    tops = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], stripe), axis=1)
+    return np.flatnonzero((scores >= np.partition(tops, -wanted, axis=1)[:, [-wanted]]).any(axis=0))
+
+
 def _solve(wanted: int, width: int, exclude_same_id: bool, queries: pa.Table, data: pa.Table) -> pa.Table:
     """Each query's `wanted` best rows of this shard, ties going to the smaller id."""
     data = data.sort_by("id")
@@ -227,11 +235,13 @@ def _solve(wanted: int, width: int, exclude_same_id: bool, queries: pa.Table, da
         scores = _inner_products(asked[first : first + _QUERIES_AT_ONCE], held, as_float, largest)
         barred = np.equal.outer(query_ids[first : first + _QUERIES_AT_ONCE], data_ids) & exclude_same_id
         scores[barred] = lowest
+        rows = _contenders(scores, wanted)
+        scores, barred = scores.take(rows, axis=1), barred.take(rows, axis=1)
         least = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
         better, tied = scores > least, (scores == least) & ~barred
         tied &= np.cumsum(tied, axis=1, dtype=np.int32) <= wanted - better.sum(axis=1, keepdims=True)
         query, row = np.nonzero(better | tied)
-        found.append((first + query, row, scores[query, row]))
+        found.append((first + query, rows[row], scores[query, row]))
     query, row, score = map(np.concatenate, zip(*found))
     return pa.table({"query_id": queries["id"].take(query), "neighbour_id": data["id"].take(row), "score": score})
 
