@@ -15,10 +15,13 @@ document of each and the number of ids before it.
 from __future__ import annotations
 
 import itertools
+import json
 import os
 import struct
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.arrays import bounds_of, pack, run_bounds
 from riskloom.llm.bit_packing import GROUP, bits_for, pack_bits, unpack_bits
-from riskloom.llm.files import create_task_file, open_file, read_files, read_manifest, write_manifest
+from riskloom.llm.files import MANIFEST, create_task_file, open_file, read_files, read_manifest, write_manifest
 from riskloom.llm.tasks import identified_texts, prepare_workers
 from riskloom.llm.texts import slices
 from riskloom.llm.tokenizing import Encoder, shared_encoder
@@ -81,6 +84,39 @@ class TokenFile:
         return self.read(self.starts[row], self.starts[row + 1])
 
 
+class TokenCorpus:
+    """Random access to all files of a published `folder` as one sequence of ids. It needs no Spark session.
+
+    The `open_files` that were used last stay open, with their offsets in memory.
+    """
+
+    def __init__(self, folder: str, open_files: int = 64) -> None:
+        with open_file(f"{folder}/{MANIFEST}") as manifest:
+            self._files = json.load(manifest)["files"]
+        self._open = lru_cache(open_files)(lambda name: TokenFile(f"{folder}/{name}"))
+
+    def __len__(self) -> int:
+        return sum(last["start"] + last["ids"] for last in self._files[-1:])
+
+    def read(self, start: int, end: int) -> np.ndarray:
+        """The ids from `start` up to `end`, across the ends of documents and files."""
+        if not 0 <= start <= end <= len(self):
+            raise IndexError(f"The corpus has {len(self)} ids, not those from {start} to {end}")
+        pieces = [np.empty(0, np.uint32)]
+        while start < end:
+            file = self._files[bisect_right(self._files, start, key=itemgetter("start")) - 1]
+            pieces.append(self._open(file["name"]).read(start - file["start"], min(end - file["start"], file["ids"])))
+            start += len(pieces[-1])
+        return np.concatenate(pieces)
+
+    def document(self, doc_id: int) -> np.ndarray:
+        """The ids of the first document with this id."""
+        place = bisect_left(self._files, doc_id, key=itemgetter("last_doc_id"))
+        if place == len(self._files):
+            raise KeyError(doc_id)
+        return self._open(self._files[place]["name"]).document(doc_id)
+
+
 class _Writer:
     """Streams documents into a token file, holding back only the ids of an unfinished block."""
 

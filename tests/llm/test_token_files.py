@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 
 from riskloom.llm import tokenizing
 from riskloom.llm.bit_packing import bits_for, pack_bits, unpack_bits
-from riskloom.llm.token_files import TokenFile, read_tokens, write_tokens
+from riskloom.llm.token_files import TokenCorpus, TokenFile, read_tokens, write_tokens
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose
+from tests.support.frames import setting
 
 
 def vocabulary(name: str) -> str:
@@ -82,6 +83,24 @@ def test_files_give_back_every_document_in_order(spark, tmp_path, name, end_id,
         assert (folder / entry["name"]).stat().st_size < 1.01 * entry["ids"] * bits / 8 + 16 * entry["documents"] + 300
 
 
+def test_a_corpus_is_read_across_its_files(spark, word_level, tmp_path):
+    rows, (_, tokenizer) = [(2 * seed, prose(seed, 30 * seed)) for seed in range(40)], word_level
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        folder = write_tokens(documents(spark, rows), str(tmp_path), vocabulary("word_bpe_49k.json"), 2)
+    assert len(list(Path(folder).glob("*.tokens"))) > 2
+    ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in rows}
+    corpus, stream = TokenCorpus(folder, open_files=2), sum(ids.values(), [])
+    assert {doc_id: corpus.document(doc_id).tolist() for doc_id in ids} == ids
+    for start, end in [(0, len(corpus)), *np.sort(np.random.default_rng(0).integers(len(stream), size=(20, 2)))]:
+        assert corpus.read(start, end).tolist() == stream[start:end]
+    with pytest.raises(IndexError):
+        corpus.read(0, len(stream) + 1)
+    for absent in (-1, 3, 1000):
+        with pytest.raises(KeyError):
+            corpus.document(absent)
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
-    write_tokens(documents(spark, []), str(tmp_path), vocabulary("word_bpe_49k.json"), 2)
+    folder = write_tokens(documents(spark, []), str(tmp_path), vocabulary("word_bpe_49k.json"), 2)
     assert read_tokens(spark, str(tmp_path)).collect() == []
+    assert len(TokenCorpus(folder)) == 0
