@@ -182,13 +182,16 @@ def record_index(chunks: DataFrame) -> DataFrame:
     """A row for each record, with the `payload_bytes` and base32 `payload_digest` of its full payload.
 
     They are measured where the payload is stored. A revisit stores none, and gives what its headers declare.
+    `is_intact` tells whether a stored payload has its declared digest, and is null if no base32 SHA-1 is declared.
     """
     is_revisit = F.col("record_type") == "revisit"
     announced = F.regexp_extract(F.decode("http_head", "ISO-8859-1"), r"(?im)^content-length:\s*(\d+)", 1)
     declared = F.substring_index("declared_digest", ":", -1)
+    is_checkable = ~is_revisit & F.col("declared_digest").rlike("(?i)^sha1:[A-Z2-7]{32}$")
     return chunks.where("is_last").select(
         *("archive", "record_id", "record_type", "date", "target_uri", "refers_to"),
         (F.col("chunk_no") + 1).alias("n_chunks"),
         F.when(is_revisit, announced.try_cast("long")).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
         F.when(is_revisit, declared).otherwise(F.col("digest_so_far")).alias("payload_digest"),
+        F.when(is_checkable, F.upper(declared) == F.col("digest_so_far")).alias("is_intact"),
     )

@@ -68,6 +68,18 @@ def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
     assert index_of(read(spark, tmp_path / "copy")) == index_of(chunks)
 
 
+def test_a_payload_that_differs_from_its_declared_digest_is_marked(spark, tmp_path):
+    # The damaged record is made up for the test.
+    declared = {"whole": f"sha1:{sha1(b'abc')}", "damaged": f"sha1:{sha1(b'abd')}", "other": "md5:00", "none": None}
+    with open(tmp_path / "crawl.warc.gz", "wb") as archive:
+        for name, digest in declared.items():
+            header = Header(name, "resource", "2024-03-09T00:00:00Z", None, None, None, b"", 3, digest)
+            write_record(archive, header, [b"abc"], 1)
+    index = warc.record_index(warc.read_chunks(spark, [archive.name], chunk_bytes=2))
+    verdicts = dict(index.select("record_id", "is_intact").collect())
+    assert verdicts == {"whole": True, "damaged": False, "other": None, "none": None}
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_pages(pages(spark, []), str(tmp_path))
     assert index_of(read(spark, tmp_path)) == []
