@@ -98,6 +98,10 @@ def rake(
     return np.minimum(factors, 1), miss
 
 
+def _count(token_column: str) -> Column:
+    return F.greatest(named(token_column).cast("long"), F.lit(0))
+
+
 def _cell(columns: Sequence[str]) -> Column:
     """The columns as one join key, in which nulls are equal."""
     return F.struct(*(named(column).alias(f"value_{number}") for number, column in enumerate(columns)))
@@ -128,8 +132,7 @@ class Mixture:
         and later broadcast; more than `max_cells` stop the job. If the targets contradict each other, the last is
         met best, a warning is logged, and `miss` is the largest share of the budget by which one is missed.
         """
-        count = F.greatest(named(token_column).cast("long"), F.lit(0))
-        cells = docs.groupBy(_cell(list(targets)).alias("cell")).agg(F.sum(count).alias("tokens"))
+        cells = docs.groupBy(_cell(list(targets)).alias("cell")).agg(F.sum(_count(token_column)).alias("tokens"))
         table = cells.orderBy("cell").limit(max_cells + 1).toArrow()
         if len(table) > max_cells:
             raise ValueError(f"{list(targets)} have more than {max_cells} combinations; pool some or raise max_cells")
@@ -160,3 +163,17 @@ class Mixture:
         joined = rows.join(odds, "selected", "left").drop("selected")
         known = joined.withColumn("probability", F.coalesce("probability", F.lit(0.0)))
         return known.withColumn("selected", lot < F.col("probability"))
+
+
+def token_report(drawn: DataFrame, columns: Sequence[str], token_column: str = "n_tokens") -> DataFrame:
+    """For each `value` of each `column`, as text: its `tokens`, those `expected` in the sample and those `drawn`.
+
+    Documents are drawn whole, so the last two differ where a few long ones hold much of a value's tokens.
+    """
+    values = (F.struct(F.lit(name).alias("column"), named(name).cast("string").alias("value")) for name in columns)
+    cells = drawn.select(F.inline(F.array(*values)), _count(token_column).alias("tokens"), "probability", "selected")
+    return cells.groupBy("column", "value").agg(
+        F.sum("tokens").alias("tokens"),
+        F.expr("sum(tokens * probability)").alias("expected"),
+        F.expr("sum(if(selected, tokens, 0))").alias("drawn"),
+    )

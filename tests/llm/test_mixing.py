@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.mixing import Mixture, Target, rake, with_words_and_topic
+from riskloom.llm.mixing import Mixture, Target, rake, token_report, with_words_and_topic
 from tests.llm.corpora import by_id, documents, prose
 
 TARGETS = {
@@ -46,6 +46,16 @@ def test_expected_tokens_meet_every_target_and_the_sample_comes_close(corpus):
     assert (share, highest) == pytest.approx((0.45, 1))
 
 
+def test_the_report_sums_the_tokens_of_every_value(corpus):
+    drawn = Mixture.fit(corpus, TARGETS, 0.45).draw(corpus)
+    report, rows = token_report(drawn, list(TARGETS)).collect(), drawn.toPandas()
+    assert len(report) == 4 + 2 + 3
+    for column, value, *sums in report:
+        own = rows[rows[column].isna() if value is None else rows[column].astype(str) == value]
+        tokens = own["n_tokens"].clip(lower=0)
+        assert sums == pytest.approx([tokens.sum(), (tokens * own["probability"]).sum(), tokens[own["selected"]].sum()])
+
+
 def test_the_draw_follows_id_and_seed_alone(corpus):
     mixture = Mixture.fit(corpus, TARGETS, 0.2)
     first = by_id(mixture.draw(corpus).where("selected"))
