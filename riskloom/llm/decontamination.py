@@ -121,8 +121,8 @@ def flag_contamination(
     `item_ids` as strings, their number `n_items`, and `contaminated` if one word in `words_per_hit` is hit.
 
     An index of about `pass_bytes` of items is broadcast, and the documents are not shuffled. A larger evaluation
-    set takes one more scan for each such share. These store only their hits, which are joined back once, by id
-    and text.
+    set takes one more scan for each such share. These store only their hits, which are joined back once by the
+    text's digest. The `id_column`, if there is one, spreads the copies of a text over that join's tasks.
 
     A null or empty text has no words. An item without words finds nothing, one without an id hits words but is
     not listed, and a repeated item counts once. Every document keeps its row, repeated or not, and columns with
@@ -135,7 +135,8 @@ def flag_contamination(
     indexes = (docs.sparkSession.sparkContext.broadcast(_Index(share.toArrow(), window)) for share in shares)
     scanned = _scan(docs, text_column, next(indexes))
     if passes > 1:
-        key = F.struct(named(id_column).alias("id"), F.xxhash64(named(text_column).cast("string")).alias("edition"))
+        identity = named(id_column) if id_column in docs.columns else F.lit(0)
+        key = F.struct(identity.alias("id"), F.sha2(named(text_column).cast("string"), 256).alias("digest"))
         texts = docs.select(key.alias("key"), named(text_column).alias("text"))
         scanned = _with_further_hits(scanned, key, (_stored_hits(texts, index) for index in indexes))
     counted = scanned.withColumns({"n_hit": F.expr(_COVERED_WORDS), "n_items": F.size("item_ids").cast("long")})

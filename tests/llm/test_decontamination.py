@@ -59,6 +59,12 @@ def test_further_passes_store_neither_texts_nor_clean_documents(spark):
     }
 
 
+def test_further_passes_need_no_id(spark):
+    rows = [(0, text) for text in (QUESTION, QUESTION, prose(1002, 13), "éé", "clean", None)]
+    found = flag_contamination(documents(spark, rows).drop("doc_id"), benchmark(spark, ITEMS), pass_bytes=700)
+    assert by_id(found.selectExpr("*", "0 AS doc_id"), *RESULTS) == sorted(flags_by_dictionary(rows, ITEMS), key=repr)
+
+
 def test_no_documents_give_no_rows(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
 
