@@ -122,3 +122,15 @@ def test_successive_months_in_one_folder_add_up_to_the_whole_rollup(spark, tmp_p
     assert_rows(rollup.drop("change"), rows_of(whole))
     with pytest.raises(ValueError, match="march is already stored, with other rows"):
         incremental_card_rollup(spark, as_of(3), output, "march")
+
+
+@pytest.mark.parametrize("heavy", [0, 12_000])
+def test_few_children_are_gathered_before_a_wide_rollup_but_a_heavy_parents_are_spread(spark, capsys, heavy):
+    ids = spark.range(6000 + heavy)
+    children = ids.selectExpr("if(id < 6000, id % 3000, -1) AS parent", "id", "1 AS x", "'a' AS kind")
+    block = roll_up(children, "parent", "id", "p", segments=[Segment("own", "kind", "a", {"x": ["sum"]})])
+    block.frame.explain()
+    _, below_aggregate = capsys.readouterr().out.rsplit("HashAggregate", 1)
+    assert "Exchange hashpartitioning(parent" in below_aggregate and ("xxhash64" in below_aggregate) == bool(heavy)
+    sums = {parent: values[block.names.index("own_x_sum")] for parent, values in block.frame.collect()}
+    assert sums == dict.fromkeys(range(3000), 2) | ({-1: heavy} if heavy else {})
