@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from riskloom.learning import banding, curves, growth
 from riskloom.learning.boosting import Booster, BoostingSettings
@@ -67,3 +68,16 @@ def test_the_auc_of_each_round_is_exact_across_ranges_of_tied_margins(matrix, mo
     margins = np.cumsum([tree.model.predict(X.T) for tree in booster.trees], axis=0)
     assert booster.auc_by_round(matrix, "y") == pytest.approx([auc_by_pairs(Y, margin) for margin in margins])
     assert booster.auc_by_round(matrix.where(matrix.frame["id"] < 0), "y") == [None] * 3
+
+
+def test_shallow_trees_do_not_have_the_rows_cached_anew_for_each(matrix, monkeypatch):
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, level: cached.append(level) or persist(rdd, level))
+    settings = BoostingSettings(rounds=6, learning_rate=1.0, max_depth=1)
+    boosters = [Booster.fit(matrix, "y", settings)]
+    assert len(cached) == 1
+    monkeypatch.setattr(banding, "_LEVELS_LEFT_UNCACHED", 2)
+    monkeypatch.setattr(banding, "_LONGEST_LINEAGE", 2)
+    boosters.append(Booster.fit(matrix, "y", settings))
+    assert len(cached) == 1 + 3
+    np.testing.assert_array_equal(*([tree.model.predict(X.T) for tree in booster.trees] for booster in boosters))
