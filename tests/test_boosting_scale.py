@@ -11,6 +11,8 @@ from pyspark import RDD
 
 from riskloom.learning import banding, curves, growth
 from riskloom.learning.boosting import Booster, BoostingSettings
+from riskloom.learning.cross_validation import Folds
+from riskloom.learning.search import search_settings
 from tests.support.comparing import auc_by_pairs
 from tests.support.frames import column_of, feature_frame
 
@@ -81,3 +83,18 @@ def test_shallow_trees_do_not_have_the_rows_cached_anew_for_each(matrix, monkeyp
     boosters.append(Booster.fit(matrix, "y", settings))
     assert len(cached) == 1 + 3
     np.testing.assert_array_equal(*([tree.model.predict(X.T) for tree in booster.trees] for booster in boosters))
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The tables of banded rows that have been written."""
+    frames, store = [], banding.checkpoint
+    monkeypatch.setattr(banding, "checkpoint", lambda frame: frames.append(frame) or store(frame))
+    return frames
+
+
+def test_all_trials_of_a_search_share_the_banded_rows_of_each_fold(matrix, stored):
+    folds = Folds.stratified(matrix, "id", "y", 2)
+    *_, last = search_settings(folds, BoostingSettings(2, 0.1, max_depth=1, patience=1), waves=1, wave_size=2)
+    assert len(stored) == 2 * folds.count
+    assert last.fold_aucs[1] == folds.boost(1, last.settings).validation_auc
