@@ -98,3 +98,15 @@ def test_all_trials_of_a_search_share_the_banded_rows_of_each_fold(matrix, store
     *_, last = search_settings(folds, BoostingSettings(2, 0.1, max_depth=1, patience=1), waves=1, wave_size=2)
     assert len(stored) == 2 * folds.count
     assert last.fold_aucs[1] == folds.boost(1, last.settings).validation_auc
+
+
+def test_a_level_takes_one_scan_even_if_the_sums_of_all_tasks_exceed_a_result(matrix, monkeypatch):
+    monkeypatch.setattr(banding, "_ROWS_OF_A_FULL_TASK", 200)
+    rules = growth.Growth(3, min_leaf_rows=20, min_leaf_share=0, feature_share=1, row_share=0.9, max_step=4, seed=1)
+    with banding.BandedRows(matrix, "y", len(Y), banding.Bands.fit(matrix, len(Y), 1), 0.0) as rows:
+        direct, scans, collect = growth.grow_trees(rows, rules, range(3)), [], rows.collect
+        monkeypatch.setattr(growth, "_BYTES_OF_A_RESULT", 3200)
+        monkeypatch.setattr(rows, "collect", lambda results: scans.append(results) or collect(results))
+        shuffled = growth.grow_trees(rows, rules, range(3))
+    assert len(scans) == rules.depth
+    assert [tree.values.tolist() for tree in shuffled] == [tree.values.tolist() for tree in direct]
