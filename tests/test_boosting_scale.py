@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -110,3 +111,14 @@ def test_a_level_takes_one_scan_even_if_the_sums_of_all_tasks_exceed_a_result(ma
         shuffled = growth.grow_trees(rows, rules, range(3))
     assert len(scans) == rules.depth
     assert [tree.values.tolist() for tree in shuffled] == [tree.values.tolist() for tree in direct]
+
+
+def test_a_range_is_ranked_without_merging_its_negatives():
+    run = np.arange(10_000.0)
+    parts = [(7, (0, run, np.ones(len(run), np.int32)))] * 100 + [(7, (1, np.array([2.0, 9.5]), np.array([3, 1])))]
+    tracemalloc.start()
+    try:
+        ranked, (_, peak) = list(curves._ranked_ranges(parts)), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ranked == [(7, 4, 1_000_000, 100 * (3 * 5 + 20))] and peak < 10 * run.nbytes
