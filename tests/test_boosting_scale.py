@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,9 +12,10 @@ import pytest
 from pyspark import RDD
 
 from riskloom.learning import banding, curves, growth
-from riskloom.learning.boosting import Booster, BoostingSettings
+from riskloom.learning.boosting import Booster, BoostingSettings, Examples
 from riskloom.learning.cross_validation import Folds
 from riskloom.learning.search import search_settings
+from riskloom.workspace import checkpoint
 from tests.support.comparing import auc_by_pairs
 from tests.support.frames import column_of, feature_frame
 
@@ -122,3 +124,23 @@ def test_a_range_is_ranked_without_merging_its_negatives():
     finally:
         tracemalloc.stop()
     assert ranked == [(7, 4, 1_000_000, 100 * (3 * 5 + 20))] and peak < 10 * run.nbytes
+
+
+def test_a_curve_of_the_fitted_rows_stores_nothing_more(matrix, stored):
+    examples = Examples.of(matrix, "y", 42)
+    booster = Booster.fit_examples(examples, BoostingSettings(rounds=2, learning_rate=1.0, max_depth=2))
+    curve = booster.auc_by_round_on(examples.train)
+    assert len(stored) == 1 and curve == booster.auc_by_round(matrix, "y")
+
+
+def test_a_checkpoint_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, shuffled, deadline = shuffle_files(), spark.range(1000).repartition(3, "id"), time.monotonic() + 10
+    kept = checkpoint(shuffled)
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert sorted(kept.collect()) == sorted(shuffled.collect()) == [(number,) for number in range(1000)]
