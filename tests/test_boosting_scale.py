@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import time
 import tracemalloc
 from pathlib import Path
@@ -144,3 +145,9 @@ def test_a_checkpoint_leaves_no_shuffle_files(spark):
         time.sleep(0.05)
     assert not shuffle_files() - before
     assert sorted(kept.collect()) == sorted(shuffled.collect()) == [(number,) for number in range(1000)]
+
+
+def test_workers_that_scan_do_not_walk_their_modules_after_every_task(matrix):
+    with Examples.of(matrix, "y", 42).train as rows:
+        objects = rows.blocks.map(lambda _: (len(gc.get_objects()), gc.get_freeze_count())).collect()
+    assert all(walked < exempt for walked, exempt in objects)
