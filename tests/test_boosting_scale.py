@@ -151,3 +151,11 @@ def test_workers_that_scan_do_not_walk_their_modules_after_every_task(matrix):
     with Examples.of(matrix, "y", 42).train as rows:
         objects = rows.blocks.map(lambda _: (len(gc.get_objects()), gc.get_freeze_count())).collect()
     assert all(walked < exempt for walked, exempt in objects)
+
+
+def test_the_sums_of_a_band_do_not_depend_on_the_rows_outside_it():
+    bands = banding.Bands([np.arange(8.0)] * 3, np.zeros(3, np.uint8))
+    (block,) = banding._blocks(bands, 0.0, [(y, x.astype(np.uint8).tobytes(), 0) for x, y in zip(X[:500], Y)])
+    weights, inside = np.random.default_rng(0).random((2, 500)), np.flatnonzero(block.bands[0] == 4)
+    whole, alone = (growth._band_sums(block, rows, weights, 27)[:, 4] for rows in (np.arange(500), inside))
+    np.testing.assert_array_equal(whole, alone)

@@ -85,3 +85,20 @@ def test_streamed_scores_equal_batch_scores_and_later_applicants_find_their_hist
     for key, streamed, batch in scores:
         assert 0 <= streamed <= 1 and batch == (None if key in newcomers else pytest.approx(streamed, abs=1e-12))
     assert len({streamed for key, streamed, _ in scores if key in newcomers}) > 1
+
+
+def test_a_newcomer_with_the_history_of_a_defaulter_is_scored_as_riskier(spark, tmp_path):
+    # Made up for the test: large bureau loans mark exactly the applicants who default.
+    tables, safe, risky = odd_tables(), 10**9, 10**9 + 1
+    form, loan = tables["application_test"][1], tables["bureau"][0]
+    tables["application_train"] = [form | {"sk_id_curr": key, "target": key % 2} for key in range(1000, 1200)]
+    tables["bureau"] = [
+        loan | {"sk_id_bureau": key, "sk_id_curr": key, "amt_credit_sum": 9000.0 * (key % 2)}
+        for key in (*range(1000, 1200), safe, risky)
+    ]
+    data_dir, output_dir = write_tables(tmp_path / "in", tables, files=1), str(tmp_path / "out")
+    stream_application_scoring(spark, data_dir, output_dir, round_limit=1)
+    late = [form | {"sk_id_curr": key} for key in (safe, risky)]
+    write_file(tmp_path / "in" / "application_test.parquet" / "late.parquet", "application_test", late)
+    scores = {key: streamed for key, streamed, _ in stream_application_scoring(spark, data_dir, output_dir).collect()}
+    assert scores[risky] > scores[safe]
