@@ -44,3 +44,8 @@ def test_selected_examples_give_the_booster_of_the_selected_matrix(data):
 def test_comparing_a_selection_stores_the_fitted_and_the_held_out_rows_once(spark, stored):
     rows = boosters.select_by_importance(spark, "unused").collect()
     assert {row.selected for row in rows} == {True, False} and len(stored) == 2
+
+
+def test_scoring_with_a_selection_stores_the_fitted_and_the_held_out_rows_once(spark, stored):
+    rows = boosters.selected_feature_scores(spark, "unused").collect()
+    assert len(rows) == 1200 and 0 < rows[0].selected_count < 4 and len(stored) == 2
